@@ -14,7 +14,7 @@ from clickloom.operators.features import (
     Variance,
 )
 from clickloom.operators.grouped import add_features
-from clickloom.store.feature_store import FeatureStore, attach_stored
+from clickloom.store.feature_store import FeatureStore
 
 __all__ = [
     "BoostedModel",
@@ -30,5 +30,4 @@ __all__ = [
     "RunningCount",
     "Variance",
     "add_features",
-    "attach_stored",
 ]

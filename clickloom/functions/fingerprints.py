@@ -14,7 +14,7 @@ LANES = 3
 
 def row_hash(columns: Sequence[Column | str]) -> Column:
     """A hash of the columns that also tells which of them are null."""
-    return F.xxhash64(*columns, *(F.isnull(column) for column in columns))
+    return F.xxhash64(F.lit(len(columns)), *columns, *(F.isnull(column) for column in columns))
 
 
 def fingerprint(hashes: Column) -> Column:

@@ -25,8 +25,13 @@ def start_of_hour(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz") + F.hour(time).cast("interval hour")
 
 
+def since_epoch(time: Column) -> Column:
+    """`time` as an interval from 1970. Intervals subtract much faster than times do."""
+    return time - F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
-    """Signed seconds from `start` to `end`, rounded down: half a second back gives -1."""
+    """Signed seconds between two times or intervals, rounded down: -0.5 gives -1."""
     elapsed = end - start
     towards_zero = elapsed.cast("long")
     return towards_zero - (elapsed < towards_zero.cast("interval second")).cast("long")

@@ -94,25 +94,39 @@ class BoostedTrees(Estimator):
         )
         counts = self._training_counts(rows)
         weights = self.settings.weights(counts)
-        progress = self.progress_dir and Progress(rows.sparkSession, self.progress_dir, self._origin(rows))
-        model = progress and progress.saved_model()
-        if not model:
-            model = self._model_without_trees(rows, counts, weights)
-        if self._is_finished(model):
-            return model
-
-        coded = rows.withColumns({"codes": model.binning.codes(), "margin": model.margin()})
-        with closing(Margins(coded.drop(*self.predictors.names), sum(counts))) as margins:
-            while not self._is_finished(model):
-                index = len(model.rounds)
-                tree = self._grow(margins.rows, model.binning, weights, index)
-                margins.add(sum_of_trees([tree], model.binning, F.col("codes")))
-                model.rounds.append(Round(tree, self.settings.rate(index), self._measure(margins.rows)))
-                logger.info("round %d: %s", index + 1, model.rounds[-1].metrics or "done")
-                if progress:
-                    progress.save_last_round(model)
+        progress = model = None
+        if self.progress_dir:
+            progress = Progress(rows.sparkSession, self.progress_dir, self._origin(rows))
+            model = progress.saved_model()
+        model = model or self._model_without_trees(rows, counts, weights)
+        if not self._is_finished(model):
+            coded = rows.withColumns({"codes": model.binning.codes(), "margin": model.margin()})
+            with closing(Margins(coded.drop(*self.predictors.names), sum(counts))) as margins:
+                self._add_rounds(model, margins, weights, progress)
         return model
 
+    def _add_rounds(
+        self, model: BoostedModel, margins: Margins, weights: ClassWeights, progress: Progress | None
+    ) -> None:
+        def complete(tree: Node, index: int) -> None:
+            model.rounds.append(Round(tree, self.settings.rate(index), self._measure(margins.rows)))
+            logger.info("completed round %d %s", index + 1, model.rounds[-1].metrics)
+            if progress:
+                progress.save_last_round(model)
+
+        def grow(index: int) -> Node | None:
+            if index == self._last_round():
+                return None
+            return self._grow(margins.rows, model.binning, weights, index)
+
+        tree = grow(len(model.rounds))
+        while not self._is_finished(model):
+            index = len(model.rounds)
+            margins.add(sum_of_trees([tree], model.binning, F.col("codes")))
+            # The next tree grows while this one is measured. It is wasted only at an early stop.
+            steps = [partial(complete, tree, index), partial(grow, index + 1)]
+            _, tree = run_together(margins.rows.sparkSession, steps)
+
     def _training_counts(self, rows: DataFrame) -> ClassCounts:
         """The classes of the training rows, after checking that every set in use has both."""
         found = {(row[0], row[1]): row[2] for row in rows.groupBy("is_valid", _class()).count().collect()}
@@ -149,10 +163,12 @@ class BoostedTrees(Estimator):
         odds = counts.positives * weights.positive / (counts.negatives * weights.negative)
         return BoostedModel(self.predictors, binning, math.log(odds), self.metric.higher_is_better)
 
+    def _last_round(self) -> int:
+        return min(self.settings.rounds, self.pause_after or self.settings.rounds)
+
     def _is_finished(self, model: BoostedModel) -> bool:
         done = len(model.rounds)
-        last = min(self.settings.rounds, self.pause_after or self.settings.rounds)
-        return done >= last or done - model.best_round() >= self.settings.patience
+        return done >= self._last_round() or done - model.best_round() >= self.settings.patience
 
     def _grow(self, rows: DataFrame, binning: Binning, weights: ClassWeights, index: int) -> Node:
         settings, names = self.settings, self.predictors.names

@@ -135,7 +135,7 @@ def _wins(ascending: WindowSpec, ties: Column | float) -> Column:
 
 
 def _sums(*columns: str) -> list[Column]:
-    return [F.sum(column).alias(column) for column in columns]
+    return [F.zeroifnull(F.sum(column)).alias(column) for column in columns]
 
 
 def _share_of_pairs(wins: str) -> Column:

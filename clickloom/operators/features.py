@@ -16,7 +16,7 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import nan_as_null
-from clickloom.functions.times import seconds_between, within_day
+from clickloom.functions.times import seconds_between, since_epoch, within_day
 
 
 @dataclass(frozen=True)
@@ -106,6 +106,11 @@ class SequenceFeature(Feature):
 
     looks_ahead: ClassVar[bool] = False
 
+    @property
+    def operand_name(self) -> str:
+        """A column name for `operand`, the same for all features whose operands are equal."""
+        return f"_value_{self.value}"
+
     def operand(self) -> Column:
         """What a row contributes to the features of the other rows."""
         return F.col(self.value)
@@ -115,7 +120,7 @@ class SequenceFeature(Feature):
         """The feature, given the group's rows in order."""
 
     @abstractmethod
-    def summary(self, place: Column) -> Column:
+    def summary(self, operand: Column, place: Column) -> Column:
         """An aggregate of one piece, whose rows are ordered by `place`."""
 
     @abstractmethod
@@ -132,8 +137,8 @@ class NextValue(SequenceFeature):
     def over(self, operand: Column, rows: WindowSpec) -> Column:
         return F.lead(operand).over(rows)
 
-    def summary(self, place: Column) -> Column:
-        return F.min_by(self.operand(), place)
+    def summary(self, operand: Column, place: Column) -> Column:
+        return F.min_by(operand, place)
 
     def carry(self, summary: Column, pieces: WindowSpec) -> Column:
         return F.lead(summary).over(pieces)
@@ -147,8 +152,8 @@ class PreviousValue(SequenceFeature):
     def over(self, operand: Column, rows: WindowSpec) -> Column:
         return F.lag(operand).over(rows)
 
-    def summary(self, place: Column) -> Column:
-        return F.max_by(self.operand(), place)
+    def summary(self, operand: Column, place: Column) -> Column:
+        return F.max_by(operand, place)
 
     def carry(self, summary: Column, pieces: WindowSpec) -> Column:
         return F.lag(summary).over(pieces)
@@ -168,6 +173,13 @@ class Gap(SequenceFeature):
 
     names_value = False
 
+    @property
+    def operand_name(self) -> str:
+        return f"_since_epoch_{self.value}"
+
+    def operand(self) -> Column:
+        return since_epoch(F.col(self.value))
+
     def between(self, start: Column, end: Column) -> Column:
         """The gap from one time to another."""
         seconds = seconds_between(start, end)
@@ -180,7 +192,7 @@ class NextGap(Gap, NextValue):
     kind = "nextClick"
 
     def over(self, operand: Column, rows: WindowSpec) -> Column:
-        return self.between(F.col(self.value), super().over(operand, rows))
+        return self.between(operand, super().over(operand, rows))
 
 
 class PreviousGap(Gap, PreviousValue):
@@ -189,7 +201,7 @@ class PreviousGap(Gap, PreviousValue):
     kind = "prevClick"
 
     def over(self, operand: Column, rows: WindowSpec) -> Column:
-        return self.between(super().over(operand, rows), F.col(self.value))
+        return self.between(super().over(operand, rows), operand)
 
 
 class RunningSum(SequenceFeature):
@@ -200,8 +212,8 @@ class RunningSum(SequenceFeature):
     def over(self, operand: Column, rows: WindowSpec) -> Column:
         return F.sum(operand).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    def summary(self, place: Column) -> Column:
-        return F.sum(self.operand())
+    def summary(self, operand: Column, place: Column) -> Column:
+        return F.sum(operand)
 
     def carry(self, summary: Column, pieces: WindowSpec) -> Column:
         return F.sum(summary).over(pieces.rowsBetween(Window.unboundedPreceding, -1))
@@ -216,6 +228,10 @@ class RunningCount(RunningSum):
     def columns(self) -> tuple[str, ...]:
         return self.keys
 
+    @property
+    def operand_name(self) -> str:
+        return "_one"
+
     def operand(self) -> Column:
         return F.lit(1).cast("bigint")
 
@@ -224,7 +240,6 @@ class RunningCount(RunningSum):
 
 
 AnyFeature = TypeVar("AnyFeature", bound=Feature)
-Keyed = TypeVar("Keyed")
 
 
 def names(features: Iterable[Feature]) -> list[str]:
@@ -235,11 +250,3 @@ def names(features: Iterable[Feature]) -> list[str]:
 def of_kind(features: Iterable[Feature], kind: type[AnyFeature]) -> list[AnyFeature]:
     """The features that are instances of `kind`, in order."""
     return [feature for feature in features if isinstance(feature, kind)]
-
-
-def by_key_set(items: Iterable[Keyed]) -> dict[tuple[str, ...], list[Keyed]]:
-    """Collect the features or tables that have the same keys, in whichever order they name them."""
-    collected: dict[frozenset[str], list[Keyed]] = {}
-    for item in items:
-        collected.setdefault(frozenset(item.keys), []).append(item)
-    return {tuple(members[0].keys): members for members in collected.values()}

@@ -7,15 +7,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.features import (
-    Feature,
-    GroupFeature,
-    SequenceFeature,
-    by_key_set,
-    names,
-    of_kind,
-)
-from clickloom.operators.lookups import aggregate_tables, look_up, shared_columns
+from clickloom.operators.features import Feature, GroupFeature, SequenceFeature, names, of_kind
+from clickloom.operators.key_sets import Keys, by_key_set, shared_columns, under_anchor
+from clickloom.operators.lookups import aggregate_tables, look_up
 from clickloom.operators.skew import Skew
 from clickloom.operators.windows import over_pieces, over_whole_groups
 
@@ -36,7 +30,9 @@ def add_features(
     The input is read more than once. If `rows` is costly but only adds columns to a cheap table that
     has all that the features read, pass that table as `plain_rows`.
     """
-    features = list({feature.name: feature for feature in features}.values())
+    features = list(dict.fromkeys(features))
+    if len(set(names(features))) < len(features):
+        raise ValueError("different features have the same name; give them aliases")
     if taken := set(names(features)) & set(rows.columns):
         raise ValueError(f"the rows have these columns already: {sorted(taken)}")
     plain_rows = rows if plain_rows is None else plain_rows
@@ -60,18 +56,17 @@ def place_in(order_by: Sequence[str | Column]) -> Column:
 
 def _share_shuffles(
     features: Sequence[Feature],
-) -> tuple[dict[tuple[str, ...], list[Feature]], list[GroupFeature]]:
+) -> tuple[dict[Keys, list[Feature]], list[GroupFeature]]:
     """Divide the features into families by anchor columns, and the group features left to join.
 
     Sequence features need a shuffle in any case, so their key sets are the anchors. Only the first
     and largest family also takes group features, as that makes it read its input twice.
     """
-    families: dict[tuple[str, ...], list[Feature]] = {}
+    families: dict[Keys, list[Feature]] = {}
     left = list(features)
 
     def family(anchor: Sequence[str]) -> list[Feature]:
-        eligible = of_kind(left, SequenceFeature) if families else left
-        return [feature for feature in eligible if set(anchor) <= set(feature.keys)]
+        return under_anchor(of_kind(left, SequenceFeature) if families else left, anchor)
 
     anchors = list(by_key_set(of_kind(left, SequenceFeature)))
     if not anchors and (shared := shared_columns(by_key_set(left))):

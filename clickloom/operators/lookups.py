@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -12,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.keys import all_present, key_hash
-from clickloom.operators.features import GroupFeature, by_key_set
+from clickloom.operators.features import GroupFeature
+from clickloom.operators.key_sets import (
+    by_key_set,
+    finest_first,
+    shared_columns,
+    under_anchor,
+    with_keys,
+)
 from clickloom.operators.skew import Skew
 from clickloom.runtime.session import shuffle_partitions
 
@@ -22,9 +27,6 @@ PARTITION = "_partition"
 # Sharing one partitioning pays from this many key sets on.
 MIN_KEY_SETS_TO_SHARE = 3
 
-# Table rows that one task holds in hash maps; at some 70 bytes each, about 100 MB.
-HASHED_ROWS_PER_TASK = 1_500_000
-
 
 class KeyedTable(NamedTuple):
     """A table with at most one row for each combination of `keys`."""
@@ -60,17 +62,6 @@ def aggregate_tables(rows: DataFrame, features: Iterable[GroupFeature]) -> list[
     return tables
 
 
-def shared_columns(key_sets: Iterable[Sequence[str]], at_least: int = 2) -> tuple[str, ...]:
-    """The columns that most key sets have in common; none unless `at_least` of them overlap."""
-    key_sets = list(key_sets)
-    uses = Counter(key for keys in key_sets for key in keys)
-    commonest = max(uses, key=uses.get, default=None)
-    sharing = [keys for keys in key_sets if commonest in keys]
-    if len(sharing) < at_least:
-        return ()
-    return tuple(key for key in sharing[0] if all(key in keys for keys in sharing))
-
-
 def attach(rows: DataFrame, tables: Iterable[KeyedTable]) -> DataFrame:
     """Give each row the values that the tables hold for its keys; null for null or unknown keys.
 
@@ -82,8 +73,8 @@ def attach(rows: DataFrame, tables: Iterable[KeyedTable]) -> DataFrame:
     anchor = shared_columns(by_key_set(tables), MIN_KEY_SETS_TO_SHARE)
     skew = Skew(rows, filter(None, [anchor, *by_key_set(tables)]))
     if anchor and skew.row_count > skew.limit:
-        family = [table for table in tables if set(anchor) <= set(table.keys)]
-        tables = [table for table in tables if not set(anchor) <= set(table.keys)]
+        family = under_anchor(tables, anchor)
+        tables = [table for table in tables if table not in family]
         rows = _look_up_family(rows, anchor, family, skew)
     return look_up(rows, tables, skew).select(columns)
 
@@ -113,24 +104,24 @@ def _look_up_family(
 ) -> DataFrame:
     """Join tables whose keys all include `anchor`, with everything partitioned by it once.
 
-    Anchor groups that are hot among the rows or in the tables take the salted joins instead. What is
-    left spreads evenly, so counting it bounds each task's share, and hash joins can replace sorts.
+    Anchor groups that are hot among the rows or in the tables take the salted joins instead.
     """
     stacked = reduce(DataFrame.union, (table.rows.select(*anchor) for table in tables))
-    table_skew = Skew(stacked, [anchor], HASHED_ROWS_PER_TASK)
-    partitions = max(
-        shuffle_partitions(rows.sparkSession), math.ceil(table_skew.row_count / HASHED_ROWS_PER_TASK)
-    )
-    hot_groups = [hot for hot in (skew.hot(anchor), table_skew.hot(anchor)) if hot]
+    hot_groups = [hot for hot in (skew.hot(anchor), Skew(stacked, [anchor]).hot(anchor)) if hot]
     is_hot = reduce(lambda found, hot: found | hot.holds_row(), hot_groups, F.lit(False))
+    partitions = shuffle_partitions(rows.sparkSession)
+    number = F.pmod(key_hash(anchor), F.lit(partitions)).cast("int")
 
+    # Spark keeps a partitioning by id for any join that has the id among its keys. It would not keep
+    # a hash partitioning by only some of them.
     def spread(side: DataFrame) -> DataFrame:
-        number = F.pmod(key_hash(anchor), F.lit(partitions)).cast("int")
-        return side.where(~is_hot).withColumn(PARTITION, number).repartitionById(partitions, PARTITION)
+        numbered = side.where(~is_hot).withColumn(PARTITION, number)
+        return numbered.repartitionById(partitions, PARTITION)
 
     joined = spread(rows)
-    for table in tables:
-        joined = joined.join(spread(table.rows).hint("shuffle_hash"), [PARTITION, *table.keys], "left")
+    for first, *others in finest_first(anchor, by_key_set(tables)):
+        for table in with_keys(tables, [first, *others]):
+            joined = joined.join(spread(table.rows), [first, PARTITION, *others], "left")
     joined = joined.drop(PARTITION)
     if not hot_groups:
         return joined

@@ -85,16 +85,14 @@ def _cuts_passed(cuts: Column, place: Column, at_most: int) -> Column:
 class Skew:
     """The hot groups of a table under several key sets, from one count and one sample.
 
-    A group is hot from half the rows of a task on. That is a shuffle partition's share of the table,
-    or `max_task_rows` if less. Null counts as a key value, as null keys are shuffled like any others.
+    A group is hot from half the rows of an average shuffle partition on. Null counts as a key value,
+    since rows with null keys are shuffled like any others.
     """
 
-    def __init__(
-        self, rows: DataFrame, key_sets: Iterable[Sequence[str]], max_task_rows: float = math.inf
-    ):
+    def __init__(self, rows: DataFrame, key_sets: Iterable[Sequence[str]]):
         spark = rows.sparkSession
         self.row_count = rows.count()
-        task_rows = min(self.row_count // shuffle_partitions(spark), max_task_rows)
+        task_rows = self.row_count // shuffle_partitions(spark)
         self.limit = max(min_hot_rows(spark), task_rows // 2)
         self._sizes: dict[frozenset[str], dict[int, float]] = {frozenset(k): {} for k in key_sets}
         if self._sizes and self.row_count > self.limit:

@@ -17,10 +17,10 @@ from clickloom.operators.features import (
     Feature,
     GroupFeature,
     SequenceFeature,
-    by_key_set,
     names,
     of_kind,
 )
+from clickloom.operators.key_sets import finest_first, with_keys
 from clickloom.operators.skew import HotGroups
 
 PLACE = "_place"
@@ -36,20 +36,19 @@ def over_whole_groups(
     rows: DataFrame, anchor: Sequence[str], features: Sequence[Feature], place: Column
 ) -> DataFrame:
     """Add features of any kind to rows among which no `anchor` group is hot."""
-    levels = {frozenset(keys): members for keys, members in by_key_set(features).items()}
     counted = [feature.columns for feature in of_kind(features, DistinctCount)]
     result = _cluster(rows, anchor).withColumn(ROW, F.monotonically_increasing_id())
-    if of_kind(features, SequenceFeature):
-        result = result.withColumn(PLACE, place)
+    if operands := _operands(features):
+        result = result.withColumns({PLACE: place, **operands})
 
-    for keys in _finest_first(anchor, [feature.keys for feature in features] + counted):
-        members = levels.get(frozenset(keys), [])
+    for keys in finest_first(anchor, [feature.keys for feature in features] + counted):
+        members = with_keys(features, keys)
         sequences = of_kind(members, SequenceFeature)
         window = Window.partitionBy(RUN, *keys)
         if sequences:
             window = window.orderBy(PLACE)
         group = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        values = {feature.name: feature.over(feature.operand(), window) for feature in sequences}
+        values = {feature.name: feature.over(F.col(feature.operand_name), window) for feature in sequences}
         values |= {feature.name: _total(feature, group) for feature in of_kind(members, GroupFeature)}
         columns = {name: F.when(all_present(keys), value) for name, value in values.items()}
         if set(keys) in map(set, counted):
@@ -70,27 +69,27 @@ def over_pieces(
     What a piece needs from the rest of its group travels with it as a stand-in row, so the rows are
     still shuffled only once. The stand-ins are made from `plain_rows`, the same rows as `rows`.
     """
-    extra = {PLACE: place, PIECE: hot.piece(plain_rows, place)}
+    extra = {PLACE: place, PIECE: hot.piece(plain_rows, place), **_operands(features)}
     hot_rows = plain_rows.where(hot.holds_row()).withColumns(extra)
-    levels = {frozenset(keys): members for keys, members in by_key_set(features).items()}
+    anchor = sorted(hot.keys)
+    key_sets = finest_first(anchor, [feature.keys for feature in features])
     result = rows.withColumns({**extra, SIDE: F.lit(WITHIN)})
-    for number, members in enumerate(levels.values()):
-        stand_ins = _stand_ins(hot_rows, members).withColumn(STANDS_IN_FOR, F.lit(number))
+    for number, keys in enumerate(key_sets):
+        stand_ins = _stand_ins(hot_rows, with_keys(features, keys))
+        stand_ins = stand_ins.withColumn(STANDS_IN_FOR, F.lit(number))
         result = result.unionByName(stand_ins, allowMissingColumns=True)
 
-    anchor = sorted(hot.keys)
     is_real = F.col(SIDE) == WITHIN
     result = _cluster(result, [*anchor, PIECE])
     # Stand-ins are dropped once used. Those of the key sets still to come lack one of the current
     # keys, so they never fall among the rows of a real group.
-    for keys in _finest_first(anchor, [feature.keys for feature in features]):
+    for number, keys in enumerate(key_sets):
         window = Window.partitionBy(RUN, PIECE, *keys).orderBy(SIDE, PLACE)
         columns = {}
-        for feature in levels[frozenset(keys)]:
-            operand = F.when(is_real, feature.operand()).otherwise(F.col(feature.name))
+        for feature in with_keys(features, keys):
+            operand = F.when(is_real, F.col(feature.operand_name)).otherwise(F.col(feature.name))
             columns[feature.name] = F.when(all_present(keys), feature.over(operand, window))
-        used = F.col(STANDS_IN_FOR) == list(levels).index(frozenset(keys))
-        result = result.withColumns(columns).where(is_real | ~used)
+        result = result.withColumns(columns).where(is_real | (F.col(STANDS_IN_FOR) != number))
     return result.select(*rows.columns, *names(features))
 
 
@@ -100,7 +99,7 @@ def _stand_ins(hot_rows: DataFrame, features: Sequence[SequenceFeature]) -> Data
     summaries = (
         hot_rows.where(all_present(keys))
         .groupBy(*keys, PIECE)
-        .agg(*(feature.summary(F.col(PLACE)).alias(feature.name) for feature in features))
+        .agg(*(feature.summary(F.col(feature.operand_name), F.col(PLACE)).alias(feature.name) for feature in features))
     )
     pieces = Window.partitionBy(*keys).orderBy(PIECE)
     carried = {feature.name: feature.carry(F.col(feature.name), pieces) for feature in features}
@@ -112,6 +111,10 @@ def _stand_ins(hot_rows: DataFrame, features: Sequence[SequenceFeature]) -> Data
     )
 
 
+def _operands(features: Sequence[Feature]) -> dict[str, Column]:
+    return {each.operand_name: each.operand() for each in of_kind(features, SequenceFeature)}
+
+
 def _cluster(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Shuffle by the columns, and add their hash, which settles most sort comparisons alone."""
     by = list(columns) or [F.lit(0)]
@@ -133,24 +136,3 @@ def _total(feature: GroupFeature, group: WindowSpec) -> Column:
 
 def _mark(keys: Sequence[str]) -> str:
     return "_one_per_" + "_and_".join(sorted(keys))
-
-
-def _finest_first(
-    anchor: Sequence[str], key_sets: Sequence[Sequence[str]]
-) -> list[tuple[str, ...]]:
-    """Put each key set after all finer ones, with its columns as a prefix of theirs where possible.
-
-    Rows sorted for (ip, app, os) are sorted for (ip, app) and for (ip) too, which saves those sorts.
-    """
-    pending = {frozenset(keys): keys for keys in sorted(key_sets, key=len)}
-    ordered = []
-
-    def visit(columns: tuple[str, ...]) -> None:
-        wanted = pending.pop(frozenset(columns), None) is not None
-        while finer := next((keys for held, keys in pending.items() if held > set(columns)), None):
-            visit(tuple(dict.fromkeys((*columns, *finer))))
-        if wanted:
-            ordered.append(columns)
-
-    visit(tuple(anchor))
-    return ordered

@@ -7,14 +7,15 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from clickloom.operators.features import GroupFeature, SequenceFeature, of_kind
+from clickloom.operators.features import GroupFeature, SequenceFeature, names, of_kind
+from clickloom.operators.lookups import attach
 from clickloom.operators.positions import RowOrder
 from clickloom.plans.click_log import ROW_KEY, combine, log_order, with_features
 from clickloom.plans.feature_sets import ACTIVE, FeatureSet
 from clickloom.plans.splits import RowRange
 from clickloom.runtime.parallel import run_together
 from clickloom.schema import LABEL
-from clickloom.store.feature_store import FeatureStore, attach_stored
+from clickloom.store.feature_store import FeatureStore
 
 logger = logging.getLogger(__name__)
 
@@ -64,6 +65,6 @@ class LogSlice:
                 lambda: store.ensure(rows, of_kind(feature_set.features, GroupFeature), scope),
             ],
         )
-        stored = by_row + by_group
-        logger.info("features reused: %d of %d", sum(each.reused for each in stored), len(stored))
-        return attach_stored(self.log, stored).select(*CLICK_COLUMNS, *feature_set.predictors.names)
+        logger.info("features reused: %s", names(by_row.reused + by_group.reused))
+        matrix = attach(self.log, by_row.tables + by_group.tables)
+        return matrix.select(*CLICK_COLUMNS, *feature_set.predictors.names)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.operators.features import by_key_set, names
+from clickloom.operators.features import names
+from clickloom.operators.key_sets import by_key_set
 from clickloom.plans.click_log import combine, is_labelled, read_log, with_features
 from clickloom.plans.feature_sets import (
     ACTIVE,

@@ -150,14 +150,21 @@ def _layouts(headers: DataFrame) -> DataFrame:
 
 def _parse(lines: DataFrame) -> DataFrame:
     """Add the typed click columns and the `reason` for rejection to lines joined to their layout."""
-    text = {column: F.try_element_at("fields", f"{column}_at") for column in LABELLED_COLUMNS}
-    values = {column: fields.parse_unsigned(text[column], ID_TYPES[column]) for column in IDS}
-    values["click_time"] = fields.parse_time(text["click_time"])
-    values[LABEL] = fields.parse_label(text[LABEL])
+    texts = [F.try_element_at("fields", f"{name}_at").alias(f"{name}_text") for name in LABELLED_COLUMNS]
+    text = {name: F.col(f"{name}_text") for name in LABELLED_COLUMNS}
+    values = [fields.parse_unsigned(text[name], ID_TYPES[name]).alias(name) for name in IDS]
+    values.append(fields.parse_time(text["click_time"]).alias("click_time"))
+    values.append(fields.parse_label(text[LABEL]).alias(LABEL))
 
-    complete = all_present(f"{column}_at" for column in LABELLED_COLUMNS)
+    complete = all_present(f"{name}_at" for name in LABELLED_COLUMNS)
     reason = F.when(~complete, "header").when(F.size("fields") != F.col("width"), "field_count")
-    for column in LABELLED_COLUMNS:
-        unreadable = F.isnull(column) & (text[column] != "") if column in IDS else F.isnull(column)
-        reason = reason.when(unreadable, column)
-    return lines.withColumn("fields", _split("line_text")).withColumns(values).withColumn("reason", reason)
+    for name in LABELLED_COLUMNS:
+        reason = reason.when(F.isnull(name) & (text[name] != "") if name in IDS else F.isnull(name), name)
+
+    split = _computed_once(lines, [_split("line_text").alias("fields")])
+    return _computed_once(split.select("*", *texts), values).withColumn("reason", reason)
+
+
+def _computed_once(rows: DataFrame, columns: list[Column]) -> DataFrame:
+    """Add columns through a one-row generator, which keeps Spark from copying them into filters."""
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))

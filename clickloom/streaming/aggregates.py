@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.keys import all_present
-from clickloom.operators.features import DistinctCount, GroupFeature, by_key_set, of_kind
+from clickloom.operators.features import DistinctCount, GroupFeature, of_kind
+from clickloom.operators.key_sets import by_key_set
 from clickloom.operators.lookups import aggregate_tables
 from clickloom.store.incremental import IncrementalTables
 from clickloom.streaming.job import StreamJob
@@ -29,7 +30,7 @@ class LiveAggregates(StreamJob):
             raise ValueError("features must share their keys, and be all distinct counts or none")
         self._features = features
         self._keys = features[0].keys
-        self._tables = IncrementalTables(spark, self.tables_dir, {"groups": self._keys})
+        self._tables = IncrementalTables(spark, self.tables_dir, {"groups": self._keys}, repr(list(features)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if of_kind(self._features, DistinctCount):

@@ -14,7 +14,7 @@ from clickloom.plans.click_log import with_calendar
 from clickloom.runtime import files
 from clickloom.runtime.scratch import Scratch
 from clickloom.schema import LABEL
-from clickloom.store.feature_store import FeatureStore, attach_stored
+from clickloom.store.feature_store import FeatureStore
 from clickloom.store.incremental import IncrementalTables
 from clickloom.streaming.job import StreamJob
 
@@ -31,7 +31,7 @@ class HistoryScorer:
 
     def __init__(self, spark: SparkSession, folder: str):
         store = FeatureStore(spark, files.join(folder, "features"))
-        self._tables = [store.load(feature, HISTORY_SCOPE).table for feature in HISTORY_FEATURES]
+        self._tables = store.load(HISTORY_FEATURES, HISTORY_SCOPE).tables
         self.model = BoostedModel.load(spark, files.join(folder, "model"))
 
     @classmethod
@@ -42,7 +42,7 @@ class HistoryScorer:
         spark = labelled.sparkSession
         store = FeatureStore(spark, files.join(folder, "features"))
         stored = store.ensure(labelled, HISTORY_FEATURES, HISTORY_SCOPE)
-        examples = attach_stored(with_calendar(labelled), stored).select("row_id", LABEL, *PREDICTORS.names)
+        examples = stored.attach_to(with_calendar(labelled)).select("row_id", LABEL, *PREDICTORS.names)
         with Scratch(spark, "examples") as scratch:
             model = BoostedTrees(PREDICTORS, settings, LABEL).fit(scratch.keep(examples))
         model.save(spark, files.join(folder, "model"))

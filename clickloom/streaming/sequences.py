@@ -59,7 +59,7 @@ class ClosedGaps(StreamJob):
     def __init__(self, spark: SparkSession, root: str, gap: NextGap):
         super().__init__(spark, root)
         self._gap = gap
-        self._tables = IncrementalTables(spark, self.tables_dir, {"waiting": gap.keys})
+        self._tables = IncrementalTables(spark, self.tables_dir, {"waiting": gap.keys}, repr(gap))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(all_present(self._gap.keys)).select("row_id", *self._gap.columns)
