@@ -48,3 +48,19 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The Spark result equals that of the statement."""
     assert_same_rows(result.toArrow(), run_sql(sql, data_dir))
+
+
+def assert_higher_on_converting_apps(scores: dict[int, float], data_dir: str) -> None:
+    """Every test click has a probability, higher on average for apps that convert above the mean."""
+    clicks = run_sql(
+        """
+        SELECT click_id, coalesce(
+          (SELECT avg(is_attributed) FROM train_clicks WHERE app = test_clicks.app)
+            > (SELECT avg(is_attributed) FROM train_clicks), false) AS converts
+        FROM test_clicks""",
+        data_dir,
+    ).to_pandas()
+    assert sorted(scores) == sorted(clicks.click_id)
+    found = clicks.click_id.map(scores)
+    assert found.between(0, 1).all()
+    assert found[clicks.converts].mean() > found[~clicks.converts].mean()
