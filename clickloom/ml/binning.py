@@ -18,7 +18,8 @@ from clickloom.ml.predictors import Predictors
 from clickloom.runtime import files
 from clickloom.runtime.parallel import run_together
 
-QUANTILE_ACCURACY = 2_000
+CODES_PER_WORD = 8
+QUANTILE_ACCURACY = 1_000
 
 # An edge lies this far above its quantile, relative to its size. Equal values then share a bin even
 # if they differ in their last bits, as variances summed in another order do.
@@ -93,32 +94,43 @@ class Binning:
 
     @property
     def slots(self) -> dict[str, int]:
-        """The place of each predictor in the array of codes."""
+        """The place of each predictor's byte among a row's codes."""
         return {name: slot for slot, name in enumerate([*self.edges, *self.vocabularies])}
 
+    @property
+    def bytes_per_row(self) -> int:
+        """The size of a row's codes, filled up to whole words."""
+        return math.ceil(len(self.slots) / CODES_PER_WORD) * CODES_PER_WORD
+
     def codes(self) -> Column:
-        """A row's codes as one array.
+        """A row's codes, a byte each, packed into a few bigints that are cheap to cache and to move.
 
         For a few dozen predictors, built-in expressions make a generated method too long for the JVM
         to compile, so the lookups run on Arrow batches. Executors need only NumPy and Arrow for it.
         """
         all_edges = [np.array(edges) for edges in self.edges.values()]
         vocabularies = [pa.array(known, pa.int64()) for known in self.vocabularies.values()]
+        width = self.bytes_per_row
 
-        @F.arrow_udf("array<smallint>")
+        @F.arrow_udf("array<bigint>")
         def encode(*columns: pa.Array) -> pa.Array:
-            codes = []
-            for column, edges in zip(columns, all_edges):
-                numbers = column.to_numpy(zero_copy_only=False)
-                codes.append(np.where(np.isnan(numbers), 0, 1 + np.searchsorted(edges, numbers)))
-            for column, known in zip(columns[len(all_edges) :], vocabularies):
-                codes.append(pc.index_in(column, known).fill_null(len(known)).to_numpy())
-            flat = np.array(codes, dtype=np.int16).T.ravel()
-            return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(columns)), flat)
+            codes = np.zeros((len(columns[0]), width), dtype=np.uint8)
+            for slot, edges in enumerate(all_edges):
+                numbers = columns[slot].to_numpy(zero_copy_only=False)
+                codes[:, slot] = np.where(np.isnan(numbers), 0, 1 + np.searchsorted(edges, numbers))
+            for slot, known in enumerate(vocabularies, start=len(all_edges)):
+                codes[:, slot] = pc.index_in(columns[slot], known).fill_null(len(known)).to_numpy()
+            words = codes.view("<i8")
+            return pa.ListArray.from_arrays(np.arange(0, words.size + 1, words.shape[1]), words.ravel())
 
         numbers = (F.col(name).cast("double") for name in self.edges)
         return encode(*numbers, *(F.col(name).cast("bigint") for name in self.vocabularies))
 
+    def code_of(self, name: str, codes: Column) -> Column:
+        """One predictor's code, out of a row's `codes`."""
+        word, byte = divmod(self.slots[name], CODES_PER_WORD)
+        return F.shiftright(codes[word], 8 * byte).bitwiseAND(0xFF)
+
 
 def _quantile_edges(sample: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """Edges that cut each column into at most `bins` bins of similar size; at least one edge."""

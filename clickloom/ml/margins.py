@@ -26,29 +26,24 @@ class Margins:
         if row_count < cores * MOST_ROWS_PER_TASK:
             rows = rows.repartition(min(cores, 1 + row_count // FEWEST_ROWS_PER_TASK), "draw")
         self._scratch = Scratch(rows.sparkSession, "margins")
-        self._cached: list[DataFrame] = []
         self._trees = 0
         self.rows = self._scratch.keep(rows)
 
     def add(self, leaf_value: Column) -> None:
-        """Add one tree's leaves to the margins. The state before must have been read by now."""
+        """Add one tree's leaves to the margins, and free the state before."""
         self._trees += 1
-        self._release(keep=1)
-        rows = self.rows.withColumn("margin", F.col("margin") + leaf_value)
+        before = self.rows
+        after = before.withColumn("margin", F.col("margin") + leaf_value)
         if self._trees % TREES_PER_CHECKPOINT:
-            self.rows = rows.persist()
-            self._cached.append(self.rows)
-            return
-        with self._scratch:
-            self._scratch = Scratch(rows.sparkSession, "margins")
-            self.rows = self._scratch.keep(rows)
-            self._release(keep=0)
+            self.rows = after.persist()
+            self.rows.write.format("noop").mode("append").save()
+        else:
+            with self._scratch:
+                self._scratch = Scratch(before.sparkSession, "margins")
+                self.rows = self._scratch.keep(after)
+        before.unpersist()
 
     def close(self) -> None:
         """Free the cache and the checkpoint."""
-        self._release(keep=0)
+        self.rows.unpersist()
         self._scratch.remove()
-
-    def _release(self, keep: int) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickloom.functions.numbers import nan_as_null, or_missing
+from clickloom.functions.numbers import MISSING, or_missing
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,8 @@ class Predictors:
 
     def vector(self) -> Column:
         """The `features` vector of a row's own predictor values, with -1 for null and NaN."""
-        return self.pack([or_missing(nan_as_null(F.col(name))) for name in self.names])
+        values = (or_missing(F.col(name).cast("double")) for name in self.names)
+        return self.pack([F.nanvl(value, F.lit(MISSING)) for value in values])
 
     def pack(self, values: Sequence[Column], code_counts: Mapping[str, int] | None = None) -> Column:
         """A `features` vector of one value per predictor.

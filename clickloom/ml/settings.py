@@ -63,8 +63,10 @@ class BoostingSettings:
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.rounds, self.patience, self.max_depth, self.min_leaf_rows) < 1 or self.bins < 3:
-            raise ValueError("rounds, patience, depth and leaf rows start at 1, and bins at 3")
+        if min(self.rounds, self.patience, self.max_depth, self.min_leaf_rows) < 1:
+            raise ValueError("rounds, patience, depth and leaf rows must be at least 1")
+        if not 3 <= self.bins <= 256:
+            raise ValueError("bins must be from 3 to 256")
         if not all(0 < share <= 1 for share in (self.row_share, self.column_share, self.node_column_share)):
             raise ValueError("row and column shares must be above 0 and at most 1")
 

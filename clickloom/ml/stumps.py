@@ -15,9 +15,9 @@ from clickloom.runtime.scratch import Scratch
 
 SUMS = ("gradient", "curvature", "rows")
 
-# Gains are compared to this many digits of their upper limit. Splits that part the rows alike then
+# Gains are compared per unit of curvature, to this many decimals. Splits that part the rows alike then
 # tie, although their sums were taken in different orders.
-GAIN_DIGITS = 11
+GAIN_DECIMALS = 10
 
 
 class Stump(NamedTuple):
@@ -61,10 +61,13 @@ def boost_stumps(
         largest = melt(stored, features, value_type="bigint").agg(F.max(F.abs("value"))).first()[0] or 0
         for index in range(rounds):
             score, weight = F.col("score"), weights.of(F.col("label"))
-            steps = stored.withColumn("score", sigmoid(stump_margin(stumps))).withColumns(
-                {"gradient": weight * (F.col("label") - score), "curvature": weight * score * (1 - score)}
+            steps = (
+                stored.withColumn("score", sigmoid(stump_margin(stumps)))
+                .withColumn("gradient", weight * (F.col("label") - score))
+                .withColumn("curvature", weight * score * (1 - score))
             )
-            best = _best_split(steps, features, largest.bit_length() // 2, min_side_rows)
+            thresholds = _sums_by_threshold(steps, features, band_bits=largest.bit_length() // 2)
+            best = _best_split(thresholds, min_side_rows)
             if best is None:
                 break
             left, right = best.left_step * rate(index), best.right_step * rate(index)
@@ -72,42 +75,45 @@ def boost_stumps(
     return stumps
 
 
-def _best_split(steps: DataFrame, features: Sequence[str], band_bits: int, min_side_rows: int) -> Row | None:
-    """The split of greatest gain, from running sums over each feature's distinct values.
+def _sums_by_threshold(steps: DataFrame, features: Sequence[str], band_bits: int) -> DataFrame:
+    """For each feature and value, the `SUMS` of the rows to its left, to its right, and of all rows.
 
-    A feature may have as many values as a hot key has rows. So the values are summed in bands of
-    about the square root of their range, and then the bands are summed.
+    A feature may have as many values as a hot key has rows. So the running sums are taken within bands
+    of about the square root of the values' range, and then across the bands.
     """
-    gradient, curvature = F.col("gradient"), F.col("curvature")
-    steps = steps.withColumn("limit", F.try_divide(gradient * gradient, curvature))
     per_value = (
-        melt(steps, features, ["gradient", "curvature", "limit", F.lit(1).alias("rows")], "bigint")
+        melt(steps, features, ["gradient", "curvature", F.lit(1).alias("rows")], "bigint")
         .groupBy("feature_index", "value")
-        .agg(*(F.sum(name).alias(name) for name in (*SUMS, "limit")))
+        .agg(*(F.sum(name).alias(name) for name in SUMS))
         .withColumn("band", F.shiftright("value", band_bits))
     )
-    feature = Window.partitionBy("feature_index").orderBy("band")
-    earlier = feature.rowsBetween(Window.unboundedPreceding, -1)
-    whole = feature.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = Window.partitionBy("feature_index").orderBy("band")
+    earlier = bands.rowsBetween(Window.unboundedPreceding, -1)
+    whole = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     per_band = per_value.groupBy("feature_index", "band").agg(
         *(F.zeroifnull(F.sum(F.sum(name)).over(earlier)).alias(f"earlier_{name}") for name in SUMS),
-        *(F.sum(F.sum(name)).over(whole).alias(f"all_{name}") for name in (*SUMS, "limit")),
+        *(F.sum(F.sum(name)).over(whole).alias(f"all_{name}") for name in SUMS),
     )
-    so_far = Window.partitionBy("feature_index", "band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    sides = (
+    band = Window.partitionBy("feature_index", "band").orderBy("value")
+    so_far = band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
         per_value.withColumns({name: F.sum(name).over(so_far) for name in SUMS})
         .join(per_band, ["feature_index", "band"])
         .withColumns({f"left_{name}": F.col(f"earlier_{name}") + F.col(name) for name in SUMS})
         .withColumns({f"right_{name}": F.col(f"all_{name}") - F.col(f"left_{name}") for name in SUMS})
-        .where(F.least("left_rows", "right_rows") >= min_side_rows)
     )
-    step = {side: F.try_divide(f"{side}_gradient", f"{side}_curvature") for side in ("left", "right", "all")}
-    fit = {side: F.col(f"{side}_gradient") * step[side] for side in step}
+
+
+def _best_split(thresholds: DataFrame, min_side_rows: int) -> Row | None:
+    """The threshold of greatest gain, with the Newton step of each side."""
+    sides = ("left", "right", "all")
+    step = {side: F.try_divide(f"{side}_gradient", f"{side}_curvature") for side in sides}
+    fit = {side: F.col(f"{side}_gradient") * step[side] for side in sides}
     gain = fit["left"] + fit["right"] - fit["all"]
     return (
-        sides.where(gain.isNotNull())
+        thresholds.where((F.least("left_rows", "right_rows") >= min_side_rows) & gain.isNotNull())
         .select(
-            F.rint(gain / F.col("all_limit") * 10**GAIN_DIGITS).alias("rank"),
+            F.rint(gain / F.col("all_curvature") * 10**GAIN_DECIMALS).alias("rank"),
             "feature_index",
             "value",
             gain.alias("gain"),

@@ -60,7 +60,7 @@ def grow_tree(
     H the sums of the two, its leaves are G/H and its splits maximise the gain in G²/H (Friedman,
     Hastie and Tibshirani, 2000).
     """
-    codes = [F.col("codes")[binning.slots[name]] for name in predictors.names]
+    codes = [binning.code_of(name, F.col("codes")) for name in predictors.names]
     step = F.col("gradient") / F.col("curvature")
     examples = rows.select(predictors.pack(codes, binning.code_counts), step.alias("label"), "curvature")
     leaf_share = 0.0
@@ -123,14 +123,14 @@ def sum_of_trees(trees: Sequence[Node], binning: Binning, row_codes: Column) ->
     """
     if not trees:
         return F.lit(0.0)
-    slots, width = len(binning.slots), max(binning.code_counts.values())
+    stride, width = binning.bytes_per_row, max(binning.code_counts.values())
     tables = [_as_arrays(tree, binning.slots, width) for tree in trees]
 
     # It refers to nothing in this package, so executors need only NumPy and Arrow.
     @F.arrow_udf("double")
     def walk_trees(rows: pa.Array) -> pa.Array:
-        codes = rows.flatten().to_numpy()
-        starts = np.arange(len(rows)) * slots
+        codes = rows.flatten().to_numpy().astype("<i8", copy=False).view(np.uint8)
+        starts = np.arange(len(rows)) * stride
         total = np.zeros(len(rows))
         for depth, slot, left_bits, left, right, value in tables:
             goes_left = np.unpackbits(left_bits, axis=1, count=width)

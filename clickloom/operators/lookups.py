@@ -19,7 +19,7 @@ from clickloom.operators.key_sets import (
     with_keys,
 )
 from clickloom.operators.skew import Skew
-from clickloom.runtime.session import shuffle_partitions
+from clickloom.runtime.session import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
 PARTITION = "_partition"
@@ -65,15 +65,16 @@ def aggregate_tables(rows: DataFrame, features: Iterable[GroupFeature]) -> list[
 def attach(rows: DataFrame, tables: Iterable[KeyedTable]) -> DataFrame:
     """Give each row the values that the tables hold for its keys; null for null or unknown keys.
 
-    Tables whose keys overlap are all joined after a single shuffle of the rows. Rows and tables are
-    also read to measure them, so they should be cheap to read.
+    Large tables whose keys overlap are all joined after a single shuffle of the rows. Rows and tables
+    are also read to measure them, so they should be cheap to read.
     """
     tables = [table.typed_like(rows) for table in tables]
     columns = [*rows.columns, *(name for table in tables for name in table.values)]
-    anchor = shared_columns(by_key_set(tables), MIN_KEY_SETS_TO_SHARE)
-    skew = Skew(rows, filter(None, [anchor, *by_key_set(tables)]))
-    if anchor and skew.row_count > skew.limit:
-        family = under_anchor(tables, anchor)
+    large = [table for table in tables if not fits_broadcast(table.rows)]
+    anchor = shared_columns(by_key_set(large), MIN_KEY_SETS_TO_SHARE)
+    skew = Skew(rows, filter(None, [anchor, *by_key_set(large)]))
+    if anchor:
+        family = under_anchor(large, anchor)
         tables = [table for table in tables if table not in family]
         rows = _look_up_family(rows, anchor, family, skew)
     return look_up(rows, tables, skew).select(columns)
@@ -88,7 +89,7 @@ def look_up(rows: DataFrame, tables: Iterable[KeyedTable], skew: Skew) -> DataFr
     """
     for keys, members in by_key_set(tables).items():
         sides, on = [table.rows for table in members], list(keys)
-        if hot := skew.hot(keys):
+        if not all(map(fits_broadcast, sides)) and (hot := skew.hot(keys)):
             # The input partition parts even identical rows, and is the same when a task is retried.
             rows = rows.withColumn(SALT, F.pmod(F.spark_partition_id(), hot.salts()))
             every_salt = F.explode(F.sequence(F.lit(0), hot.salts() - 1))

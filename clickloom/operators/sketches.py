@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ from clickloom.runtime.scratch import materialize
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
 
+# A KLL sketch of this size misplaces a quantile by less than 0.1% of the values, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 4096
+MERGE_LANES = 256
+
 # A line of a count-min sketch is broadcast up to this many counters, about 16 MB.
 MAX_BROADCAST_COUNTERS = 2**20
 
@@ -81,7 +85,7 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str], share: float) -> DataFram
     A count-min sketch rules out nearly all other groups first, so only a few are ever counted.
     """
     sketch = CountMinSketch.build(rows, keys, error=share / 10, doubt=0.2)
-    sketch = CountMinSketch(sketch.keys, sketch.width, sketch.depth, materialize(sketch.counters))
+    sketch = replace(sketch, counters=materialize(sketch.counters))
     least = math.ceil(round(share * rows.count(), 6))
     candidates = sketch.with_estimate(rows.select(*keys)).where(F.col("estimate") >= least)
     return candidates.groupBy(*keys).count().where(F.col("count") >= least)
@@ -103,19 +107,21 @@ def estimate_distinct(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int, error: float) -> DataFrame:
+def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """The values that cut each column's non-null values into `bins` bins of about equal size.
 
-    A row for each `feature` and `edge_no`, with the exact number of values as `filled`. An edge's
-    rank is off by at most a share `error` of them.
+    A row for each `feature` and `edge_no`, with the exact number of values as `filled`. The tasks' KLL
+    sketches are merged in two steps, so that no task has to merge those of all the others.
     """
     shares = F.lit([step / bins for step in range(1, bins)])
-    edges = F.percentile_approx("value", shares, math.ceil(1 / error))
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
     return (
-        melt(rows, columns)
+        melt(rows, columns, [F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)).alias("lane")])
         .where(F.isnotnull("value"))
+        .groupBy("feature_index", "lane")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("feature_index")
-        .agg(F.count("*").alias("filled"), edges.alias("edges"))
+        .agg(F.sum("n").alias("filled"), F.kll_sketch_get_quantile_double(merged, shares).alias("edges"))
         .select(feature_name(columns), "filled", F.posexplode("edges").alias("place", "edge"))
         .select("feature", (F.col("place") + 1).alias("edge_no"), "filled", "edge")
     )

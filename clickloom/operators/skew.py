@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,27 +91,22 @@ class Skew:
     """
 
     def __init__(self, rows: DataFrame, key_sets: Iterable[Sequence[str]]):
-        spark = rows.sparkSession
-        self.row_count = rows.count()
-        task_rows = self.row_count // shuffle_partitions(spark)
-        self.limit = max(min_hot_rows(spark), task_rows // 2)
-        self._sizes: dict[frozenset[str], dict[int, float]] = {frozenset(k): {} for k in key_sets}
-        if self._sizes and self.row_count > self.limit:
-            self._sample(rows)
+        self._rows = rows
+        self._key_sets = list(dict.fromkeys(map(frozenset, key_sets)))
 
     def hot(self, keys: Sequence[str]) -> HotGroups:
-        """The hot groups of one of the key sets."""
-        return HotGroups(frozenset(keys), self._sizes[frozenset(keys)], self.limit)
-
-    def _sample(self, rows: DataFrame) -> None:
-        key_sets = list(self._sizes)
-        share = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / self.limit)
-        hot = (
-            rows.sample(share, seed=1)
-            .select(F.posexplode(F.array(*map(key_hash, key_sets))).alias("key_set", "group"))
-            .groupBy("key_set", "group")
-            .count()
-            .where(F.col("count") > self.limit * share)
-        )
-        for key_set, group, count in sorted(hot.collect()):
-            self._sizes[key_sets[key_set]][group] = count / share
+        """The hot groups of one of the key sets. The table is measured at the first call."""
+        return self._measured[frozenset(keys)]
+
+    @cached_property
+    def _measured(self) -> dict[frozenset[str], HotGroups]:
+        spark, row_count = self._rows.sparkSession, self._rows.count()
+        limit = max(min_hot_rows(spark), row_count // (2 * shuffle_partitions(spark)))
+        sizes: list[dict[int, float]] = [{} for _ in self._key_sets]
+        if row_count > limit:
+            share = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / limit)
+            hashes = F.posexplode(F.array(*map(key_hash, self._key_sets))).alias("key_set", "group")
+            groups = self._rows.sample(share, seed=1).select(hashes).groupBy("key_set", "group").count()
+            for key_set, group, count in sorted(groups.where(F.col("count") > limit * share).collect()):
+                sizes[key_set][group] = count / share
+        return {keys: HotGroups(keys, found, limit) for keys, found in zip(self._key_sets, sizes)}

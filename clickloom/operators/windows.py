@@ -96,11 +96,8 @@ def over_pieces(
 def _stand_ins(hot_rows: DataFrame, features: Sequence[SequenceFeature]) -> DataFrame:
     """For features of one key set, the rows that stand before and after each piece of a group."""
     keys = features[0].keys
-    summaries = (
-        hot_rows.where(all_present(keys))
-        .groupBy(*keys, PIECE)
-        .agg(*(feature.summary(F.col(feature.operand_name), F.col(PLACE)).alias(feature.name) for feature in features))
-    )
+    values = [each.summary(F.col(each.operand_name), F.col(PLACE)).alias(each.name) for each in features]
+    summaries = hot_rows.where(all_present(keys)).groupBy(*keys, PIECE).agg(*values)
     pieces = Window.partitionBy(*keys).orderBy(PIECE)
     carried = {feature.name: feature.carry(F.col(feature.name), pieces) for feature in features}
     sides = sorted({AFTER if feature.looks_ahead else BEFORE for feature in features})

@@ -80,4 +80,4 @@ FROM log WHERE {present(keys)} GROUP BY ALL HAVING count(*) >= {HEAVY_SHARE} * (
 def approx_feature_bins(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """The edges that cut each grouped feature of the labelled clicks into bins of about equal size."""
     labelled = feature_matrix(read_log(spark, data_dir)).where(is_labelled())
-    return sketches.quantile_edges(labelled, names(MODEL_FEATURES), bins, error=0.001)
+    return sketches.quantile_edges(labelled, names(MODEL_FEATURES), bins)

@@ -32,12 +32,13 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.withColumn("slots", vector_to_array("features")).select(*ROW_KEY, "label", *slots)
 
 
-VECTOR_SLOTS_SQL = "WITH {} SELECT source, row_id, is_attributed::DOUBLE AS label, {} FROM matrix".format(
-    MATRIX,
-    ", ".join(
-        f"coalesce({name}, -1)::DOUBLE AS f{index:02d}" for index, name in enumerate(ACTIVE.predictors.names)
-    ),
+_SLOTS = ", ".join(
+    f"coalesce({name}, -1)::DOUBLE AS f{index:02d}" for index, name in enumerate(ACTIVE.predictors.names)
 )
+VECTOR_SLOTS_SQL = f"""
+WITH {MATRIX}
+SELECT source, row_id, is_attributed::DOUBLE AS label, {_SLOTS} FROM matrix
+"""
 
 
 def encode_categoricals(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
@@ -52,18 +53,18 @@ def encode_categoricals(spark: SparkSession, data_dir: str, vocabulary_path: str
     return log.select(*ROW_KEY, *codes)
 
 
-CATEGORY_CODES_SQL = "WITH {}, clicks AS (SELECT *, hour AS click_hour FROM log) SELECT {} FROM clicks".format(
-    LOG,
-    "source, row_id, "
-    + ", ".join(
-        f"""coalesce((
+_CODES = ", ".join(
+    f"""coalesce((
   SELECT least(code, 99) FROM (
     SELECT {column} AS id, row_number() OVER (ORDER BY count(*) DESC, {column}) - 1 AS code
     FROM clicks known WHERE source = 'train' AND {column} IS NOT NULL GROUP BY {column})
   WHERE id = clicks.{column}), 99)::INT AS {column}_code"""
-        for column in BASELINE_COLUMNS
-    ),
+    for column in BASELINE_COLUMNS
 )
+CATEGORY_CODES_SQL = f"""
+WITH {LOG}, clicks AS (SELECT *, hour AS click_hour FROM log)
+SELECT source, row_id, {_CODES} FROM clicks
+"""
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

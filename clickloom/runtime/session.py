@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MIN_HOT_ROWS = "spark.clickloom.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 
+# The feature matrix alone generates about as many classes as Spark keeps by default. A class that is
+# dropped has to be compiled and warmed up again.
+SESSION_DEFAULTS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def open_session(name: str) -> SparkSession:
     """Return a session for a job. Master, memory and partition counts come from spark-submit."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -22,3 +30,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def min_hot_rows(spark: SparkSession) -> int:
     """Groups up to this size are never split: one task handles them faster than a split would."""
     return int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows the table to be within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= settings.autoBroadcastJoinThreshold()

@@ -34,15 +34,15 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
-        self._known: dict[str, Commit] = {}
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        folder = files.join(self._root, "commits")
-        for name in files.list_names(self._spark, folder):
-            if name not in self._known:
-                self._known[name] = Commit(**files.read_json(self._spark, files.join(folder, name)))
-        return list(self._known.values())
+        known = list(self._known)
+        while files.exists(self._spark, record := self._record(len(known) + 1)):
+            known.append(Commit(**files.read_json(self._spark, record)))
+        self._known = known
+        return known
 
     def read(self, table: str, commits: Sequence[Commit]) -> DataFrame:
         """The rows that the given commits wrote to a table."""
@@ -56,11 +56,14 @@ class CommitLog:
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Draft]:
         """Publish what the block writes, if it ends without an error."""
-        record = files.join(self._root, "commits", f"{len(self.commits()) + 1:010d}.json")
+        record = self._record(len(self.commits()) + 1)
         commit = Commit(uuid4().hex, {}, notes)
         yield Draft(self, commit)
         files.write_json(self._spark, record, asdict(commit))
 
+    def _record(self, number: int) -> str:
+        return files.join(self._root, "commits", f"{number:010d}.json")
+
 
 @dataclass(frozen=True)
 class Draft:

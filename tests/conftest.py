@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from clickloom.runtime.session import MIN_HOT_ROWS
+from clickloom.runtime import scratch
+from clickloom.runtime.session import MIN_HOT_ROWS, SESSION_DEFAULTS
 from tests import samples
 
 
@@ -18,9 +19,8 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # The sample clicks span this zone's change to summer time, which must affect no result.
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .getOrCreate()
@@ -64,6 +64,15 @@ def either_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def leaves_no_scratch(spark, monkeypatch, tmp_path):
+    """Fail the test if it leaves an intermediate table behind."""
+    folder = tmp_path / "shared"
+    monkeypatch.setattr(scratch, "shared_folder", lambda session: str(folder))
+    yield
+    assert not list(folder.iterdir())
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

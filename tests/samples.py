@@ -19,6 +19,7 @@ HOT_IDS = {"ip": 4_294_967_295, "app": 3, "device": 300, "os": 13, "channel": 10
 
 HEADER = "ip,app,device,os,channel,click_time,attributed_time,is_attributed"
 GOOD_LINE = "7,3,1,13,100,2024-03-31 02:30:00,,0"
+EXTREME_LINE = "0004294967295,,,,065535,2024-03-31 02:30:00,,0"
 
 # Lines under `HEADER`, each with the reason for which it is rejected.
 DAMAGED_LINES = {
@@ -52,7 +53,7 @@ DAMAGED_LINES = {
 
 DELIVERED_FILES = {
     "a long+odd 100%.csv": [HEADER, *(f"{ip},3,1,13,100,2024-02-29 00:00:00,,1" for ip in range(1500))],
-    "damaged.csv": [HEADER, GOOD_LINE, "", *DAMAGED_LINES, GOOD_LINE, "0004294967295,,,,065535," + GOOD_LINE[13:]],
+    "damaged.csv": [HEADER, GOOD_LINE, "", *DAMAGED_LINES, GOOD_LINE, EXTREME_LINE],
     "Reordered.csv": [
         "click_time,bid,is_attributed,channel,os,device,app,ip,ip,note",
         "2024-04-01 00:00:00,0.5,1,5,4,3,2,1,x,",
@@ -87,10 +88,8 @@ def clicks(count: int, seed: int, first_row_id: int = -5_000) -> list[dict]:
             ids["ip"] = dice.choice([None, HOT_IDS["ip"], *range(25)])
         label = int(dice.random() < (0.7 if ids["app"] == 1 else 0.03))
         delay = timedelta(seconds=dice.choice([-5, 60, 86_405]))
-        installed = time + delay if label and number % 5 else None
-        rows.append(
-            {"row_id": row_id, **ids, "click_time": time, "attributed_time": installed, "is_attributed": label}
-        )
+        times = {"click_time": time, "attributed_time": time + delay if label and number % 5 else None}
+        rows.append({"row_id": row_id, **ids, **times, "is_attributed": label})
     dice.shuffle(rows)
     return [{"click_id": click_id, **row} for click_id, row in enumerate(rows)]
 

@@ -13,8 +13,6 @@ from clickloom.ml.metrics import AUC, Metric
 from clickloom.ml.progress import ForeignProgress
 from clickloom.ml.settings import DecayingRate
 from clickloom.ml.weights import ClassWeights
-from clickloom.runtime import files
-from clickloom.runtime.scratch import shared_folder
 from tests import brute_force
 from tests.samples import frame
 
@@ -34,7 +32,8 @@ def examples(spark):
         size, kind = (None if dice.random() < 0.1 else float(dice.integers(20))), int(dice.integers(8))
         margin = -3 + 3 * (size is None or size > 14) + 3 * (kind in (1, 6))
         label = int(dice.random() < 1 / (1 + math.exp(-margin)))
-        rows.append({"row_id": row_id, "size": size, "kind": kind, "noise": dice.random(), "constant": 1, "y": label})
+        predictors = {"size": size, "kind": kind, "noise": dice.random(), "constant": 1}
+        rows.append({"row_id": row_id, **predictors, "y": label})
     return frame(spark, rows, SCHEMA)
 
 
@@ -88,7 +87,8 @@ def test_importances_add_up_and_find_the_signal(model):
     found = {each.feature: each for each in model.importances()}
     assert {found["size"].gain_rank, found["kind"].gain_rank} == {1, 2}
     assert (found["constant"].splits, found["constant"].gain, found["constant"].split_rank) == (0, 0, 4)
-    assert sum(each.splits for each in found.values()) == sum(len(each.tree.splits()) for each in model.rounds)
+    inner_nodes = sum(len(each.tree.splits()) for each in model.rounds)
+    assert sum(each.splits for each in found.values()) == inner_nodes
 
 
 def test_tree_size_limits_hold(examples):
@@ -126,16 +126,15 @@ def test_a_resumed_fit_equals_an_unbroken_one(model, examples, tmp_path, monkeyp
         fit(examples.where("row_id <> 7"), **options)
 
 
-def test_losing_all_cached_rows_changes_nothing_and_leaves_nothing(spark, model, examples, monkeypatch):
+@pytest.mark.usefixtures("leaves_no_scratch")
+def test_losing_all_cached_rows_changes_nothing(spark, model, examples, monkeypatch):
     def measure_after_loss(rows):
         spark.catalog.clearCache()
         return AUC.measure(rows)
 
     monkeypatch.setattr(margins, "TREES_PER_CHECKPOINT", 3)
-    before = set(files.list_names(spark, shared_folder(spark)))
     shaken = fit(examples, is_valid=holdout(), metric=replace(AUC, measure=measure_after_loss))
     assert scores(shaken, examples) == pytest.approx(scores(model, examples))
-    assert not [name for name in set(files.list_names(spark, shared_folder(spark))) - before if "margins" in name]
 
 
 def test_a_saved_model_scores_alike_also_on_null_and_unseen_values(spark, model, examples, tmp_path):
@@ -176,15 +175,17 @@ def test_vocabularies_rank_by_count_then_value_and_can_be_kept(spark, tmp_path):
 
 def test_codes_rise_with_numbers_and_stay_within_the_bins(examples):
     binning = Binning.fit(examples, examples, Predictors(["size", "kind"], ["kind"]), bins=5)
-    found = examples.select("size", binning.codes().alias("codes")).orderBy("size").collect()
-    sizes, kinds = zip(*(row.codes for row in found))
+    codes = [binning.code_of(name, binning.codes()) for name in ("size", "kind")]
+    found = examples.select("size", *codes).orderBy("size").collect()
+    _, sizes, kinds = zip(*found)
     assert list(sizes) == sorted(sizes)
     assert set(sizes) == set(kinds) == set(range(5))
     assert [code == 0 for code in sizes] == [row.size is None for row in found]
 
 
 def test_vectors_name_their_slots_and_mark_the_categories(spark):
-    vectors = frame(spark, [{"kind": 3, "noise": math.nan, "constant": 1}], SCHEMA).select(PREDICTORS.vector())
+    rows = frame(spark, [{"kind": 3, "noise": math.nan, "constant": 1}], SCHEMA)
+    vectors = rows.select(PREDICTORS.vector())
     slots = vectors.schema["features"].metadata["ml_attr"]["attrs"]
     assert slots["nominal"] == [{"idx": 1, "name": "kind"}]
     assert [slot["name"] for slot in slots["numeric"]] == ["size", "noise", "constant"]

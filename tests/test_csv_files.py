@@ -6,7 +6,7 @@ import pytest
 from clickloom.schema import LABELLED_COLUMNS
 from clickloom.sources.csv_files import read_inferred, read_typed
 from clickloom.sources.lines import DataLines
-from tests.samples import GOOD_LINE, HEADER, write_files
+from tests.samples import EXTREME_LINE, GOOD_LINE, HEADER, write_files
 
 
 def numbered(start, stop):
@@ -36,7 +36,8 @@ def test_line_ranges_follow_file_order(spark, uneven_files, either_size):
 
 def test_columns_are_found_by_name(spark, tmp_path):
     lines = ["is_attributed,note,click_time,ip", '1,"a, b",2024-03-31 02:30:00,']
-    (row,) = read_typed(spark, write_files(tmp_path, {"f": lines}), ["ip", "click_time", "is_attributed"]).collect()
+    folder = write_files(tmp_path, {"f.csv": lines})
+    (row,) = read_typed(spark, folder, ["ip", "click_time", "is_attributed"]).collect()
     assert tuple(row) == (0, None, datetime(2024, 3, 31, 2, 30), 1)
 
 
@@ -69,6 +70,6 @@ def test_missing_columns_and_differing_headers_fail_the_read(spark, tmp_path):
 
 
 def test_inferred_times_have_no_zone(spark, tmp_path):
-    rows = read_inferred(spark, write_files(tmp_path, {"f.csv": [HEADER, GOOD_LINE, "4294967295" + GOOD_LINE[1:]]}))
+    rows = read_inferred(spark, write_files(tmp_path, {"f.csv": [HEADER, GOOD_LINE, EXTREME_LINE]}))
     assert dict(rows.dtypes).items() >= {"ip": "bigint", "app": "int", "click_time": "timestamp_ntz"}.items()
     assert rows.first().click_time == datetime(2024, 3, 31, 2, 30)

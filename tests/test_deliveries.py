@@ -7,7 +7,8 @@ from tests.samples import DAMAGED_LINES, DELIVERED_FILES, GOOD_LINE, HEADER, wri
 
 def test_good_lines_are_typed_in_order_and_bad_ones_set_aside(spark, tmp_path, either_size):
     folder = write_files(tmp_path / "in", DELIVERED_FILES)
-    clicks = ingest(spark, folder, str(tmp_path / "clicks"), str(tmp_path / "bad")).orderBy("row_id").collect()
+    table = ingest(spark, folder, str(tmp_path / "clicks"), str(tmp_path / "bad"))
+    clicks = table.orderBy("row_id").collect()
 
     assert [row.row_id for row in clicks] == list(range(2 + 1500 + 3))
     assert clicks[0][1:] == ("Reordered.csv", 1, 2, 3, 4, 5, datetime(2024, 4, 1), 1)

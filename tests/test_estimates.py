@@ -63,5 +63,6 @@ def test_a_sketch_does_not_grow_with_the_groups(spark):
 
 
 def test_a_group_of_exactly_the_share_is_heavy(spark):
-    rows = spark.range(10_000).selectExpr("CASE WHEN id < 700 THEN -1 WHEN id < 1399 THEN -2 ELSE id END AS k")
+    key = "CASE WHEN id < 700 THEN -1 WHEN id < 1399 THEN -2 ELSE id END AS k"
+    rows = spark.range(10_000).selectExpr(key)
     assert dict(heavy_groups(rows, ["k"], share=0.07).collect()) == {-1: 700}

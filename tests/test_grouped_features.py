@@ -34,9 +34,10 @@ WORKED_EXAMPLE = [
 
 @pytest.mark.parametrize("first_row_id", [0, -(2**63), 2**63 - 8])
 def test_worked_example_across_both_tables(spark, first_row_id):
+    row_ids = [*range(first_row_id, first_row_id + 8), -2, -1, 0]
     rows = [
-        {"row_id": first_row_id + at if at < 8 else at - 10, "ip": ip, "click_time": datetime.fromisoformat(time)}
-        for at, (ip, time, *_) in enumerate(WORKED_EXAMPLE)
+        {"row_id": row_id, "ip": ip, "click_time": datetime.fromisoformat(time)}
+        for row_id, (ip, time, *_) in zip(row_ids, WORKED_EXAMPLE)
     ]
     log = combine(samples.labelled(spark, rows[:8]), samples.unlabelled(spark, rows[8:]))
     elapsed = NextGap("ip", wrap_day=False, alias="elapsed")
@@ -85,8 +86,8 @@ def test_past_features_equal_the_features_of_each_prefix(spark, either_size):
 
 def test_nan_is_skipped_and_infinity_is_not(spark):
     values = {"nan": [math.nan, 1.0, None], "one": [math.inf, 1.0], "both": [math.inf, -math.inf]}
-    rows = [{"k": key, "x": x} for key in values for x in values[key]]
-    result = add_features(samples.frame(spark, rows, "k string, x double"), [Mean("k", "x"), Variance("k", "x")])
+    rows = samples.frame(spark, [{"k": k, "x": x} for k in values for x in values[k]], "k string, x double")
+    result = add_features(rows, [Mean("k", "x"), Variance("k", "x")])
     found = {row.k: str(row[2:]) for row in result.collect()}
     assert found == {"nan": "(1.0, None)", "one": "(inf, nan)", "both": "(nan, nan)"}
 

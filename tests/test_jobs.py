@@ -9,15 +9,15 @@ import pytest
 
 from clickloom import BoostedModel
 from clickloom.cli import main
-from clickloom.runtime import files
-from clickloom.runtime.scratch import shared_folder
 from clickloom.schema import UNLABELLED_COLUMNS
 from clickloom.sources.score_files import TemplateMismatch
 from tests import samples
 from tests.sql_check import assert_higher_on_converting_apps
 
 TABLES = samples.all_tables()
-TRAIN, TEST = (sorted(TABLES[name], key=lambda row: row["row_id"]) for name in ("train_clicks", "test_clicks"))
+TRAIN = sorted(TABLES["train_clicks"], key=lambda row: row["row_id"])
+TEST = sorted(TABLES["test_clicks"], key=lambda row: row["row_id"])
+TEMPLATE = TABLES["score_template"]
 
 
 def write_csv(path, columns, rows):
@@ -41,9 +41,9 @@ def inputs(spark, tmp_path):
     return ["--train", train, "--test", test, "--single-file", "--rounds", "4"]
 
 
-def test_the_main_job_writes_everything_and_a_second_run_redoes_nothing(spark, inputs, tmp_path, awkward_dir, caplog):
-    command = ["score", *inputs, "--features", str(tmp_path / "store"), "--progress", str(tmp_path / "rounds")]
-    before = set(files.list_names(spark, shared_folder(spark)))
+@pytest.mark.usefixtures("leaves_no_scratch")
+def test_the_main_job_writes_everything_and_redoes_nothing(spark, inputs, tmp_path, awkward_dir, caplog):
+    command = ["score", *inputs, "--features", str(tmp_path / "store"), "--progress", str(tmp_path / "fit")]
     main([*command, "--output", str(tmp_path / "out")])
 
     report = json.loads((tmp_path / "out/report.json").read_text())
@@ -56,7 +56,6 @@ def test_the_main_job_writes_everything_and_a_second_run_redoes_nothing(spark, i
         scores = read_scores(gzip.decompress((tmp_path / "out" / name).read_bytes()).decode())
         assert list(scores) == [row["click_id"] for row in TEST]
         assert_higher_on_converting_apps(scores, awkward_dir)
-    assert not [name for name in set(files.list_names(spark, shared_folder(spark))) - before if "scoring" in name]
 
     with pytest.raises(FileExistsError):
         main([*command, "--output", str(tmp_path / "out")])
@@ -81,7 +80,7 @@ def test_a_trial_run_uses_a_range_of_the_rows(inputs, tmp_path):
 
 @pytest.mark.parametrize("kind", ["categorical", "numeric"])
 def test_a_baseline_fills_the_template(inputs, tmp_path, awkward_dir, kind):
-    template = write_csv(tmp_path / "template.csv", ["click_id", "is_attributed"], TABLES["score_template"])
+    template = write_csv(tmp_path / "template.csv", ["click_id", "is_attributed"], TEMPLATE)
     main(["baseline", kind, *inputs, "--template", template, "--output", str(tmp_path / "out.csv")])
     scores = read_scores((tmp_path / "out.csv").read_text())
     assert list(scores) == sorted(scores)
@@ -92,7 +91,7 @@ def test_a_baseline_fills_the_template(inputs, tmp_path, awkward_dir, kind):
 
 
 def test_a_baseline_with_a_wrong_template_writes_nothing(inputs, tmp_path):
-    template = write_csv(tmp_path / "template.csv", ["click_id", "is_attributed"], TABLES["score_template"][1:])
+    template = write_csv(tmp_path / "template.csv", ["click_id", "is_attributed"], TEMPLATE[1:])
     with pytest.raises(TemplateMismatch):
         main(["baseline", "numeric", *inputs, "--template", template, "--output", str(tmp_path / "out.csv")])
     assert not (tmp_path / "out.csv").exists()

@@ -11,8 +11,9 @@ from tests.samples import frame
 
 
 def scored(spark, scores, labels, groups=None):
-    rows = zip(scores, labels, groups or [0] * len(scores))
-    return frame(spark, [dict(zip(["score", "label", "g"], row)) for row in rows], "score double, label int, g int")
+    groups = groups or [0] * len(scores)
+    rows = [{"score": score, "label": label, "g": g} for score, label, g in zip(scores, labels, groups)]
+    return frame(spark, rows, "score double, label int, g int")
 
 
 @pytest.fixture

@@ -76,7 +76,8 @@ def test_a_restart_continues_the_saved_trees(spark, medium_dir, holdout_labels):
 
 def test_feature_sets_are_compared_on_one_holdout(spark, medium_dir, holdout_labels):
     found = models.feature_set_comparison(spark, medium_dir, round_limit=4).toPandas()
-    assert dict(zip(found.feature_set, found.predictors)) == {"active": 33, "short_calendar": 30, "extended": 43}
+    predictors = dict(zip(found.feature_set, found.predictors))
+    assert predictors == {"active": 33, "short_calendar": 30, "extended": 43}
     for _, own in found.groupby("feature_set"):
         assert own.valid_auc.iloc[0] == pytest.approx(holdout_auc(own, holdout_labels), abs=1e-9)
 

@@ -134,7 +134,8 @@ def test_streamed_scores_equal_scoring_at_once(spark, deliver, root, history, tm
         streamed = deliver(StreamScoring(spark, root, scorer), batch, "test_clicks")
     assert_same_rows(streamed.toArrow(), scorer.score(samples.unlabelled(spark, ROWS)).toArrow())
     scores = dict(streamed.select("click_id", "score").collect())
-    assert brute_force.auc([scores[row["click_id"]] for row in ROWS], [row["is_attributed"] for row in ROWS]) > 0.75
+    held_out_labels = [row["is_attributed"] for row in ROWS]
+    assert brute_force.auc([scores[row["click_id"]] for row in ROWS], held_out_labels) > 0.75
 
 
 def test_live_scores_always_equal_a_batch_run_over_the_clicks_so_far(spark, deliver, root, history):
