@@ -110,7 +110,7 @@ class BoostedTrees(Estimator):
     ) -> None:
         def complete(tree: Node, index: int) -> None:
             model.rounds.append(Round(tree, self.settings.rate(index), self._measure(margins.rows)))
-            logger.info("completed round %d %s", index + 1, model.rounds[-1].metrics)
+            logger.info("completed round %d %s", index + 1, model.rounds[-1].metrics or "")
             if progress:
                 progress.save_last_round(model)
 

@@ -37,11 +37,13 @@ def roc_auc(
         .groupBy("range", *by)
         .agg(*_sums("positives", "negatives", "wins"))
     )
-    across = _wins(Window.partitionBy(*by).orderBy("range"), ties=0.0)
+    # A group has one row for each shuffle partition at most.
+    in_order = F.sort_array(F.collect_list(F.struct("range", "positives", "negatives", "wins")))
+    start = F.struct(F.lit(0).cast("bigint").alias("negatives"), F.lit(0.0).alias("wins"))
+    wins = F.aggregate(in_order, start, _add_higher_range)["wins"]
     return (
-        ranges.withColumn("wins", F.col("wins") + across)
-        .groupBy(*by)
-        .agg(*_sums("positives", "negatives", "wins"))
+        ranges.groupBy(*by)
+        .agg(*_sums("positives", "negatives"), wins.alias("wins"))
         .select(*by, "positives", "negatives", _share_of_pairs("wins").alias("auc"))
     )
 
@@ -134,6 +136,11 @@ def _wins(ascending: WindowSpec, ties: Column | float) -> Column:
     return F.col("positives") * (so_far - F.col("negatives") * (1.0 - ties))
 
 
+def _add_higher_range(lower: Column, higher: Column) -> Column:
+    wins = lower["wins"] + higher["wins"] + higher["positives"].cast("double") * lower["negatives"]
+    return F.struct((lower["negatives"] + higher["negatives"]).alias("negatives"), wins.alias("wins"))
+
+
 def _sums(*columns: str) -> list[Column]:
     return [F.zeroifnull(F.sum(column)).alias(column) for column in columns]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from clickloom.operators.features import Feature, GroupFeature, SequenceFeature, names, of_kind
 from clickloom.operators.key_sets import Keys, by_key_set, shared_columns, under_anchor
 from clickloom.operators.lookups import aggregate_tables, look_up
-from clickloom.operators.skew import Skew
+from clickloom.operators.skew import HotGroups, Skew
 from clickloom.operators.windows import over_pieces, over_whole_groups
+from clickloom.runtime.scratch import materialize
+
+# Hot rows that are aggregated under this many key sets are written out first, so that each of those
+# passes reads only them and not the whole table.
+MIN_KEY_SETS_TO_EXTRACT = 5
 
 
 def add_features(
@@ -20,15 +25,21 @@ def add_features(
     order_by: Sequence[str | Column] = ("row_id",),
     *,
     plain_rows: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Return every row with one more column for each feature.
 
-    Sequence features follow `order_by`, ascending, which should tell the rows of a group apart (see
-    `with_tiebreak`). Features whose keys overlap share a shuffle. Hot groups are found beforehand:
-    their totals are aggregated and joined, and their sequences are computed in pieces.
-
-    The input is read more than once. If `rows` is costly but only adds columns to a cheap table that
-    has all that the features read, pass that table as `plain_rows`.
+    Features whose keys overlap share a shuffle. Hot groups are found beforehand: their totals are
+    aggregated and joined, and their sequences are computed in pieces.
+
+    Args:
+        rows: The events. They are read more than once.
+        features: What to add. One that is named twice is added once.
+        order_by: The ascending order of sequence features. It should tell the rows of a group apart;
+            see `with_tiebreak`.
+        plain_rows: If `rows` is costly, the same rows from a cheap table with all that the features read.
+        keep: Stores an intermediate table. Give `Scratch.keep` to have it removed before the
+            application ends.
     """
     features = list(dict.fromkeys(features))
     if len(set(names(features))) < len(features):
@@ -36,17 +47,28 @@ def add_features(
     if taken := set(names(features)) & set(rows.columns):
         raise ValueError(f"the rows have these columns already: {sorted(taken)}")
     plain_rows = rows if plain_rows is None else plain_rows
+    place = _place(order_by)
     families, joined = _share_shuffles(features)
     skew = Skew(plain_rows, [*families, *by_key_set(of_kind(features, GroupFeature))])
 
     result = rows
     for anchor, members in families.items():
-        result = _add_family(result, plain_rows, anchor, members, place_in(order_by), skew)
+        hot = skew.hot(anchor)
+        if not hot:
+            result = over_whole_groups(result, anchor, members, place)
+        elif not of_kind(members, GroupFeature):
+            result = over_pieces(result, plain_rows, hot, members, place)
+        else:
+            hot_rows = result.where(hot.holds_row())
+            if plain_rows is not rows or len(by_key_set(members)) >= MIN_KEY_SETS_TO_EXTRACT:
+                hot_rows = keep(hot_rows)
+            others = over_whole_groups(result.where(~hot.holds_row()), anchor, members, place)
+            result = others.unionByName(_over_hot_groups(hot_rows, hot, members, place, skew))
     result = look_up(result, aggregate_tables(plain_rows, joined), skew)
     return result.select(*rows.columns, *names(features))
 
 
-def place_in(order_by: Sequence[str | Column]) -> Column:
+def _place(order_by: Sequence[str | Column]) -> Column:
     """One value that sorts as the columns do. A single number is the cheapest to sort by."""
     columns = [F.col(column) if isinstance(column, str) else column for column in order_by]
     if len(columns) == 1:
@@ -54,18 +76,16 @@ def place_in(order_by: Sequence[str | Column]) -> Column:
     return F.struct(*(column.alias(f"by_{index}") for index, column in enumerate(columns)))
 
 
-def _share_shuffles(
-    features: Sequence[Feature],
-) -> tuple[dict[Keys, list[Feature]], list[GroupFeature]]:
+def _share_shuffles(features: Sequence[Feature]) -> tuple[dict[Keys, list[Feature]], list[GroupFeature]]:
     """Divide the features into families by anchor columns, and the group features left to join.
 
     Sequence features need a shuffle in any case, so their key sets are the anchors. Only the first
-    and largest family also takes group features, as that makes it read its input twice.
+    and largest family also takes group features, as that can make it read its input twice.
     """
     families: dict[Keys, list[Feature]] = {}
     left = list(features)
 
-    def family(anchor: Sequence[str]) -> list[Feature]:
+    def family(anchor: Keys) -> list[Feature]:
         return under_anchor(of_kind(left, SequenceFeature) if families else left, anchor)
 
     anchors = list(by_key_set(of_kind(left, SequenceFeature)))
@@ -79,24 +99,11 @@ def _share_shuffles(
     return families, left
 
 
-def _add_family(
-    rows: DataFrame,
-    plain_rows: DataFrame,
-    anchor: Sequence[str],
-    features: Sequence[Feature],
-    place: Column,
-    skew: Skew,
+def _over_hot_groups(
+    hot_rows: DataFrame, hot: HotGroups, features: Sequence[Feature], place: Column, skew: Skew
 ) -> DataFrame:
-    hot = skew.hot(anchor)
-    if not hot:
-        return over_whole_groups(rows, anchor, features, place)
-    sequences, totals = of_kind(features, SequenceFeature), of_kind(features, GroupFeature)
-    if not totals:
-        return over_pieces(rows, plain_rows, hot, sequences, place)
-
-    hot_rows = rows.where(hot.holds_row())
-    if sequences:
-        hot_rows = over_pieces(hot_rows, plain_rows, hot, sequences, place)
-    hot_rows = look_up(hot_rows, aggregate_tables(plain_rows.where(hot.holds_row()), totals), skew)
-    other_rows = over_whole_groups(rows.where(~hot.holds_row()), anchor, features, place)
-    return other_rows.unionByName(hot_rows)
+    """Add features of any kind to rows that all belong to hot groups."""
+    result = hot_rows
+    if sequences := of_kind(features, SequenceFeature):
+        result = over_pieces(hot_rows, hot_rows, hot, sequences, place)
+    return look_up(result, aggregate_tables(hot_rows, of_kind(features, GroupFeature)), skew)

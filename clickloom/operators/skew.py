@@ -28,12 +28,14 @@ class HotGroups:
     """The groups of one key set with more than `limit` rows, as estimated sizes by key hash.
 
     `limit` is at least half the rows of a task, so there are at most two hot groups for each task,
-    however many groups the table has. The object is false if there are none.
+    however many groups the table has. `tasks` is how many are worth starting for the table. The object
+    is false if no group is hot.
     """
 
     keys: frozenset[str]
     sizes: Mapping[int, float]
     limit: int
+    tasks: int
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -109,4 +111,5 @@ class Skew:
             groups = self._rows.sample(share, seed=1).select(hashes).groupBy("key_set", "group").count()
             for key_set, group, count in sorted(groups.where(F.col("count") > limit * share).collect()):
                 sizes[key_set][group] = count / share
-        return {keys: HotGroups(keys, found, limit) for keys, found in zip(self._key_sets, sizes)}
+        tasks = min(shuffle_partitions(spark), math.ceil(PIECES_PER_LIMIT * row_count / limit))
+        return {keys: HotGroups(keys, found, limit, tasks) for keys, found in zip(self._key_sets, sizes)}

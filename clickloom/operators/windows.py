@@ -80,7 +80,7 @@ def over_pieces(
         result = result.unionByName(stand_ins, allowMissingColumns=True)
 
     is_real = F.col(SIDE) == WITHIN
-    result = _cluster(result, [*anchor, PIECE])
+    result = _cluster(result, [*anchor, PIECE], hot.tasks)
     # Stand-ins are dropped once used. Those of the key sets still to come lack one of the current
     # keys, so they never fall among the rows of a real group.
     for number, keys in enumerate(key_sets):
@@ -112,10 +112,17 @@ def _operands(features: Sequence[Feature]) -> dict[str, Column]:
     return {each.operand_name: each.operand() for each in of_kind(features, SequenceFeature)}
 
 
-def _cluster(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Shuffle by the columns, and add their hash, which settles most sort comparisons alone."""
-    by = list(columns) or [F.lit(0)]
-    return rows.repartition(*by).withColumn(RUN, F.xxhash64(*by))
+def _cluster(rows: DataFrame, columns: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Shuffle by the columns, and add their hash, which settles most sort comparisons alone.
+
+    A given number of `tasks` keeps adaptive execution from merging the pieces of a hot group again,
+    which it would do because their rows compress so well.
+    """
+    if not columns:
+        # The whole table is one group, and has been found not to be hot.
+        return rows.repartition(1).withColumn(RUN, F.spark_partition_id())
+    shuffled = rows.repartition(tasks, *columns) if tasks else rows.repartition(*columns)
+    return shuffled.withColumn(RUN, F.xxhash64(*columns))
 
 
 def _total(feature: GroupFeature, group: WindowSpec) -> Column:

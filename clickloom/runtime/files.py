@@ -73,14 +73,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 class OwnFolder:
-    """A new, uniquely named folder under `parent`.
+    """A new, uniquely named folder within the folder `under`.
 
     It is the only thing that the library ever removes, so a job cannot delete what it did not make.
     Used as a context manager, the folder lasts for the block.
     """
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.path = join(parent, f"{purpose}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, under: str, purpose: str):
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        self.path = join(under, self.name)
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 

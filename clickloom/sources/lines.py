@@ -46,8 +46,7 @@ class DataLines:
     def between(self, skip: int = 0, take: int | None = None) -> DataFrame:
         """`take` lines after the first `skip`, or all the rest. Only their blocks are shuffled."""
         stop = self.size if take is None else skip + take
-        start = F.col("rows_before")
-        offsets = self._offsets.where((start < stop) & (start + F.col("block_rows") > skip))
+        offsets = self._offsets.where((F.col("rows_before") < stop) & (F.col("rows_so_far") > skip))
         lines = file_order.close_gaps(self._lines.join(offsets, ["file_name", BLOCK], "semi"))
         return (
             file_order.with_row_number(lines, offsets, "row_pos")

@@ -11,7 +11,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -57,8 +56,9 @@ class CommitLog:
     def commit(self, **notes: Any) -> Iterator[Draft]:
         """Publish what the block writes, if it ends without an error."""
         record = self._record(len(self.commits()) + 1)
-        commit = Commit(uuid4().hex, {}, notes)
-        yield Draft(self, commit)
+        folder = files.OwnFolder(self._spark, files.join(self._root, "data"), "commit")
+        commit = Commit(folder.name, {}, notes)
+        yield Draft(self, commit, folder)
         files.write_json(self._spark, record, asdict(commit))
 
     def _record(self, number: int) -> str:
@@ -71,6 +71,7 @@ class Draft:
 
     log: CommitLog
     commit: Commit
+    folder: files.OwnFolder
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write the commit's part of a table, and return it for use in further parts."""
