@@ -10,13 +10,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.baselines import BASELINES
+from clickloom.jobs.click_files import ClickFiles
 from clickloom.jobs.full_scoring import FullScoringJob
+from clickloom.jobs.saved_model import score_with_saved_model
 from clickloom.ml.settings import FULL_MODEL
 from clickloom.plans.feature_sets import FEATURE_SETS
 from clickloom.plans.splits import RowRange
 from clickloom.runtime.session import open_session
 from clickloom.sources.deliveries import ingest
+from clickloom.streaming.click_features import FEATURE_STREAMS
 from clickloom.streaming.ingest import ClickIngest, watch_files
+from clickloom.streaming.job import StreamJob, watch_table
 
 LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 
@@ -36,14 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _score_arguments(parser: argparse.ArgumentParser) -> None:
-    _click_file_arguments(parser)
-    parser.add_argument("--features", required=True, help="folder of the feature store")
+    _matrix_arguments(parser)
     parser.add_argument("--output", required=True, help="folder for the scores, models and report")
-    parser.add_argument("--skip", type=int, default=0, help="labelled rows to leave out at the start")
-    parser.add_argument("--take", type=int, help="labelled rows to use (default: all the rest)")
     parser.add_argument("--valid-rows", type=int, help="size of the holdout (default: about 11%%)")
-    parser.add_argument("--test-rows", type=int, help="score only the first so many clicks")
-    parser.add_argument("--aggregates", choices=["all", "range"], default="all", help="rows they see")
     parser.add_argument("--feature-set", choices=FEATURE_SETS, default="active")
     parser.add_argument("--rounds", type=int, default=FULL_MODEL.rounds, help="most trees to try")
     parser.add_argument("--progress", help="folder in which to save rounds for a restart")
@@ -52,14 +51,8 @@ def _score_arguments(parser: argparse.ArgumentParser) -> None:
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build features, fit the install model, and score the test clicks."""
     FullScoringJob(
-        train_path=options.train,
-        test_path=options.test,
-        feature_dir=options.features,
+        clicks=_click_files(options, options.valid_rows),
         output_dir=options.output,
-        row_range=RowRange(options.skip, options.take),
-        aggregates=options.aggregates,
-        valid_rows=options.valid_rows,
-        test_rows=options.test_rows,
         feature_set=FEATURE_SETS[options.feature_set],
         settings=FULL_MODEL.with_rounds(options.rounds),
         progress_dir=options.progress,
@@ -67,6 +60,17 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     ).run(spark)
 
 
+def _predict_arguments(parser: argparse.ArgumentParser) -> None:
+    _matrix_arguments(parser)
+    parser.add_argument("--model", required=True, help="a model folder that 'score' wrote")
+    parser.add_argument("--output", required=True, help="new path for the scores")
+
+
+def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score the test clicks with a saved model."""
+    score_with_saved_model(spark, _click_files(options), options.model, options.output, options.single_file)
+
+
 def _baseline_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("kind", choices=BASELINES)
     _click_file_arguments(parser)
@@ -96,18 +100,25 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch_arguments(parser: argparse.ArgumentParser) -> None:
     _delivery_arguments(parser)
-    parser.add_argument("--root", required=True, help="folder for the tables and the checkpoint")
-    parser.add_argument("--every", help="keep running, and look this often, as in '1 minute'")
+    _running_arguments(parser)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the delivered CSV files that have not been loaded yet."""
-    job = ClickIngest(spark, options.root)
     lines = watch_files(spark, options.folder, LINE_ENDS[options.line_end])
-    if options.every:
-        job.start(lines, processingTime=options.every).awaitTermination()
-    else:
-        job.catch_up(lines)
+    _run_stream(ClickIngest(spark, options.root), lines, options)
+
+
+def _stream_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("features", choices=FEATURE_STREAMS)
+    parser.add_argument("folder", help="folder in which Parquet files of labelled clicks land")
+    _running_arguments(parser)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring streaming features up to date with the clicks that have landed."""
+    job = FEATURE_STREAMS[options.features](spark, options.root)
+    _run_stream(job, watch_table(spark, options.folder, "train_clicks"), options)
 
 
 def _analyse_arguments(parser: argparse.ArgumentParser) -> None:
@@ -139,6 +150,39 @@ def _click_file_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--single-file", action="store_true", help="write scores as one file")
 
 
+def _matrix_arguments(parser: argparse.ArgumentParser) -> None:
+    _click_file_arguments(parser)
+    parser.add_argument("--features", required=True, help="folder of the feature store")
+    parser.add_argument("--skip", type=int, default=0, help="labelled rows to leave out at the start")
+    parser.add_argument("--take", type=int, help="labelled rows to use (default: all the rest)")
+    parser.add_argument("--test-rows", type=int, help="score only the first so many clicks")
+    parser.add_argument("--aggregates", choices=["all", "range"], default="all", help="rows they see")
+
+
+def _click_files(options: argparse.Namespace, valid_rows: int | None = None) -> ClickFiles:
+    return ClickFiles(
+        train_path=options.train,
+        test_path=options.test,
+        feature_dir=options.features,
+        row_range=RowRange(options.skip, options.take),
+        aggregates=options.aggregates,
+        valid_rows=valid_rows,
+        test_rows=options.test_rows,
+    )
+
+
+def _running_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--root", required=True, help="folder for the tables and the checkpoint")
+    parser.add_argument("--every", help="keep running, and look this often, as in '1 minute'")
+
+
+def _run_stream(job: StreamJob, stream: DataFrame, options: argparse.Namespace) -> None:
+    if options.every:
+        job.start(stream, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(stream)
+
+
 def _delivery_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("folder", help="folder of the delivered files")
     parser.add_argument("--line-end", choices=LINE_ENDS, default="lf")
@@ -146,8 +190,10 @@ def _delivery_arguments(parser: argparse.ArgumentParser) -> None:
 
 COMMANDS = {
     "score": (_score, _score_arguments),
+    "predict": (_predict, _predict_arguments),
     "baseline": (_baseline, _baseline_arguments),
     "ingest": (_ingest, _ingest_arguments),
     "watch": (_watch, _watch_arguments),
+    "stream": (_stream, _stream_arguments),
     "analyse": (_analyse, _analyse_arguments),
 }

@@ -49,8 +49,7 @@ class Baseline:
 
         If the template and the test clicks differ in their ids, the job fails before it fits.
         """
-        if files.exists(spark, output_path):
-            raise FileExistsError(f"{output_path} exists already")
+        files.require_absent(spark, output_path)
         with Scratch(spark, "baseline") as scratch:
 
             def read_labelled() -> DataFrame:

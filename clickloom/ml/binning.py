@@ -13,17 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.numbers import nan_as_null
 from clickloom.ml.predictors import Predictors
+from clickloom.operators.reshape import melt
 from clickloom.runtime import files
 from clickloom.runtime.parallel import run_together
 
 CODES_PER_WORD = 8
-QUANTILE_ACCURACY = 1_000
 
-# An edge lies this far above its quantile, relative to its size. Equal values then share a bin even
-# if they differ in their last bits, as variances summed in another order do.
-EDGE_CLEARANCE = 1e-12
+# An edge is a quantile rounded up at this many digits. Equal values then share a bin even if they
+# differ in their last bits, as variances summed in another order do.
+EDGE_DIGITS = 12
 
 
 @dataclass(frozen=True)
@@ -38,13 +37,12 @@ class Vocabularies:
         values: dict[str, list[int]] = {column: [] for column in columns}
         if not columns:
             return cls(values)
-        ids = F.array(*(F.col(column).cast("bigint") for column in columns))
-        counts = rows.select(F.posexplode(ids).alias("column", "id")).dropna().groupBy("column", "id").count()
+        counts = melt(rows, columns, value_type="bigint").dropna().groupBy("feature_index", "value").count()
         # Spark applies the limit in every task before it shuffles, so no task sees a whole column.
-        rank = F.row_number().over(Window.partitionBy("column").orderBy(F.desc("count"), "id"))
-        commonest = counts.select("column", rank.alias("rank"), "id").where(F.col("rank") <= size)
-        for column, _, value in sorted(commonest.collect()):
-            values[columns[column]].append(value)
+        rank = F.row_number().over(Window.partitionBy("feature_index").orderBy(F.desc("count"), "value"))
+        commonest = counts.select("feature_index", rank.alias("rank"), "value").where(F.col("rank") <= size)
+        for index, _, value in sorted(commonest.collect()):
+            values[columns[index]].append(value)
         return cls(values)
 
     def code(self, column: str, other: int) -> Column:
@@ -133,13 +131,16 @@ class Binning:
 
 
 def _quantile_edges(sample: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
-    """Edges that cut each column into at most `bins` bins of similar size; at least one edge."""
+    """Edges that cut each column into at most `bins` bins of similar size.
+
+    The sample is small, so its quantiles are exact, and do not depend on how it is partitioned.
+    """
+    edges: dict[str, list[float]] = {name: [] for name in columns}
     if not columns:
-        return {}
-    shares = F.lit([step / bins for step in range(1, bins)])
-    quantiles = (F.percentile_approx(nan_as_null(F.col(name)), shares, QUANTILE_ACCURACY) for name in columns)
-    edges = {}
-    for name, values in zip(columns, sample.agg(*quantiles).first()):
-        finite = filter(math.isfinite, values or [])
-        edges[name] = sorted({value + EDGE_CLEARANCE * max(1.0, abs(value)) for value in finite}) or [0.0]
+        return edges
+    counts = melt(sample, columns).where(F.abs("value") < math.inf).groupBy("feature_index", "value").count()
+    quantiles = F.percentile("value", [step / bins for step in range(1, bins)], F.col("count"))
+    for index, values in counts.groupBy("feature_index").agg(quantiles).collect():
+        rounded = {float(f"{value:.{EDGE_DIGITS}g}") for value in values}
+        edges[columns[index]] = [value + abs(value) * 10 ** (1 - EDGE_DIGITS) for value in sorted(rounded)]
     return edges

@@ -40,6 +40,8 @@ MIN_ROWS_PER_BIN = 2
 
 DRAW_STEPS = 2**40
 
+WORKING_COLUMNS = ("label", "draw", "is_valid", "codes", "margin")
+
 
 class BoostedTrees(Estimator):
     """`fit(rows)` returns a `BoostedModel` with every round that was run.
@@ -73,8 +75,8 @@ class BoostedTrees(Estimator):
         pause_after: int | None = None,
     ):
         super().__init__()
-        if label in predictors.names:
-            raise ValueError("the label cannot be a predictor")
+        if clashing := set(predictors.names) & {label, *WORKING_COLUMNS}:
+            raise ValueError(f"these columns cannot be predictors: {sorted(clashing)}")
         self.predictors = predictors
         self.settings = settings
         self.label = label
@@ -129,7 +131,9 @@ class BoostedTrees(Estimator):
 
     def _training_counts(self, rows: DataFrame) -> ClassCounts:
         """The classes of the training rows, after checking that every set in use has both."""
-        found = {(row[0], row[1]): row[2] for row in rows.groupBy("is_valid", _class()).count().collect()}
+        known_class = F.when(F.col("label") == 0, 0).when(F.col("label") == 1, 1)
+        counted = rows.groupBy("is_valid", known_class).count().collect()
+        found = {(is_valid, label): count for is_valid, label, count in counted}
         if any(is_valid is None or label is None for is_valid, label in found):
             raise ValueError(f"every row needs a set, and {self.label} must be 0 or 1")
         for name in ["training"] if self.is_valid is None else ["training", "validation"]:
@@ -202,10 +206,6 @@ class BoostedTrees(Estimator):
         return dict(zip(sets, values))
 
 
-def _class() -> Column:
-    return F.when(F.col("label") == 0, 0).when(F.col("label") == 1, 1)
-
-
 def _is_drawn(share: float, seed: int, index: int) -> Column:
     """True on about `share` of the rows: others for every seed and index, the same in every attempt."""
     lot = F.pmod(F.xxhash64("draw", F.lit(f"{seed}/{index}")), F.lit(DRAW_STEPS))

@@ -15,7 +15,7 @@ MOST_ROWS_PER_TASK = 2_000_000
 
 
 class Margins:
-    """Coded rows whose `margin` grows by one tree at a time.
+    """Coded rows, each with a unique hash as `draw`, whose `margin` grows by one tree at a time.
 
     Each state is cached. Every `TREES_PER_CHECKPOINT` trees it is written to shared storage instead,
     so a lost executor costs no more than applying that many trees to its rows again.
@@ -24,7 +24,8 @@ class Margins:
     def __init__(self, rows: DataFrame, row_count: int):
         cores = rows.sparkSession.sparkContext.defaultParallelism
         if row_count < cores * MOST_ROWS_PER_TASK:
-            rows = rows.repartition(min(cores, 1 + row_count // FEWEST_ROWS_PER_TASK), "draw")
+            tasks = min(cores, 1 + row_count // FEWEST_ROWS_PER_TASK)
+            rows = rows.repartition(tasks, "draw").sortWithinPartitions("draw")
         self._scratch = Scratch(rows.sparkSession, "margins")
         self._trees = 0
         self.rows = self._scratch.keep(rows)
@@ -38,9 +39,9 @@ class Margins:
             self.rows = after.persist()
             self.rows.write.format("noop").mode("append").save()
         else:
-            with self._scratch:
-                self._scratch = Scratch(before.sparkSession, "margins")
-                self.rows = self._scratch.keep(after)
+            superseded, self._scratch = self._scratch, Scratch(before.sparkSession, "margins")
+            self.rows = self._scratch.keep(after)
+            superseded.remove()
         before.unpersist()
 
     def close(self) -> None:

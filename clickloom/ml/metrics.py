@@ -101,6 +101,15 @@ def log_loss(
     return F.try_divide(F.sum(weight * loss), F.sum(F.when(F.isnotnull(score), weight)))
 
 
+def log_loss_by(scored: DataFrame, by: Sequence[str], weights: ClassWeights) -> DataFrame:
+    """Each group's `row_count`, its plain `log_loss` and its `weighted_log_loss`."""
+    return scored.groupBy(*by).agg(
+        F.count("score").alias("row_count"),
+        log_loss().alias("log_loss"),
+        log_loss(weights=weights).alias("weighted_log_loss"),
+    )
+
+
 @dataclass(frozen=True)
 class Metric:
     """A measure on which boosting can stop. `measure` is given rows with `label` and `score`."""

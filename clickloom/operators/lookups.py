@@ -90,7 +90,7 @@ def look_up(rows: DataFrame, tables: Iterable[KeyedTable], skew: Skew) -> DataFr
     for keys, members in by_key_set(tables).items():
         sides, on = [table.rows for table in members], list(keys)
         if not all(map(fits_broadcast, sides)) and (hot := skew.hot(keys)):
-            # The input partition parts even identical rows, and is the same when a task is retried.
+            # Unlike a row hash, the input partition spreads identical rows too. Retries keep it.
             rows = rows.withColumn(SALT, F.pmod(F.spark_partition_id(), hot.salts()))
             every_salt = F.explode(F.sequence(F.lit(0), hot.salts() - 1))
             sides, on = [side.withColumn(SALT, every_salt) for side in sides], [*keys, SALT]

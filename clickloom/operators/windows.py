@@ -23,12 +23,14 @@ from clickloom.operators.features import (
 from clickloom.operators.key_sets import finest_first, with_keys
 from clickloom.operators.skew import HotGroups
 
-PLACE = "_place"
-PIECE = "_piece"
-RUN = "_run"
-ROW = "_row"
-SIDE = "_side"
-STANDS_IN_FOR = "_stands_in_for"
+# Working columns.
+PLACE = "_place"  # What orders the rows of a group.
+PIECE = "_piece"  # The number of the row's range within a hot group.
+RUN = "_run"  # A hash of the columns by which the rows were shuffled.
+ROW = "_row"  # Tells the rows of a task apart.
+SIDE = "_side"  # BEFORE or AFTER its piece for a stand-in, WITHIN for a real row.
+STANDS_IN_FOR = "_stands_in_for"  # The number of a stand-in's key set.
+
 BEFORE, WITHIN, AFTER = -1, 0, 1
 
 

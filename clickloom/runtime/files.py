@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Raise `FileExistsError` if something is at `path`."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`, without hidden ones; none if the folder is absent."""
     system, location = _locate(spark, folder)
@@ -42,9 +48,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished file or folder its final name. Whatever is there already is never replaced."""
+    require_absent(spark, target)
     system, location = _locate(spark, target)
-    if system.exists(location):
-        raise FileExistsError(f"{target} exists already")
     system.mkdirs(location.getParent())
     if not system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"could not move {draft} to {target}")

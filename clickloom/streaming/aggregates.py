@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.keys import all_present
@@ -19,20 +19,29 @@ class LiveAggregates(StreamJob):
     """Keeps features of one key set current: either distinct counts, or counts, means and variances.
 
     Rows may come in any order. There is no watermark, so a row counts however late it is, and the
-    state grows with the groups. Each batch writes only the groups that it changed.
+    state grows with the groups. Each batch writes only the groups that it changed. `derived` gives
+    the columns that the features need and the stream lacks.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, features: Sequence[GroupFeature]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        features: Sequence[GroupFeature],
+        derived: Mapping[str, Column] | None = None,
+    ):
         super().__init__(spark, root)
         if len(by_key_set(features)) != 1 or 0 < len(of_kind(features, DistinctCount)) < len(features):
             raise ValueError("features must share their keys, and be all distinct counts or none")
         self._features = features
+        self._derived = dict(derived or {})
         self._keys = features[0].keys
         self._tables = IncrementalTables(spark, self.tables_dir, {"groups": self._keys}, repr(list(features)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        stream = stream.withColumns(self._derived)
         if of_kind(self._features, DistinctCount):
             return self._distinct_counts(stream)
         return aggregate_tables(stream, self._features)[0].rows

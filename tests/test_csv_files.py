@@ -46,7 +46,7 @@ def test_columns_are_found_by_name(spark, tmp_path):
     "line",
     [
         "x,3,1,13,100,2024-03-31 02:30:00,,0",
-        "-7,3,1,13,100,2024-03-31 02:30:00,,0",
+        "7,2147483648,1,13,100,2024-03-31 02:30:00,,0",
         "7,3,1.5,13,100,2024-03-31 02:30:00,,0",
         "7,3,1,13,100,2024-02-30 02:30:00,,0",
         "7,3,1,13,100,,,0",

@@ -67,6 +67,10 @@ def test_the_main_job_writes_everything_and_redoes_nothing(spark, inputs, tmp_pa
     assert "best round" in caplog.text and "completed round" not in caplog.text
     assert (tmp_path / "again/sub.csv.gz").read_bytes() == (tmp_path / "out/sub.csv.gz").read_bytes()
 
+    folders = ["--features", str(tmp_path / "store"), "--model", str(tmp_path / "out/model_all")]
+    main(["predict", *inputs[:-2], *folders, "--output", str(tmp_path / "later.csv.gz")])
+    assert (tmp_path / "later.csv.gz").read_bytes() == (tmp_path / "out/sub_all.csv.gz").read_bytes()
+
 
 def test_a_trial_run_uses_a_range_of_the_rows(inputs, tmp_path):
     trial = ["--skip", "100", "--take", "400", "--valid-rows", "90", "--test-rows", "20", "--rounds", "1"]
@@ -102,7 +106,8 @@ def test_deliveries_and_analyses_run_from_the_command_line(spark, tmp_path, awkw
     main(["ingest", folder, "--table", str(tmp_path / "good"), "--quarantine", str(tmp_path / "bad")])
     main(["watch", folder, "--root", str(tmp_path / "stream")])
     main(["analyse", "clicks.holdout_split", awkward_dir, "--output", str(tmp_path / "split")])
-    outputs = ["good", "bad", "stream/tables/data/*/clicks", "split"]
-    assert [spark.read.parquet(str(tmp_path / name)).count() for name in outputs] == [1, 1, 1, 600]
+    main(["stream", "ip_variety", f"{awkward_dir}/train_clicks.parquet", "--root", str(tmp_path / "ips")])
+    outputs = ["good", "bad", "stream/tables/data/*/clicks", "split", "ips/tables/data/*/groups"]
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in outputs] == [1, 1, 1, 600, 26]
     with pytest.raises(SystemExit):
         main(["analyse", "clicks.nothing", awkward_dir])
