@@ -60,14 +60,12 @@ def boost_stumps(
         stored = scratch.keep(rows.select(*values, F.col(label).alias("label")))
         largest = melt(stored, features, value_type="bigint").agg(F.max(F.abs("value"))).first()[0] or 0
         for index in range(rounds):
-            score, weight = F.col("score"), weights.of(F.col("label"))
-            steps = (
-                stored.withColumn("score", sigmoid(stump_margin(stumps)))
-                .withColumn("gradient", weight * (F.col("label") - score))
-                .withColumn("curvature", weight * score * (1 - score))
-            )
-            thresholds = _sums_by_threshold(steps, features, band_bits=largest.bit_length() // 2)
-            best = _best_split(thresholds, min_side_rows)
+            per_value = _sums_by_value(stored, features, stump_margin(stumps), weights).persist()
+            try:
+                thresholds = _sums_by_threshold(per_value, band_bits=largest.bit_length() // 2)
+                best = _best_split(thresholds, min_side_rows)
+            finally:
+                per_value.unpersist()
             if best is None:
                 break
             left, right = best.left_step * rate(index), best.right_step * rate(index)
@@ -75,18 +73,28 @@ def boost_stumps(
     return stumps
 
 
-def _sums_by_threshold(steps: DataFrame, features: Sequence[str], band_bits: int) -> DataFrame:
+def _sums_by_value(
+    rows: DataFrame, features: Sequence[str], margin: Column, weights: ClassWeights
+) -> DataFrame:
+    """For each feature and value, the `SUMS` of the rows that have it."""
+    score, weight = F.col("score"), weights.of(F.col("label"))
+    steps = (
+        rows.withColumn("score", sigmoid(margin))
+        .withColumn("gradient", weight * (F.col("label") - score))
+        .withColumn("curvature", weight * score * (1 - score))
+        .withColumn("rows", F.lit(1))
+    )
+    sums = (F.sum(name).alias(name) for name in SUMS)
+    return melt(steps, features, SUMS, "bigint").groupBy("feature_index", "value").agg(*sums)
+
+
+def _sums_by_threshold(per_value: DataFrame, band_bits: int) -> DataFrame:
     """For each feature and value, the `SUMS` of the rows to its left, to its right, and of all rows.
 
     A feature may have as many values as a hot key has rows. So the running sums are taken within bands
     of about the square root of the values' range, and then across the bands.
     """
-    per_value = (
-        melt(steps, features, ["gradient", "curvature", F.lit(1).alias("rows")], "bigint")
-        .groupBy("feature_index", "value")
-        .agg(*(F.sum(name).alias(name) for name in SUMS))
-        .withColumn("band", F.shiftright("value", band_bits))
-    )
+    per_value = per_value.withColumn("band", F.shiftright("value", band_bits))
     bands = Window.partitionBy("feature_index").orderBy("band")
     earlier = bands.rowsBetween(Window.unboundedPreceding, -1)
     whole = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

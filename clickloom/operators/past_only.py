@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from clickloom.operators.features import (
     Count,
@@ -14,6 +15,7 @@ from clickloom.operators.features import (
     Mean,
     RunningCount,
     RunningSum,
+    Variance,
     of_kind,
 )
 from clickloom.operators.grouped import add_features
@@ -25,9 +27,12 @@ def add_past_features(
 ) -> DataFrame:
     """Add each feature, as `<name>_past`, over this row and the earlier rows of its group.
 
-    Every kind follows from running sums. Means and variances take whole-number columns, whose sums
-    are exact, so appending rows never changes a value, not even in its last digit.
+    Every kind follows from running sums. Means and variances take whole numbers of up to 12 digits,
+    whose sums are exact, so appending rows never changes a value, not even in its last digit.
     """
+    for feature in of_kind(features, Mean) + of_kind(features, Variance):
+        if not isinstance(rows.schema[feature.value].dataType, IntegralType):
+            raise TypeError(f"{feature.name} needs whole numbers")
     marked = rows
     if distinct_counts := of_kind(features, DistinctCount):
         repeats = [RunningCount(each.columns, each.value, alias=_repeats(each)) for each in distinct_counts]

@@ -24,16 +24,10 @@ from clickloom.streaming.job import StreamJob
 class RunningFeatures(StreamJob):
     """Gives each row, in the batch in which it arrives, the features that only look back."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        features: Sequence[RunningCount | PreviousGap],
-        time: str = "click_time",
-    ):
+    def __init__(self, spark: SparkSession, root: str, features: Sequence[RunningCount | PreviousGap]):
         super().__init__(spark, root)
-        self._columns = sorted({"row_id", time, *(key for each in features for key in each.keys)})
-        self._store = SequenceStore(spark, self.tables_dir, features, time)
+        self._columns = sorted({"row_id", *(column for each in features for column in each.columns)})
+        self._store = SequenceStore(spark, self.tables_dir, features)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(self._columns)

@@ -91,6 +91,14 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(spark, tmp_path_factory) -> str:
+    """Like `awkward_dir`, with enough labelled clicks to judge a model on their holdout."""
+    folder = tmp_path_factory.mktemp("learnable")
+    samples.write_tables(spark, folder, samples.all_tables(labelled_clicks=8000))
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     """A data folder whose tables have no rows."""

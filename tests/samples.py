@@ -121,7 +121,7 @@ def events(count: int = 300) -> list[dict]:
     return rows + [copied] * (count // 3)
 
 
-def all_tables() -> dict[str, list[dict]]:
+def all_tables(labelled_clicks: int = 600) -> dict[str, list[dict]]:
     """The rows of every table of a data folder."""
     test_clicks = clicks(150, seed=2)
     lines = [
@@ -130,7 +130,7 @@ def all_tables() -> dict[str, list[dict]]:
         for number, text in enumerate(texts, start=1)
     ]
     return {
-        "train_clicks": clicks(600, seed=1),
+        "train_clicks": clicks(labelled_clicks, seed=1),
         "test_clicks": test_clicks,
         "score_template": [{"click_id": row["click_id"]} for row in reversed(test_clicks)],
         "click_file_lines": lines[::-1],

@@ -108,6 +108,8 @@ def test_faulty_definitions_are_refused(spark):
         add_features(samples.labelled(spark, []), [Count("ip", alias="app")])
     with pytest.raises(ValueError, match="same name"):
         add_features(samples.labelled(spark, []), [NextGap("ip"), NextGap("ip", wrap_day=False)])
+    with pytest.raises(TypeError, match="whole numbers"):
+        add_past_features(samples.frame(spark, [], "row_id int, k int, x double"), [Mean("k", "x")])
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""The model studies, judged by their held-out accuracy and by recomputing what they report."""
+"""The model studies, on made-up awkward clicks: their held-out accuracy, and the figures they report."""
 
 import numpy as np
 import pytest
@@ -12,37 +12,50 @@ from tests.sql_check import assert_higher_on_converting_apps, run_sql
 LEAST_AUC = 0.75
 
 
-@pytest.fixture(scope="module")
-def holdout_labels(medium_dir):
-    valid = run_sql(f"{HOLDOUT_SQL} WHERE split_name = 'valid'", medium_dir).to_pandas()
-    return sorted(zip(valid.row_id, valid.is_attributed))
-
-
-def holdout_auc(found, holdout_labels, score="score"):
+def holdout_auc(found, data_dir, score="score"):
     """The AUC of scores, after checking that they are good probabilities of exactly the holdout."""
-    assert sorted(zip(found.row_id, found.is_attributed)) == holdout_labels
+    valid = run_sql(f"{HOLDOUT_SQL} WHERE split_name = 'valid'", data_dir).to_pandas()
+    assert sorted(zip(found.row_id, found.is_attributed)) == sorted(zip(valid.row_id, valid.is_attributed))
     assert found[score].between(0, 1, inclusive="neither").all()
     auc = brute_force.auc(found[score].tolist(), found.is_attributed.tolist())
     assert auc >= LEAST_AUC
     return auc
 
 
-def test_early_stopping_reports_the_auc_of_its_scores(spark, medium_dir, holdout_labels):
-    found = models.fit_early_stopping(spark, medium_dir).toPandas()
-    assert found.valid_auc[0] == pytest.approx(holdout_auc(found, holdout_labels), abs=1e-9)
+def test_early_stopping_reports_the_auc_of_its_scores(spark, learnable_dir):
+    found = models.fit_early_stopping(spark, learnable_dir).toPandas()
+    assert found.valid_auc[0] == pytest.approx(holdout_auc(found, learnable_dir), abs=1e-9)
     assert found.rounds_run[0] == min(found.best_round[0] + 50, found.round_limit[0])
 
 
-def test_a_custom_metric_is_that_of_the_scores(spark, medium_dir, holdout_labels):
-    found = models.custom_metric_stopping(spark, medium_dir, round_limit=4).toPandas()
-    holdout_auc(found, holdout_labels)
+def test_the_features_beat_the_raw_ids_on_the_sample_tables(spark, medium_dir):
+    baselines = models.baseline_holdout_scores(spark, medium_dir).toPandas().valid_auc
+    assert LEAST_AUC <= baselines.min()
+    assert baselines.max() < models.fit_early_stopping(spark, medium_dir, round_limit=20).first().valid_auc
+
+
+def stopped_on_weighted_loss(spark, data_dir):
+    """The outcome of the run, after checking that its best loss is that of the scores it returns."""
+    found = models.custom_metric_stopping(spark, data_dir, round_limit=4).toPandas()
+    holdout_auc(found, data_dir)
     losses = -np.log(np.where(found.is_attributed == 1, found.score, 1 - found.score))
     assert found.best_loss[0] == pytest.approx(np.average(losses, weights=1 + 199 * found.is_attributed))
-    assert found.best_loss[0] < found.first_loss[0]
+    return found.iloc[0]
+
+
+def test_a_custom_metric_improves_on_the_sample_tables(spark, medium_dir):
+    outcome = stopped_on_weighted_loss(spark, medium_dir)
+    assert outcome.best_loss < outcome.first_loss
+
+
+def test_a_custom_metric_drops_the_trees_that_overfit(spark, learnable_dir):
+    """One tree finds the only signal in these clicks. The later ones fit noise."""
+    outcome = stopped_on_weighted_loss(spark, learnable_dir)
+    assert (outcome.best_round, outcome.best_loss) == (1, outcome.first_loss)
 
 
-def test_the_history_has_both_sets_and_one_best_round(spark, small_dir):
-    found = models.eval_history(spark, small_dir, round_limit=3).toPandas()
+def test_the_history_has_both_sets_and_one_best_round(spark, learnable_dir):
+    found = models.eval_history(spark, learnable_dir, round_limit=3).toPandas()
     auc = found.pivot(index="round_no", columns="split_name", values="auc")
     assert list(auc.index) == [1, 2, 3]
     assert auc.train[3] > auc.train[1]
@@ -50,8 +63,8 @@ def test_the_history_has_both_sets_and_one_best_round(spark, small_dir):
     assert list(found.learning_rate) == pytest.approx(list(0.1 * 0.998 ** (found.round_no - 1)))
 
 
-def test_importances_rank_every_predictor(spark, small_dir):
-    found = models.feature_importance(spark, small_dir, round_limit=3).toPandas()
+def test_importances_rank_every_predictor(spark, learnable_dir):
+    found = models.feature_importance(spark, learnable_dir, round_limit=3).toPandas()
     assert tuple(found.sort_values("feature_index").feature) == ACTIVE.predictors.names
     assert 0 < found.splits.sum() == found.inner_nodes[0] <= 49 * found.trees[0]
     assert ((found.gain > 0) == (found.splits > 0)).all()
@@ -60,33 +73,33 @@ def test_importances_rank_every_predictor(spark, small_dir):
         assert list(ranked[rank]) == list(range(1, 34))
 
 
-def test_more_trees_give_finer_scores(spark, medium_dir, holdout_labels):
-    found = models.staged_predictions(spark, medium_dir).toPandas()
-    holdout_auc(found, holdout_labels, "score_10")
+def test_more_trees_give_finer_scores(spark, learnable_dir):
+    found = models.staged_predictions(spark, learnable_dir).toPandas()
+    holdout_auc(found, learnable_dir, "score_10")
     assert found.score_all.equals(found.score_10)
     assert found.score_1.nunique() <= 50 < found.score_5.nunique() < found.score_10.nunique()
 
 
-def test_a_restart_continues_the_saved_trees(spark, medium_dir, holdout_labels):
-    found = models.boosting_restart(spark, medium_dir).toPandas()
-    holdout_auc(found, holdout_labels)
+def test_a_restart_continues_the_saved_trees(spark, learnable_dir):
+    found = models.boosting_restart(spark, learnable_dir).toPandas()
+    holdout_auc(found, learnable_dir)
     assert found.score_at_stop.equals(found.score_first_five)
     assert (found.resumed_rounds[0], found.resumed_rate[0]) == (5, pytest.approx(0.1 * 0.998**5))
 
 
-def test_feature_sets_are_compared_on_one_holdout(spark, medium_dir, holdout_labels):
-    found = models.feature_set_comparison(spark, medium_dir, round_limit=4).toPandas()
+def test_feature_sets_are_compared_on_one_holdout(spark, learnable_dir):
+    found = models.feature_set_comparison(spark, learnable_dir, round_limit=4).toPandas()
     predictors = dict(zip(found.feature_set, found.predictors))
     assert predictors == {"active": 33, "short_calendar": 30, "extended": 43}
     for _, own in found.groupby("feature_set"):
-        assert own.valid_auc.iloc[0] == pytest.approx(holdout_auc(own, holdout_labels), abs=1e-9)
+        assert own.valid_auc.iloc[0] == pytest.approx(holdout_auc(own, learnable_dir), abs=1e-9)
 
 
-def test_both_baselines_are_measured_on_the_holdout(spark, medium_dir, holdout_labels):
-    found = models.baseline_holdout_scores(spark, medium_dir).toPandas()
+def test_both_baselines_are_measured_on_the_holdout(spark, learnable_dir):
+    found = models.baseline_holdout_scores(spark, learnable_dir).toPandas()
     assert set(found.model_name) == {"categorical", "numeric"}
     for _, own in found.groupby("model_name"):
-        assert own.valid_auc.iloc[0] == pytest.approx(holdout_auc(own, holdout_labels), abs=1e-9)
+        assert own.valid_auc.iloc[0] == pytest.approx(holdout_auc(own, learnable_dir), abs=1e-9)
 
 
 def test_a_reloaded_model_scores_the_test_clicks_alike(spark, awkward_dir):
