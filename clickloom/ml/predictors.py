@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.numbers import MISSING, or_missing
+from clickloom.functions.numbers import nan_as_null, or_missing
 
 
 @dataclass(frozen=True)
@@ -38,13 +38,15 @@ class Predictors:
         """Some of the predictors, in the given order."""
         return Predictors(names, [name for name in names if name in self.categorical])
 
-    def vector(self) -> Column:
-        """The `features` vector of a row's own predictor values, with -1 for null and NaN."""
-        values = (or_missing(F.col(name).cast("double")) for name in self.names)
-        return self.pack([F.nanvl(value, F.lit(MISSING)) for value in values])
+    def assemble(self, rows: DataFrame) -> DataFrame:
+        """Replace the predictors by one `features` vector of their values, with -1 for null and NaN."""
+        # One lambda for all slots. An expression for each makes a method too long for the JVM to compile.
+        values = F.array(*(F.col(name).cast("double") for name in self.names))
+        filled = F.transform(values, lambda value: or_missing(nan_as_null(value)))
+        return rows.select("*", self.pack(filled)).drop(*self.names)
 
-    def pack(self, values: Sequence[Column], code_counts: Mapping[str, int] | None = None) -> Column:
-        """A `features` vector of one value per predictor.
+    def pack(self, values: Column, code_counts: Mapping[str, int] | None = None) -> Column:
+        """A `features` vector from an array of one number per predictor.
 
         Its metadata names the slots and marks the categorical ones. MLlib's trees also need to be
         told how many categories each has, coded from 0.
@@ -56,5 +58,4 @@ class Predictors:
                 slot["num_vals"] = code_counts[name]
             slots.setdefault("nominal" if name in self.categorical else "numeric", []).append(slot)
         metadata = {"ml_attr": {"attrs": slots, "num_attrs": len(self.names)}}
-        doubles = F.array(*(value.cast("double") for value in values))
-        return array_to_vector(doubles).alias("features", metadata=metadata)
+        return array_to_vector(values).alias("features", metadata=metadata)

@@ -60,7 +60,7 @@ def grow_tree(
     H the sums of the two, its leaves are G/H and its splits maximise the gain in G²/H (Friedman,
     Hastie and Tibshirani, 2000).
     """
-    codes = [binning.code_of(name, F.col("codes")) for name in predictors.names]
+    codes = F.array(*(binning.code_of(name, F.col("codes")).cast("double") for name in predictors.names))
     step = F.col("gradient") / F.col("curvature")
     examples = rows.select(predictors.pack(codes, binning.code_counts), step.alias("label"), "curvature")
     leaf_share = 0.0

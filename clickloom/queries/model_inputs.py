@@ -25,11 +25,11 @@ OTHER_CODE = 99
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click's vector of 33 predictors, with -1 for null, shown slot by slot."""
     predictors = ACTIVE.predictors
-    vectors = feature_matrix(read_log(spark, data_dir)).select(
-        *ROW_KEY, F.col(LABEL).cast("double").alias("label"), predictors.vector()
-    )
+    vectors = predictors.assemble(feature_matrix(read_log(spark, data_dir)))
     slots = (F.col("slots")[index].alias(f"f{index:02d}") for index in range(len(predictors.names)))
-    return vectors.withColumn("slots", vector_to_array("features")).select(*ROW_KEY, "label", *slots)
+    return vectors.withColumn("slots", vector_to_array("features")).select(
+        *ROW_KEY, F.col(LABEL).cast("double").alias("label"), *slots
+    )
 
 
 _SLOTS = ", ".join(

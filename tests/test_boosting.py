@@ -185,7 +185,7 @@ def test_codes_rise_with_numbers_and_stay_within_the_bins(examples):
 
 def test_vectors_name_their_slots_and_mark_the_categories(spark):
     rows = frame(spark, [{"kind": 3, "noise": math.nan, "constant": 1}], SCHEMA)
-    vectors = rows.select(PREDICTORS.vector())
+    vectors = PREDICTORS.assemble(rows)
     slots = vectors.schema["features"].metadata["ml_attr"]["attrs"]
     assert slots["nominal"] == [{"idx": 1, "name": "kind"}]
     assert [slot["name"] for slot in slots["numeric"]] == ["size", "noise", "constant"]

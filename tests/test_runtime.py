@@ -22,6 +22,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session) == chosen[1]
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "set"})) == "set"
+
+
 def test_own_folder_removes_nothing_else(spark, tmp_path):
     (tmp_path / "theirs").write_text("kept")
     with files.OwnFolder(spark, str(tmp_path), "work") as folder:
