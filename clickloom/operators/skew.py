@@ -111,5 +111,5 @@ class Skew:
             groups = self._rows.sample(share, seed=1).select(hashes).groupBy("key_set", "group").count()
             for key_set, group, count in sorted(groups.where(F.col("count") > limit * share).collect()):
                 sizes[key_set][group] = count / share
-        tasks = min(shuffle_partitions(spark), math.ceil(PIECES_PER_LIMIT * row_count / limit))
+        tasks = min(shuffle_partitions(spark), 1 + PIECES_PER_LIMIT * row_count // limit)
         return {keys: HotGroups(keys, found, limit, tasks) for keys, found in zip(self._key_sets, sizes)}

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from clickloom import Count, DistinctCount, Variance
+from clickloom.operators.feature_tables import feature_tables
 from clickloom.operators.key_sets import finest_first, shared_columns
 from clickloom.operators.lookups import KeyedTable, aggregate_tables, attach
 from clickloom.operators.skew import Skew
@@ -44,6 +45,20 @@ def test_tables_with_a_common_key_share_one_shuffle_of_the_rows(spark, as_if_lar
     assert plan.count("Exchange") == 4
 
 
+def test_separate_tables_equal_brute_force(spark, either_size):
+    rows = samples.clicks(200, seed=3)
+    clicks = samples.labelled(spark, rows)
+    with feature_tables(clicks, FEATURES) as tables:
+        stored = [KeyedTable(feature.keys, materialize(table)) for feature, table in zip(FEATURES, tables)]
+    brute_force.assert_features(attach(clicks, stored), rows, FEATURES)
+
+
+def test_separate_tables_with_a_common_key_need_no_shuffle_of_their_own(spark):
+    rows = spark.range(2000).selectExpr("id % 500 AS ip", "id % 3 AS app", "id % 7 AS os")
+    with feature_tables(rows, FEATURES) as tables:
+        assert ["ENSURE_REQUIREMENTS" in plan_of(table) for table in tables] == [False, False, False, True]
+
+
 def test_hot_groups_include_the_null_key(spark, as_if_large):
     rows = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS k")
     hot = Skew(rows, [["k"]]).hot(["k"])
