@@ -15,7 +15,7 @@ from clickloom.runtime.scratch import Scratch
 
 SUMS = ("gradient", "curvature", "rows")
 
-# Gains are compared per unit of curvature, to this many decimals. Splits that part the rows alike then
+# Gains are compared per unit of curvature, to this many decimals. Splits that divide the rows alike then
 # tie, although their sums were taken in different orders.
 GAIN_DECIMALS = 10
 

@@ -15,7 +15,7 @@ from clickloom.plans.feature_sets import MODEL_FEATURES
 from clickloom.plans.matrix import feature_matrix
 from clickloom.queries.sql_parts import LOG, present
 from clickloom.runtime.parallel import run_together
-from clickloom.runtime.scratch import Scratch
+from clickloom.runtime.scratch import Scratch, materialize
 from clickloom.sources.tables import read_table
 
 SOURCE_KEY_SETS = (("ip",), ("ip", "device", "os"))
@@ -25,7 +25,7 @@ HEAVY_SHARE = 0.002
 def approx_distinct_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many ips each app, channel, app on a channel, and handset type reaches."""
     log = read_log(spark, data_dir)
-    placements = sketches.distinct_sketches(log, ("app", "channel"), "ip")
+    placements = materialize(sketches.distinct_sketches(log, ("app", "channel"), "ip"))
     handsets = sketches.distinct_sketches(log, ("device", "os"), "ip")
     wanted = {
         ("app",): placements,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import fields
 from clickloom.functions.keys import all_present
+from clickloom.runtime import files
 from clickloom.runtime.parallel import run_together
 from clickloom.runtime.scratch import Scratch, materialize
 from clickloom.schema import IDS, LABEL, LABELLED_COLUMNS
@@ -31,7 +32,7 @@ class SortedLines(NamedTuple):
 
     clicks: DataFrame
     rejects: DataFrame
-    files: DataFrame
+    file_names: DataFrame
 
 
 def ingest(
@@ -41,6 +42,8 @@ def ingest(
 
     `row_id` numbers the good lines from 0, by file name and then by line.
     """
+    files.require_absent(spark, table_path)
+    files.require_absent(spark, quarantine_path)
     with Scratch(spark, "ingest") as scratch:
         good, rejects, _ = sort_lines(scan_lines(spark, folder, line_end), scratch)
         good = good.select("file_name", BLOCK, SERIAL, *LABELLED_COLUMNS)
@@ -55,9 +58,9 @@ def ingest(
 
 
 def sort_lines(scanned: DataFrame, scratch: Scratch) -> SortedLines:
-    """Parse the result of `scan_lines` once, and part the good lines from the bad.
+    """Parse the result of `scan_lines` once, and separate the good lines from the bad.
 
-    Both parts carry `file_name` and `line_no`, and last as long as `scratch`.
+    Both carry `file_name` and `line_no`, and last as long as `scratch`.
     """
     lines = file_order.with_serial(scanned)
     headers = first_lines(lines.where(F.col(BLOCK) == 0), SERIAL)

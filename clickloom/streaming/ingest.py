@@ -13,14 +13,12 @@ from clickloom.schema import LABEL, LABELLED_COLUMNS
 from clickloom.sources.deliveries import sort_lines
 from clickloom.sources.lines import as_lines
 from clickloom.store.incremental import IncrementalTables
-from clickloom.streaming.job import StreamJob
+from clickloom.streaming.job import StreamJob, file_stream
 
 
 def watch_files(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
     """The lines of the files that land in `folder`. A file must be complete when it appears."""
-    # By default Spark passes over files that are a week older than the newest it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return as_lines(reader.text(folder, lineSep=line_end))
+    return as_lines(file_stream(spark).text(folder, lineSep=line_end))
 
 
 class ClickIngest(StreamJob):
@@ -39,7 +37,7 @@ class ClickIngest(StreamJob):
             parts = {
                 "clicks": lines.clicks.select("file_name", "line_no", *LABELLED_COLUMNS),
                 "quarantine": lines.rejects,
-                "files": lines.files,
+                "files": lines.file_names,
             }
             run_together(self.spark, [partial(draft.write, *part) for part in parts.items()])
 

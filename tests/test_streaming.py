@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -79,6 +81,28 @@ def test_aggregates_are_current_after_each_batch_in_any_order(spark, deliver, ro
         brute_force.assert_features(attach(samples.labelled(spark, seen), [table]), seen, features)
 
 
+def test_a_running_job_starts_empty_and_takes_files_of_any_age(spark, root, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = LiveAggregates(spark, root, [Count("app")])
+    stream = watch_table(spark, str(landing), "train_clicks")
+    job.catch_up(stream)
+    assert job.read().isEmpty()
+
+    query = job.start(stream)
+    try:
+        for name, modified in {"new": 1_700_000_000, "old": 1_000_000_000}.items():
+            samples.labelled(spark, [{"app": 1}]).write.parquet(str(tmp_path / name))
+            for file in (tmp_path / name).iterdir():
+                os.utime(file, (modified, modified))
+            (tmp_path / name).rename(landing / name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    job.catch_up(stream)
+    assert dict(job.read().collect()) == {1: 2}
+
+
 def test_aggregates_that_need_different_state_are_refused(spark, root):
     with pytest.raises(ValueError):
         LiveAggregates(spark, root, [Count("ip"), DistinctCount("ip", "os")])
