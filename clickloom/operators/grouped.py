@@ -49,7 +49,7 @@ def add_features(
     plain_rows = rows if plain_rows is None else plain_rows
     place = _place(order_by)
     families, joined = _share_shuffles(features)
-    skew = Skew(plain_rows, [*families, *by_key_set(of_kind(features, GroupFeature))])
+    skew = Skew(plain_rows, [*families, *by_key_set(features)])
 
     result = rows
     for anchor, members in families.items():

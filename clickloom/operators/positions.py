@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from clickloom.operators.features import RunningCount
 from clickloom.operators.grouped import add_features
 from clickloom.runtime.scratch import materialize
-from clickloom.runtime.session import min_hot_rows
 
 HISTOGRAM_BITS = 12
 
@@ -45,7 +44,7 @@ class RowOrder:
         if not 0 <= position < self.size:
             raise IndexError(f"no position {position} among {self.size} rows")
         ids, size, least, greatest = self._ids, self.size, self._least, self._greatest
-        while size > min_hot_rows(ids.sparkSession) and least < greatest:
+        while size > 2**HISTOGRAM_BITS and least < greatest:
             shift = max(0, (greatest - least).bit_length() - HISTOGRAM_BITS)
             ranges = ids.groupBy(F.shiftright(self._column, shift)).agg(*self._extent())
             for _, size, least, greatest in sorted(ranges.collect()):

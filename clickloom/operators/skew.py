@@ -22,6 +22,10 @@ SAMPLED_ROWS_PER_RANGE = 16
 PIECES_PER_LIMIT = 4
 MAX_RANGES = 65_536
 
+# A split costs a few small stages for each key set, so the least size that is worth it rises with their
+# number, up to this factor.
+MAX_SPLIT_COST = 5
+
 
 @dataclass(frozen=True)
 class HotGroups:
@@ -88,8 +92,8 @@ def _cuts_passed(cuts: Column, place: Column, at_most: int) -> Column:
 class Skew:
     """The hot groups of a table under several key sets, from one count and one sample.
 
-    A group is hot from half the rows of an average shuffle partition on. Null counts as a key value,
-    since rows with null keys are shuffled like any others.
+    A group is hot from half the rows of an average shuffle partition on, unless it is too small to be
+    worth splitting. Null counts as a key value, since rows with null keys are shuffled like any others.
     """
 
     def __init__(self, rows: DataFrame, key_sets: Iterable[Sequence[str]]):
@@ -103,7 +107,8 @@ class Skew:
     @cached_property
     def _measured(self) -> dict[frozenset[str], HotGroups]:
         spark, row_count = self._rows.sparkSession, self._rows.count()
-        limit = max(min_hot_rows(spark), row_count // (2 * shuffle_partitions(spark)))
+        worth_it = min_hot_rows(spark) * min(len(self._key_sets), MAX_SPLIT_COST)
+        limit = max(worth_it, row_count // (2 * shuffle_partitions(spark)))
         sizes: list[dict[int, float]] = [{} for _ in self._key_sets]
         if row_count > limit:
             share = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / limit)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 MIN_HOT_ROWS = "spark.clickloom.minHotRows"
-DEFAULT_MIN_HOT_ROWS = 100_000
+DEFAULT_MIN_HOT_ROWS = 20_000
 
 # The feature matrix alone generates about as many classes as Spark keeps by default. A class that is
 # dropped has to be compiled and warmed up again.

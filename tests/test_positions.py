@@ -1,5 +1,6 @@
 import pytest
 
+from clickloom.operators import positions
 from clickloom.operators.positions import RowOrder, head, with_position
 from clickloom.plans.splits import RowRange, SplitSets, holdout
 from clickloom.sources.tables import read_table
@@ -18,10 +19,12 @@ def ids_of(rows):
     return sorted(row.row_id for row in rows.collect())
 
 
-def test_ids_are_found_by_position_whatever_their_gaps(rows, either_size):
+@pytest.mark.parametrize("histogram_bits", [3, positions.HISTOGRAM_BITS])
+def test_ids_are_found_by_position_whatever_their_gaps(rows, monkeypatch, histogram_bits):
+    monkeypatch.setattr(positions, "HISTOGRAM_BITS", histogram_bits)
     order = RowOrder(rows)
-    positions = [0, 1, 50, len(IDS) - 1]
-    assert [order.id_at(position) for position in positions] == [IDS[position] for position in positions]
+    wanted = [0, 1, 50, len(IDS) - 1]
+    assert [order.id_at(position) for position in wanted] == [IDS[position] for position in wanted]
     with pytest.raises(IndexError):
         order.id_at(len(IDS))
 
