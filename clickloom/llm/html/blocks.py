@@ -59,7 +59,8 @@ class Tag(NamedTuple):
 class Element:
     """An element of a page. `token` is a hash of its path, so it is the same on pages of one layout.
 
-    `text` and `linked` count the characters directly in it, and those of them within links.
+    `parent` is the nearest enclosing element that is not furniture. `text` and `linked` count the
+    characters directly in it, and those of them within links.
     """
 
     token: int
@@ -134,6 +135,7 @@ class _Tree:
 
     def __init__(self):
         self._current = Element(ROOT, None, "html", "", is_furniture=False, in_article=False)
+        self._outer: list[Element] = []
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
@@ -189,7 +191,9 @@ class _Tree:
         )
         in_article = parent.in_article or tag.name == "article"
         token = _token(step, parent.token + 1)
-        self._current = Element(token, parent, tag.name, tag.label, is_furniture, in_article)
+        holder = parent.parent if parent.is_furniture else parent
+        self._outer.append(parent)
+        self._current = Element(token, holder, tag.name, tag.label, is_furniture, in_article)
         self._open[tag.name] += 1
         if not is_furniture:
             self.page.elements.append(self._current)
@@ -200,7 +204,7 @@ class _Tree:
         still_open = self._open[name] - 1
         while self._open[name] > max(0, still_open):
             self._open[self._current.name] -= 1
-            self._current, self._in_link = self._current.parent, False
+            self._current, self._in_link = self._outer.pop(), False
 
 
 def _token(text: str, seed: int) -> int:

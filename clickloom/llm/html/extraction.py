@@ -12,8 +12,14 @@ from xxhash import xxh32_intdigest
 from clickloom.llm.common.batches import text_slices
 from clickloom.llm.common.documents import whole_text
 from clickloom.llm.common.joins import attach
-from clickloom.llm.html.blocks import Page, PageReader
-from clickloom.llm.html.templates import TEXT, TokenCounts, article_text, count_tokens, deduce_template
+from clickloom.llm.html.blocks import PageReader
+from clickloom.llm.html.templates import (
+    TokenCounts,
+    article_text,
+    count_tokens,
+    deduce_template,
+    lone_page_template,
+)
 from clickloom.runtime.scratch import Scratch, materialize
 from clickloom.runtime.session import fits_broadcast
 
@@ -116,13 +122,8 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 templates[host] = dict(batch["roles"][row].as_py() or [])
             page = reader.read(html.decode(errors="replace"))
             text = article_text(page, templates[host])
-            texts.append(text or _text_of_lone_page(page))
+            texts.append(text or article_text(page, lone_page_template(page)))
             by_host.append(bool(text))
         yield pa.record_batch(
             {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "by_host": by_host}
         )
-
-
-def _text_of_lone_page(page: Page) -> str:
-    markup = (counts for counts in count_tokens(page, 1) if counts.name != TEXT)
-    return article_text(page, deduce_template(markup))

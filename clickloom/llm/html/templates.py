@@ -108,6 +108,11 @@ def deduce_template(tokens: Iterable[TokenCounts]) -> dict[int, int]:
     return roles
 
 
+def lone_page_template(page: Page) -> dict[int, int]:
+    """A template from the markup of a single page. One page cannot show which text is fixed."""
+    return deduce_template(counts for counts in count_tokens(page, 1) if counts.name != TEXT)
+
+
 def article_text(page: Page, roles: Mapping[int, int]) -> str:
     """The text in the article's slots, after the headline if that stands just outside the article."""
     inside = set()
