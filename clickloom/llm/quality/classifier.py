@@ -68,7 +68,7 @@ def fit_quality(
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows, _ = hashed_features(batch["text"], settings.bits)
-            features = {"columns": lists(rows.offsets, rows.columns), "values": lists(rows.offsets, rows.values)}
+            features = {name: lists(rows.offsets, getattr(rows, name)) for name in ("columns", "values")}
             yield pa.record_batch({"draw": batch["draw"], "grade": batch["label"], **features})
 
     sample = labelled_sample(docs, ratings, "grade", settings.max_rows)

@@ -59,7 +59,8 @@ def hashed_features(texts: pa.Array, bits: int) -> tuple[SparseRows, np.ndarray]
         (np.arange(len(words.counts)), mix(_LENGTH | _magnitude(words.counts))),
     ]
     low_bits = (1 << bits) - 1
-    keys, counts = tally(np.hstack([text << bits | code.view(np.int64) & low_bits for text, code in families]))
+    cells = [text << bits | code.view(np.int64) & low_bits for text, code in families]
+    keys, counts = tally(np.concatenate(cells))
     values = np.sqrt(counts / (words.counts[keys >> bits] + _DOUBT_WORDS)).astype(np.float32)
     offsets = np.searchsorted(keys, np.arange(len(words.counts) + 1) << bits)
     return SparseRows(offsets, (keys & low_bits).astype(np.int32), values), words.counts

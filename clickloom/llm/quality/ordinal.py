@@ -59,7 +59,7 @@ def penalised_loss(rows: SparseRows, grades: np.ndarray, levels: int, width: int
         by_cut = np.bincount(grades, by_lower)[1:] + np.bincount(grades, by_upper)[:-1]
         by_rise = np.cumsum(by_cut[::-1])[::-1] * np.append(1, rises[1:])
         by_weight = l2 * weights - rows.transposed_times((by_lower + by_upper)[:-levels], width)
-        return importance @ losses + l2 / 2 * weights @ weights, np.append(by_weight, by_rise)
+        return _dot(importance, losses) + l2 / 2 * _dot(weights, weights), np.append(by_weight, by_rise)
 
     return loss_and_gradient
 
@@ -72,18 +72,23 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Unlike BLAS, this sums in the same order with any number of cores."""
+    return float(np.einsum("i,i", left, right))
+
+
 def _minimize(objective: Objective, point: np.ndarray, iterations: int) -> np.ndarray:
     """L-BFGS with a backtracking line search."""
     loss, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(iterations):
         step = -_inverse_curvature_times(gradient, history)
-        if -(gradient @ step) < 1e-9 * (1 + loss):
+        if -_dot(gradient, step) < 1e-9 * (1 + loss):
             break
-        while (trial := objective(point + step))[0] > loss + 1e-4 * (gradient @ step):
+        while (trial := objective(point + step))[0] > loss + 1e-4 * _dot(gradient, step):
             step = step / 2
         change = trial[1] - gradient
-        if step @ change > 1e-12:
+        if _dot(step, change) > 1e-12:
             history.append((step, change))
         point, (loss, gradient) = point + step, trial
     return point
@@ -91,13 +96,13 @@ def _minimize(objective: Objective, point: np.ndarray, iterations: int) -> np.nd
 
 def _inverse_curvature_times(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return gradient / max(1.0, np.linalg.norm(gradient))
+        return gradient / max(1.0, _dot(gradient, gradient) ** 0.5)
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
-        shares.append((step @ direction) / (step @ change))
+        shares.append(_dot(step, direction) / _dot(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= (step @ change) / (change @ change)
+    direction *= _dot(step, change) / _dot(change, change)
     for (step, change), share in zip(history, reversed(shares)):
-        direction += (share - (change @ direction) / (step @ change)) * step
+        direction += (share - _dot(change, direction) / _dot(step, change)) * step
     return direction
