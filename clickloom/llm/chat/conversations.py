@@ -10,6 +10,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickloom.llm.chat.formats import INSTRUCT, ChatFormat, Escaping
 from clickloom.llm.common.documents import whole_text
@@ -17,14 +18,16 @@ from clickloom.llm.common.documents import whole_text
 TURNS_PER_PART = 4096
 _ROWS_AT_ONCE = 256
 _FORMATTED = "conv_id long, part long, text string, loss_spans array<struct<start: long, stop: long>>"
-_AUDIT = {
-    "conv_id": "long",
-    "n_turns": "long",
-    "turns_sha256": "string",
-    "loss_chars": "long",
-    "loss_sha256": "string",
-    "formatted_chars": "long",
-}
+_AUDIT = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 
 
 def format_conversations(
@@ -70,7 +73,6 @@ def audit_conversations(formatted: DataFrame, chat_format: ChatFormat = INSTRUCT
     the parts of a conversation stream through one task, one part at a time.
     """
     read, unescape = chat_format.reader(), Escaping(chat_format.controls).unescape
-    row_type = pa.struct({name: pa.int64() if kind == "long" else pa.string() for name, kind in _AUDIT.items()})
 
     def summary(conv_id: int | None, parts: Iterable[dict]) -> tuple:
         all_turns, all_loss = hashlib.sha256(), hashlib.sha256()
@@ -89,10 +91,10 @@ def audit_conversations(formatted: DataFrame, chat_format: ChatFormat = INSTRUCT
         parts = (part for batch in _few_at_once(batches) for part in batch.to_pylist())
         summaries = (summary(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
         while some := list(islice(summaries, _ROWS_AT_ONCE)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_AUDIT)))
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(audit, ", ".join(f"{name} {kind}" for name, kind in _AUDIT.items()))
+    return ordered.mapInArrow(audit, from_arrow_schema(_AUDIT))
 
 
 def _few_at_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

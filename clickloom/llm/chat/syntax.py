@@ -125,7 +125,7 @@ _OPERATORS = {
 
 _CODE = r"""(?:"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|[^"'])*?"""
 _TAG = re.compile(rf"(\{{\{{{_CODE}\}}\}}|\{{%{_CODE}%\}}|\{{#.*?#\}})", re.DOTALL)
-_BINDINGS = {"for": re.compile(r"(\w+)\s+in\b(.*)", re.DOTALL), "set": re.compile(r"(\w+)\s*=(.*)", re.DOTALL)}
+_BINDINGS = {"for": r"(\w+)\s+in\b(.*)", "set": r"(\w+)\s*=(.*)"}
 _TEXT, _OUTPUT, _END = "plain text", "an output", "the end of the template"
 
 
@@ -186,7 +186,7 @@ def _branches(tokens: Iterator[tuple[str, str]], test: str) -> Node:
 
 
 def _binding(kind: str, content: str) -> tuple[str, Node]:
-    parts = _BINDINGS[kind].fullmatch(content)
+    parts = re.fullmatch(_BINDINGS[kind], content, re.DOTALL)
     if not parts:
         raise TemplateError(f"malformed statement: {kind} {content}")
     return parts[1], _expression(parts[2])

@@ -24,6 +24,7 @@ from clickloom.runtime.scratch import Scratch, materialize
 from clickloom.runtime.session import fits_broadcast
 
 PAGES_PER_SALT = 200
+SALTED_HOSTS = 100_000
 _HOST = r"^(?:[a-zA-Z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _TOKENS = (
     "host long, token long, parent long, name string, labelled boolean, "
@@ -85,10 +86,10 @@ def _by_host(pages: DataFrame, *columns) -> DataFrame:
 
 def _join_salted(rows: DataFrame, templates: DataFrame) -> DataFrame:
     """Join with a copy of the template for every `PAGES_PER_SALT` pages of the largest hosts."""
-    largest = templates.orderBy(F.desc("pages"), "host").limit(10_000)
+    largest = templates.orderBy(F.desc("pages"), "host").limit(SALTED_HOSTS)
     salts = F.broadcast(largest.select("host", F.ceil(F.col("pages") / PAGES_PER_SALT).alias("salts")))
     count = F.coalesce("salts", F.lit(1))
-    copies = templates.join(salts, "host", "left").select("*", F.explode(F.sequence(F.lit(1), count)).alias("salt"))
+    copies = templates.join(salts, "host", "left").withColumn("salt", F.explode(F.sequence(F.lit(1), count)))
     salt = F.pmod(F.xxhash64("page_id", "url", F.spark_partition_id()), count) + 1
     return rows.join(salts, "host", "left").withColumn("salt", salt).join(copies, ["host", "salt"], "left")
 
