@@ -35,7 +35,7 @@ def find_phrases(
     in order, with at most `slop` other words between the first and the last.
 
     Returns (segment, slot, item_id, start, stop): a document's address, the item's id as text, and
-    the document's words from `start` up to `stop`. Matches of one item that touch are merged.
+    the document's words from `start` up to `stop`. Matches of one item that overlap are merged.
 
     Items are sent to the tasks in blocks of about `block_bytes`, and each block reads the index once.
     """
@@ -151,7 +151,7 @@ class _Segment:
 
 
 def _merged(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The starts and the stops of the union of some ranges."""
+    """Ranges with those that overlap merged. Two that only touch may lie in different documents."""
     starts, stops = np.sort(starts), np.sort(stops)
-    apart = starts[1:] > stops[:-1]
+    apart = starts[1:] >= stops[:-1]
     return np.stack([starts[np.append(True, apart)], stops[np.append(apart, True)]])
