@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.common.batches import lists, places, tally, text_slices
+from clickloom.llm.common.batches import lists, mix, places, tally, text_slices
 from clickloom.llm.dedup.signatures import ShingleSets
-from clickloom.llm.toxicity.lexicon import forms, split_tokens
+from clickloom.llm.toxicity.lexicon import STEM_LENGTHS, STEM_MARK, forms, split_tokens
 
 MAX_CANDIDATES = 4000
 MIN_TOXIC_DOCUMENTS = 2
-MIN_STRENGTH = 0.4
+MIN_STRENGTH = 0.1
 # As if every term had also been seen in this many clean documents.
 DOUBT = 0.5
 _ROUNDS = 20
@@ -50,15 +50,15 @@ def learn_insults(examples: DataFrame) -> dict[str, float]:
     candidates = (
         counts.groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic >= MIN_TOXIC_DOCUMENTS) & (toxic > clean))
-        .orderBy(F.desc(toxic / (toxic + clean + 1)), "term")
+        .where((toxic >= MIN_TOXIC_DOCUMENTS) & (2 * toxic > clean))
+        .orderBy(F.desc(toxic * toxic / (toxic + clean + 1)), "term")
         .limit(MAX_CANDIDATES)
         .toArrow()
     )
     terms, innocent = candidates["term"].combine_chunks(), candidates["clean"].to_numpy() + DOUBT
     documents, held, times = _mentions(examples.where(F.col("label") == 1), terms)
 
-    strengths = np.ones(len(terms))
+    strengths = _most_specific(terms.to_pylist(), documents, held, times).astype(float)
     for _ in range(_ROUNDS):
         claims = times * strengths[held]
         blame = np.bincount(held, claims / (np.bincount(documents, claims)[documents] + DOUBT), len(terms))
@@ -67,6 +67,19 @@ def learn_insults(examples: DataFrame) -> dict[str, float]:
     return {term: strength for term, strength in learned if strength >= MIN_STRENGTH}
 
 
+def _most_specific(
+    terms: list[str], documents: np.ndarray, held: np.ndarray, times: np.ndarray
+) -> np.ndarray:
+    """False for each stem that has no mention beyond those of one of its words or longer stems."""
+    mentions = np.zeros(len(terms), np.uint64)
+    np.add.at(mentions, held, mix(documents << 32 | times))
+    by_detail = sorted(enumerate(terms), key=lambda entry: (entry[1].endswith(STEM_MARK), -len(entry[1])))
+    chosen = {}
+    for place, term in by_detail:
+        chosen.setdefault((term[: min(STEM_LENGTHS)], mentions[place]), place)
+    return np.isin(np.arange(len(terms)), list(chosen.values()))
+
+
 def _term_counts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct terms of some texts, and arrays of (text, term, occurrences), ordered by text."""
     tokens, spellings, spelled = split_tokens(texts)
