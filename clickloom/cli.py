@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.baselines import BASELINES
 from clickloom.jobs.click_files import ClickFiles
+from clickloom.jobs.delivery_evaluation import evaluate_delivery
 from clickloom.jobs.full_scoring import FullScoringJob
 from clickloom.jobs.saved_model import score_with_saved_model
 from clickloom.ml.settings import FULL_MODEL
@@ -71,6 +73,20 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     score_with_saved_model(spark, _click_files(options), options.model, options.output, options.single_file)
 
 
+def _evaluate_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("folder", help="folder of the delivered, labelled files")
+    parser.add_argument("--model", required=True, help="a model folder that 'score' wrote")
+    parser.add_argument("--history", required=True, help="Parquet table of the earlier labelled clicks")
+    parser.add_argument("--output", required=True, help="folder for the scores and the bad lines")
+
+
+def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Measure a saved model on newly delivered click files."""
+    history = spark.read.parquet(options.history)
+    scores = evaluate_delivery(options.model, history, options.folder, options.output)
+    scores.select("file_name", "file_auc", "delivery_auc").distinct().orderBy("file_auc").show(truncate=False)
+
+
 def _baseline_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("kind", choices=BASELINES)
     _click_file_arguments(parser)
@@ -125,11 +141,16 @@ def _analyse_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("analysis", type=_analysis, help="as in reports.hourly_traffic")
     parser.add_argument("data_dir", help="folder of the Parquet tables")
     parser.add_argument("--output", help="new path for the result (default: show its first rows)")
+    parser.add_argument("--rounds", type=int, help="most trees to fit, for an analysis that fits any")
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the analyses in clickloom.queries."""
-    result = options.analysis(spark, options.data_dir)
+    limits = {"rounds", "round_limit"} & set(inspect.signature(options.analysis).parameters)
+    if options.rounds is not None and not limits:
+        raise SystemExit("this analysis takes no number of rounds")
+    given = {} if options.rounds is None else dict.fromkeys(limits, options.rounds)
+    result = options.analysis(spark, options.data_dir, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -178,7 +199,7 @@ def _running_arguments(parser: argparse.ArgumentParser) -> None:
 
 def _run_stream(job: StreamJob, stream: DataFrame, options: argparse.Namespace) -> None:
     if options.every:
-        job.start(stream, processingTime=options.every).awaitTermination()
+        job.follow(stream, options.every)
     else:
         job.catch_up(stream)
 
@@ -191,6 +212,7 @@ def _delivery_arguments(parser: argparse.ArgumentParser) -> None:
 COMMANDS = {
     "score": (_score, _score_arguments),
     "predict": (_predict, _predict_arguments),
+    "evaluate": (_evaluate, _evaluate_arguments),
     "baseline": (_baseline, _baseline_arguments),
     "ingest": (_ingest, _ingest_arguments),
     "watch": (_watch, _watch_arguments),

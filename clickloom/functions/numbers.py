@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Unsigned types: their width in bits, and the Spark type that holds their values.
 UNSIGNED_TYPES = {"uint8": (8, "int"), "uint16": (16, "int"), "uint32": (32, "bigint")}
 
+FLOAT_TYPES = {"float32": "float", "float64": "double"}
+
 # Stands for null where a number is required. No id, count, gap or variance is negative.
 MISSING = -1
 
@@ -19,9 +21,9 @@ def largest_value(unsigned_type: str) -> int:
 
 
 def narrow(number: Column, target: str) -> Column:
-    """Cast to a Spark type, or to uint8, uint16 or uint32, which wrap around instead of failing."""
+    """Cast to a Spark type or one of the types above. The unsigned ones wrap around instead of failing."""
     if target not in UNSIGNED_TYPES:
-        return number.cast(target)
+        return number.cast(FLOAT_TYPES.get(target, target))
     bits, holder = UNSIGNED_TYPES[target]
     return F.pmod(number.cast("bigint"), F.lit(2**bits)).cast(holder)
 
@@ -43,6 +45,17 @@ def power_of_two_floor(whole: Column) -> Column:
     return F.when(whole >= 1, power.cast("bigint")).otherwise(whole.cast("bigint"))
 
 
+def cuts_passed(cuts: Column, place: Column, at_most: int) -> Column:
+    """Binary search for the number of sorted `cuts` that are not above `place`."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.try_element_at(cuts, passed + step) <= place
+        return F.when(reached, passed + step).otherwise(passed)
+
+    steps = [2**bit for bit in reversed(range(at_most.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def sigmoid(margin: Column) -> Column:
     """The probability whose log-odds are `margin`."""
     return 1.0 / (1.0 + F.exp(-margin))

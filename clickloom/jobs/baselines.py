@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,17 +52,18 @@ class Baseline:
         """
         files.require_absent(spark, output_path)
         with Scratch(spark, "baseline") as scratch:
+            read = partial(read_inferred, spark, scratch=scratch)
 
             def read_labelled() -> DataFrame:
-                rows = read_baseline_input(spark, train_path, LABEL)
+                rows = baseline_input(read(train_path), LABEL)
                 return scratch.keep(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
             labelled, unlabelled, template = run_together(
                 spark,
                 [
                     read_labelled,
-                    lambda: scratch.keep(read_baseline_input(spark, test_path, "click_id")),
-                    lambda: scratch.keep(read_inferred(spark, template_path).select(_typed("click_id"))),
+                    lambda: scratch.keep(baseline_input(read(test_path), "click_id")),
+                    lambda: scratch.keep(read(template_path).select(_typed("click_id"))),
                 ],
             )
             check_same_ids(template, unlabelled)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from clickloom.jobs.click_files import ClickFiles
 from clickloom.ml.model import BoostedModel
-from clickloom.plans.feature_sets import FEATURE_SETS
+from clickloom.plans.feature_sets import feature_set_of
 from clickloom.plans.splits import SplitSets
 from clickloom.runtime import files
 from clickloom.runtime.scratch import Scratch
@@ -22,9 +22,7 @@ def score_with_saved_model(
     """
     files.require_absent(spark, output_path)
     model = BoostedModel.load(spark, model_dir)
-    by_predictors = {feature_set.predictors: feature_set for feature_set in FEATURE_SETS.values()}
-    if model.predictors not in by_predictors:
-        raise ValueError(f"the model in {model_dir} uses none of the feature sets {list(FEATURE_SETS)}")
+    feature_set = feature_set_of(model.predictors)
     with Scratch(spark, "scoring") as scratch:
-        sets = SplitSets(clicks.matrix(spark, by_predictors[model.predictors], scratch))
+        sets = SplitSets(clicks.matrix(spark, feature_set, scratch).rows)
         export_scores(model.transform(sets.test), output_path, single_file=single_file)

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions.numbers import nan_as_null
 from clickloom.ml.predictors import Predictors
 from clickloom.operators.reshape import melt
 from clickloom.runtime import files
@@ -129,6 +130,17 @@ class Binning:
         word, byte = divmod(self.slots[name], CODES_PER_WORD)
         return F.shiftright(codes[word], 8 * byte).bitwiseAND(0xFF)
 
+    def code_at(self, slot: Column, codes: Column) -> Column:
+        """Like `code_of`, for a predictor that each row names by its slot."""
+        word, byte = F.call_function("div", slot, F.lit(CODES_PER_WORD)), slot % CODES_PER_WORD
+        return F.call_function("shiftright", codes[word], 8 * byte).bitwiseAND(0xFF).cast("int")
+
+    def bin_of(self, name: str) -> Column:
+        """The code of one numeric predictor, from built-in expressions."""
+        number = nan_as_null(F.col(name))
+        edges = F.from_json(F.lit(json.dumps(self.edges[name])), "array<double>")
+        return F.when(number.isNull(), 0).otherwise(1 + F.size(F.filter(edges, lambda edge: edge < number)))
+
 
 def _quantile_edges(sample: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """Edges that cut each column into at most `bins` bins of similar size.

@@ -10,6 +10,7 @@ import hashlib
 import logging
 import math
 import random
+from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import replace
 from functools import partial
@@ -26,7 +27,7 @@ from clickloom.ml.model import BoostedModel, Round, probability
 from clickloom.ml.predictors import Predictors
 from clickloom.ml.progress import Progress
 from clickloom.ml.settings import BoostingSettings
-from clickloom.ml.trees import Node, grow_tree, sum_of_trees
+from clickloom.ml.trees import Node, grow_tree
 from clickloom.ml.weights import ClassCounts, ClassWeights
 from clickloom.runtime.parallel import run_together
 
@@ -35,9 +36,6 @@ logger = logging.getLogger(__name__)
 # Keeps gradient / curvature finite on rows that the model is sure of.
 LEAST_CURVATURE = 1e-9
 
-# MLlib refuses more categories than sampled rows, so very small inputs get fewer bins.
-MIN_ROWS_PER_BIN = 2
-
 DRAW_STEPS = 2**40
 
 WORKING_COLUMNS = ("label", "draw", "is_valid", "codes", "margin")
@@ -55,6 +53,8 @@ class BoostedTrees(Estimator):
         row_key: A unique column. Rows are drawn by its hash, so a retried task draws the same ones.
         is_valid: True on the rows that only decide when to stop. Without it, all rounds are run.
         metric: What to measure after each round, and to stop on.
+        further_metrics: More to measure in the same fit. Boosting stops when any metric has stalled.
+            The best round is that of `metric`, unless only a further one has.
         measure_training: Whether to measure the training rows too.
         progress_dir: A folder in which each round is saved as it completes. A later fit continues
             from there, provided that its input and settings are the same.
@@ -70,6 +70,7 @@ class BoostedTrees(Estimator):
         row_key: str = "row_id",
         is_valid: Column | None = None,
         metric: Metric = AUC,
+        further_metrics: Sequence[Metric] = (),
         measure_training: bool = False,
         progress_dir: str | None = None,
         pause_after: int | None = None,
@@ -77,12 +78,15 @@ class BoostedTrees(Estimator):
         super().__init__()
         if clashing := set(predictors.names) & {label, *WORKING_COLUMNS}:
             raise ValueError(f"these columns cannot be predictors: {sorted(clashing)}")
+        if len({each.name for each in (metric, *further_metrics)}) <= len(further_metrics):
+            raise ValueError("the metrics must have different names")
         self.predictors = predictors
         self.settings = settings
         self.label = label
         self.row_key = row_key
         self.is_valid = is_valid
         self.metric = metric
+        self.further_metrics = tuple(further_metrics)
         self.measure_training = measure_training
         self.progress_dir = progress_dir
         self.pause_after = pause_after
@@ -105,28 +109,29 @@ class BoostedTrees(Estimator):
             coded = rows.withColumns({"codes": model.binning.codes(), "margin": model.margin()})
             with closing(Margins(coded.drop(*self.predictors.names), sum(counts))) as margins:
                 self._add_rounds(model, margins, weights, progress)
+        model.decided_by = next(iter(model.stalled_metrics(self.settings.patience)), None)
         return model
 
     def _add_rounds(
         self, model: BoostedModel, margins: Margins, weights: ClassWeights, progress: Progress | None
     ) -> None:
         def complete(tree: Node, index: int) -> None:
-            model.rounds.append(Round(tree, self.settings.rate(index), self._measure(margins.rows)))
+            model.rounds.append(Round(tree, self.settings.rate(index), *self._measure(margins.rows)))
             logger.info("completed round %d %s", index + 1, model.rounds[-1].metrics or "")
             if progress:
                 progress.save_last_round(model)
 
-        def grow(index: int) -> Node | None:
+        def grow(index: int, total_curvature: float | None) -> Node | None:
             if index == self._last_round():
                 return None
-            return self._grow(margins.rows, model.binning, weights, index)
+            return self._grow(margins.rows, total_curvature, model.binning, weights, index)
 
-        tree = grow(len(model.rounds))
+        tree = grow(len(model.rounds), margins.compute(self._total_curvature(weights, len(model.rounds))))
         while not self._is_finished(model):
             index = len(model.rounds)
-            margins.add(sum_of_trees([tree], model.binning, F.col("codes")))
+            total_curvature = margins.add(tree, model.binning, self._total_curvature(weights, index + 1))
             # The next tree grows while this one is measured. It is wasted only at an early stop.
-            steps = [partial(complete, tree, index), partial(grow, index + 1)]
+            steps = [partial(complete, tree, index), partial(grow, index + 1, total_curvature)]
             _, tree = run_together(margins.rows.sparkSession, steps)
 
     def _training_counts(self, rows: DataFrame) -> ClassCounts:
@@ -145,7 +150,8 @@ class BoostedTrees(Estimator):
     def _origin(self, rows: DataFrame) -> dict[str, str]:
         """What saved rounds must share with this fit."""
         rates = tuple(map(self.settings.rate, range(self.settings.rounds)))
-        measures = (self.metric.name, self.metric.higher_is_better, self.measure_training)
+        metrics = [(each.name, each.higher_is_better) for each in (self.metric, *self.further_metrics)]
+        measures = (metrics, self.measure_training)
         setup = (self.predictors, replace(self.settings, learning_rate=0.0), rates, measures)
         # Single precision hides the last bits of a double, which vary with the order of summing.
         columns = [F.col(name).cast("float") if kind == "double" else name for name, kind in rows.dtypes]
@@ -162,48 +168,69 @@ class BoostedTrees(Estimator):
         settings, size = self.settings, sum(counts)
         training = rows.where(~F.col("is_valid"))
         sample = training.where(_is_drawn(settings.bin_sample_rows / size, settings.seed, -1))
-        bins = min(settings.bins, max(3, int(size * settings.row_share) // MIN_ROWS_PER_BIN))
-        binning = Binning.fit(training, sample, self.predictors, bins)
+        binning = Binning.fit(training, sample, self.predictors, settings.bins)
         odds = counts.positives * weights.positive / (counts.negatives * weights.negative)
-        return BoostedModel(self.predictors, binning, math.log(odds), self.metric.higher_is_better)
+        further = {each.name: each.higher_is_better for each in self.further_metrics}
+        return BoostedModel(
+            self.predictors, binning, math.log(odds), self.metric.higher_is_better, further_metrics=further
+        )
 
     def _last_round(self) -> int:
         return min(self.settings.rounds, self.pause_after or self.settings.rounds)
 
     def _is_finished(self, model: BoostedModel) -> bool:
-        done = len(model.rounds)
-        return done >= self._last_round() or done - model.best_round() >= self.settings.patience
+        return len(model.rounds) >= self._last_round() or bool(model.stalled_metrics(self.settings.patience))
+
+    def _is_example(self, index: int) -> Column:
+        return ~F.col("is_valid") & _is_drawn(self.settings.row_share, self.settings.seed, index)
+
+    def _total_curvature(self, weights: ClassWeights, index: int) -> Column | None:
+        """The summed curvature of the rows drawn for a tree, if its least leaf weight calls for it."""
+        total = F.sum(F.when(self._is_example(index), _curvature(weights, probability(F.col("margin")))))
+        return total if self.settings.min_leaf_weight else None
 
-    def _grow(self, rows: DataFrame, binning: Binning, weights: ClassWeights, index: int) -> Node:
+    def _grow(
+        self,
+        rows: DataFrame,
+        total_curvature: float | None,
+        binning: Binning,
+        weights: ClassWeights,
+        index: int,
+    ) -> Node:
         settings, names = self.settings, self.predictors.names
         drawn = random.Random(f"{settings.seed}/{index}").sample(
             names, max(1, round(settings.column_share * len(names)))
         )
         weight, label, score = weights.of(F.col("label")), F.col("label"), F.col("score")
         examples = (
-            rows.where(~F.col("is_valid") & _is_drawn(settings.row_share, settings.seed, index))
+            rows.where(self._is_example(index))
             .withColumn("score", probability(F.col("margin")))
             .select(
                 "codes",
                 (weight * (label - score)).alias("gradient"),
-                (weight * F.greatest(score * (1 - score), F.lit(LEAST_CURVATURE))).alias("curvature"),
+                _curvature(weights, score).alias("curvature"),
             )
         )
         chosen = self.predictors.only(sorted(drawn, key=names.index))
-        return grow_tree(examples, chosen, binning, settings, index)
-
-    def _measure(self, rows: DataFrame) -> dict[str, float]:
-        sets = {}
-        if self.measure_training:
-            sets["train"] = ~F.col("is_valid")
-        if self.is_valid is not None:
-            sets["valid"] = F.col("is_valid")
-        scored = [
-            rows.where(members).select("label", probability(F.col("margin")).alias("score"))
-            for members in sets.values()
-        ]
-        values = run_together(rows.sparkSession, [partial(self.metric.measure, each) for each in scored])
-        return dict(zip(sets, values))
+        return grow_tree(examples, total_curvature, chosen, binning, settings, index)
+
+    def _measure(self, rows: DataFrame) -> tuple[dict[str, float], dict[str, dict[str, float]]]:
+        """The metric on each measured set, and likewise each further metric by its name."""
+        sets = ["train"] * self.measure_training + ["valid"] * (self.is_valid is not None)
+        if not sets:
+            return {}, {}
+        scored = rows.where(F.col("is_valid") | self.measure_training).select(
+            F.when(F.col("is_valid"), "valid").otherwise("train").alias("split_name"),
+            "label",
+            probability(F.col("margin")).alias("score"),
+        )
+        measures = [partial(each.on_sets, scored, sets) for each in (self.metric, *self.further_metrics)]
+        first, *further = run_together(rows.sparkSession, measures)
+        return first, {each.name: values for each, values in zip(self.further_metrics, further)}
+
+
+def _curvature(weights: ClassWeights, score: Column) -> Column:
+    return weights.of(F.col("label")) * F.greatest(score * (1 - score), F.lit(LEAST_CURVATURE))
 
 
 def _is_drawn(share: float, seed: int, index: int) -> Column:

@@ -2,49 +2,66 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from clickloom.ml.binning import Binning
+from clickloom.ml.trees import Node, add_tree
 from clickloom.runtime.scratch import Scratch
 
 TREES_PER_CHECKPOINT = 20
 
-# A tree makes many passes over the rows, so small inputs are spread evenly over the cores first.
-FEWEST_ROWS_PER_TASK = 15_000
+# Up to the limit, the number of tasks and their size both grow with the root of the row count.
+ROWS_OF_ONE_TASK = 10_000
 MOST_ROWS_PER_TASK = 2_000_000
 
 
 class Margins:
     """Coded rows, each with a unique hash as `draw`, whose `margin` grows by one tree at a time.
 
-    Each state is cached. Every `TREES_PER_CHECKPOINT` trees it is written to shared storage instead,
-    so a lost executor costs no more than applying that many trees to its rows again.
+    MLlib samples and sums partition by partition, so the layout of the rows shapes the trees. It is
+    therefore fixed by the rows alone: hashed and sorted by `draw`, in as many partitions as their
+    number calls for, whatever the input's partitioning and the cluster's size.
+
+    Each state is cached. Every `TREES_PER_CHECKPOINT` trees it is also written to shared storage, so a
+    lost executor costs no more than applying that many trees to its rows again.
     """
 
     def __init__(self, rows: DataFrame, row_count: int):
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if row_count < cores * MOST_ROWS_PER_TASK:
-            tasks = min(cores, 1 + row_count // FEWEST_ROWS_PER_TASK)
-            rows = rows.repartition(tasks, "draw").sortWithinPartitions("draw")
+        self._tasks = math.ceil(max(math.sqrt(row_count / ROWS_OF_ONE_TASK), row_count / MOST_ROWS_PER_TASK))
         self._scratch = Scratch(rows.sparkSession, "margins")
         self._trees = 0
-        self.rows = self._scratch.keep(rows)
+        self.rows = self._laid_out(rows).persist()
+
+    def add(self, tree: Node, binning: Binning, total: Column | None) -> float | None:
+        """Add one tree's leaves to the margins, and free the state before.
 
-    def add(self, leaf_value: Column) -> None:
-        """Add one tree's leaves to the margins, and free the state before."""
+        The pass that computes the new state also computes the aggregate `total` of it, if one is given.
+        """
         self._trees += 1
         before = self.rows
-        after = before.withColumn("margin", F.col("margin") + leaf_value)
-        if self._trees % TREES_PER_CHECKPOINT:
-            self.rows = after.persist()
-            self.rows.write.format("noop").mode("append").save()
-        else:
+        after = add_tree(before, tree, binning)
+        if self._trees % TREES_PER_CHECKPOINT == 0:
             superseded, self._scratch = self._scratch, Scratch(before.sparkSession, "margins")
-            self.rows = self._scratch.keep(after)
+            after = self._laid_out(after)
             superseded.remove()
+        self.rows = after.persist()
+        value = self.compute(total)
         before.unpersist()
+        return value
+
+    def compute(self, total: Column | None) -> float | None:
+        """Fill the cache, and return the aggregate `total` of the rows if one is given."""
+        if total is not None:
+            return self.rows.agg(total).first()[0]
+        self.rows.write.format("noop").mode("append").save()
+        return None
 
     def close(self) -> None:
         """Free the cache and the checkpoint."""
         self.rows.unpersist()
         self._scratch.remove()
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return self._scratch.keep(rows).repartition(self._tasks, "draw").sortWithinPartitions("draw")

@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.functions.keys import all_present
+from clickloom.functions.numbers import cuts_passed
 from clickloom.ml.weights import ClassWeights
 from clickloom.runtime.scratch import materialize
+from clickloom.runtime.session import shuffle_partitions
 
 # The approximate AUC counts scores in buckets of equal width on the log-odds scale. With scores held
 # within these limits, a group has fewer than 190,000 buckets.
 BUCKETS_PER_LOG_ODDS = 256
 LOWEST_SCORE, HIGHEST_SCORE = 1e-300, 1 - 1e-16
+PARTS_PER_CROWDED_BUCKET = 1024
 
 
 def roc_auc(
@@ -27,11 +30,19 @@ def roc_auc(
     The area is the share of (positive, negative) pairs in which the positive scores higher, ties
     counting half; it is null if a class is absent. Rows without a score are left out.
 
-    Equal scores are merged first. The distinct scores are cut into ranges, pairs within a range are
-    counted in parallel, and pairs across ranges follow from the ranges' totals.
+    Equal scores are merged first. The distinct scores are cut at their quantiles into a range for each
+    task, pairs within a range are counted in parallel, and pairs across ranges follow from the ranges'
+    totals.
     """
     ties = _class_counts(scored.where(F.isnotnull(score)), [*by, score], label)
-    ranged = ties.repartitionByRange(*by, score).withColumn("range", F.spark_partition_id())
+    # The filter needs both counts, so the quantiles reuse this shuffle instead of reading the rows again.
+    ties = ties.where(F.col("positives") + F.col("negatives") >= 0)
+    tasks = shuffle_partitions(scored.sparkSession)
+    shares = F.expr(f"array({', '.join(f'{task / tasks}D' for task in range(1, tasks + 1))})")
+    cuts = ties.agg(F.approx_percentile(score, shares, 20 * tasks)).scalar()
+    passed = cuts_passed(F.col("cuts"), F.col(score), tasks)
+    ranged = ties.withColumn("cuts", cuts).withColumn("range", F.least(passed, F.lit(tasks - 1)))
+    ranged = ranged.drop("cuts").repartitionById(tasks, "range")
     ranges = (
         ranged.withColumn("wins", _wins(Window.partitionBy("range", *by).orderBy(score), ties=0.5))
         .groupBy("range", *by)
@@ -66,28 +77,49 @@ def approx_roc_auc(
     """Like `roc_auc` for probabilities, from a histogram, with sure bounds `auc_low` and `auc_high`.
 
     Only pairs within a bucket of different scores are in doubt; the bounds count them as all lost
-    and as all won. If that leaves any bounds over `tolerance` apart, the exact areas are returned.
+    and as all won. While that leaves a group's bounds over `tolerance` apart, its crowded buckets are
+    subdivided in a further pass. A group has at most `2 / tolerance` of them.
     """
     held = F.least(F.greatest(F.col(score), F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
     bucket = F.floor((F.log(held) - F.log1p(-held)) * BUCKETS_PER_LOG_ODDS).alias("bucket")
-    is_tie = (F.min(score) == F.max(score)).alias("is_tie")
-    buckets = _class_counts(scored.where(F.isnotnull(score)), [*by, bucket], label, is_tie)
-    ascending = Window.partitionBy(*by).orderBy("bucket")
+    # As a struct, a group with null keys joins like any other.
+    group = F.struct(F.lit(0), *by).alias("group")
+    rows = scored.where(F.isnotnull(score)).select(group, bucket, F.col(score).alias("value"), label)
+    extent = [F.min("value").alias("low"), F.max("value").alias("high")]
+    buckets = materialize(_class_counts(rows, ["group", "bucket"], label, *extent))
+    while not (crowded := _crowded(buckets, tolerance)).isEmpty():
+        crowded, low, high = materialize(crowded), F.col("low"), F.col("high")
+        within = rows.join(crowded, ["group", "bucket"]).where(F.col("value").between(low, high))
+        part = F.floor((F.col("value") - low) / (high - low) * PARTS_PER_CROWDED_BUCKET)
+        parts = _class_counts(within, ["group", "bucket", F.struct(low, part).alias("part")], label, *extent)
+        others = buckets.join(crowded, ["group", "low"], "anti")
+        buckets = materialize(others.unionByName(parts.drop("part")))
+
+    ascending, is_tie = Window.partitionBy("group").orderBy("low"), F.col("low") == F.col("high")
     own_bucket_won = {
         "auc": F.lit(0.5),
-        "auc_low": F.when(F.col("is_tie"), 0.5).otherwise(0.0),
-        "auc_high": F.when(F.col("is_tie"), 0.5).otherwise(1.0),
+        "auc_low": F.when(is_tie, 0.5).otherwise(0.0),
+        "auc_high": F.when(is_tie, 0.5).otherwise(1.0),
     }
-    bounds = materialize(
+    return (
         buckets.withColumns({name: _wins(ascending, won) for name, won in own_bucket_won.items()})
-        .groupBy(*by)
+        .groupBy(*(F.col("group")[key].alias(key) for key in by))
         .agg(*_sums("positives", "negatives", *own_bucket_won))
         .withColumns({name: _share_of_pairs(name) for name in own_bucket_won})
     )
-    if bounds.where(F.col("auc_high") - F.col("auc_low") > tolerance).isEmpty():
-        return bounds
-    exact = roc_auc(scored, by, score, label)
-    return exact.withColumns({"auc_low": F.col("auc"), "auc_high": F.col("auc")})
+
+
+def _crowded(buckets: DataFrame, tolerance: float) -> DataFrame:
+    """In groups with too many pairs in doubt, the buckets that have more than their share of them."""
+    whole = Window.partitionBy("group")
+    positive, negative = (F.try_divide(name, F.sum(name).over(whole)) for name in ("positives", "negatives"))
+    in_doubt = F.when(F.col("low") < F.col("high"), positive * negative)
+    return (
+        buckets.withColumns({"in_doubt": in_doubt, "allowed": tolerance * (positive + negative) / 2})
+        .withColumn("too_wide", F.sum("in_doubt").over(whole) > tolerance)
+        .where(F.col("too_wide") & (F.col("in_doubt") > F.col("allowed")))
+        .select("group", "bucket", "low", "high")
+    )
 
 
 def log_loss(
@@ -112,24 +144,46 @@ def log_loss_by(scored: DataFrame, by: Sequence[str], weights: ClassWeights) ->
 
 @dataclass(frozen=True)
 class Metric:
-    """A measure on which boosting can stop. `measure` is given rows with `label` and `score`."""
+    """A measure on which boosting can stop. `measure` is given rows with `label` and `score`.
+
+    `by_split`, if given, measures several sets in one query: it turns rows that also have a
+    `split_name` into pairs of that name and the value.
+    """
 
     name: str
     measure: Callable[[DataFrame], float]
     higher_is_better: bool
+    by_split: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def from_aggregate(cls, name: str, aggregate: Column, higher_is_better: bool) -> Metric:
         """A metric given as an aggregate expression, such as `log_loss()`."""
-        return cls(name, lambda scored: scored.agg(aggregate).first()[0], higher_is_better)
+        return cls(
+            name,
+            lambda scored: scored.agg(aggregate).first()[0],
+            higher_is_better,
+            lambda scored: scored.groupBy("split_name").agg(aggregate),
+        )
 
     @classmethod
     def from_evaluator(cls, name: str, evaluator: Evaluator) -> Metric:
         """A metric given as an MLlib evaluator that is set to read `label` and `score`."""
         return cls(name, evaluator.evaluate, evaluator.isLargerBetter())
 
+    def on_sets(self, scored: DataFrame, split_names: Sequence[str]) -> dict[str, float]:
+        """The value on each of the named sets."""
+        if not self.by_split:
+            return {name: self.measure(scored.where(F.col("split_name") == name)) for name in split_names}
+        values = dict(self.by_split(scored).collect())
+        return {name: values[name] for name in split_names}
+
 
-AUC = Metric("auc", lambda scored: roc_auc(scored).first()["auc"], higher_is_better=True)
+AUC = Metric(
+    "auc",
+    lambda scored: roc_auc(scored).first()["auc"],
+    higher_is_better=True,
+    by_split=lambda scored: roc_auc(scored, ["split_name"]).select("split_name", "auc"),
+)
 
 
 def _class_counts(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.ml import Model
@@ -25,11 +25,15 @@ MARGIN_LIMIT = 30.0
 
 @dataclass(frozen=True)
 class Round:
-    """One tree, the learning rate in its leaves, and the metric after it on 'train' or 'valid'."""
+    """One tree, the learning rate in its leaves, and the metric after it on 'train' or 'valid'.
+
+    `further` holds the same for each further metric, by its name.
+    """
 
     tree: Node
     learning_rate: float
     metrics: dict[str, float]
+    further: dict[str, dict[str, float]] = field(default_factory=dict)
 
 
 class Measurement(NamedTuple):
@@ -63,6 +67,10 @@ class BoostedModel(Model):
 
     Null predictors and unseen categories are scored like any others. `restored_rounds` tells how many
     of the rounds a resumed fit took over from saved progress.
+
+    `further_metrics` says of each further metric whether higher is better. Where a method takes or
+    gives a metric's name, None stands for the main metric. `decided_by` names the one that picks the
+    best round.
     """
 
     def __init__(
@@ -72,6 +80,8 @@ class BoostedModel(Model):
         base_margin: float,
         higher_is_better: bool = True,
         rounds: Sequence[Round] = (),
+        further_metrics: Mapping[str, bool] | None = None,
+        decided_by: str | None = None,
     ):
         super().__init__()
         self.predictors = predictors
@@ -79,26 +89,39 @@ class BoostedModel(Model):
         self.base_margin = base_margin
         self.higher_is_better = higher_is_better
         self.rounds = list(rounds)
+        self.further_metrics = dict(further_metrics or {})
+        self.decided_by = decided_by
         self.restored_rounds = 0
 
     def best_round(self) -> int:
         """The first round, from 1, with the best validation metric; the last without validation."""
-        values = [each.metrics.get("valid") for each in self.rounds]
+        return self._best_round_by(self.decided_by)
+
+    def stalled_metrics(self, patience: int) -> list[str | None]:
+        """The metrics whose best validation value lies at least `patience` rounds back."""
+        names = [None, *self.further_metrics]
+        return [name for name in names if len(self.rounds) - self._best_round_by(name) >= patience]
+
+    def _best_round_by(self, metric: str | None) -> int:
+        values = [_values(each, metric).get("valid") for each in self.rounds]
         if not values or None in values:
             return len(values)
-        return 1 + values.index(max(values) if self.higher_is_better else min(values))
+        higher_is_better = self.further_metrics.get(metric, self.higher_is_better)
+        return 1 + values.index(max(values) if higher_is_better else min(values))
 
     def best_metric(self) -> float:
-        """The validation metric at the best round."""
+        """The main metric on the validation rows at the best round."""
         return self.rounds[self.best_round() - 1].metrics["valid"]
 
     def first(self, trees: int) -> BoostedModel:
         """The model of the first `trees` trees."""
         if not 0 <= trees <= len(self.rounds):
             raise ValueError(f"asked for {trees} trees of {len(self.rounds)}")
-        return BoostedModel(
-            self.predictors, self.binning, self.base_margin, self.higher_is_better, self.rounds[:trees]
-        )
+        return BoostedModel(self.predictors, self.binning, rounds=self.rounds[:trees], **self._plain_fields())
+
+    def _plain_fields(self) -> dict:
+        names = ("base_margin", "higher_is_better", "further_metrics", "decided_by")
+        return {name: getattr(self, name) for name in names}
 
     def best(self) -> BoostedModel:
         """The model up to the best round."""
@@ -116,13 +139,13 @@ class BoostedModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn("score", self.score())
 
-    def history(self) -> list[Measurement]:
-        """The metric after each round, on each measured set."""
+    def history(self, metric: str | None = None) -> list[Measurement]:
+        """A metric after each round, on each measured set."""
         best = self.best_round()
         return [
             Measurement(split_name, number, each.learning_rate, value, number == best)
             for number, each in enumerate(self.rounds, start=1)
-            for split_name, value in each.metrics.items()
+            for split_name, value in _values(each, metric).items()
         ]
 
     def importances(self) -> list[Importance]:
@@ -142,13 +165,8 @@ class BoostedModel(Model):
         """Write all that scoring needs to a new folder, which appears only when it is complete."""
         with files.OwnFolder(spark, files.parent(folder), "_draft") as drafts:
             draft = drafts.child("model")
-            head = {
-                "predictors": asdict(self.predictors),
-                "binning": asdict(self.binning),
-                "base_margin": self.base_margin,
-                "higher_is_better": self.higher_is_better,
-            }
-            files.write_json(spark, files.join(draft, MODEL_FILE), head)
+            head = {"predictors": asdict(self.predictors), "binning": asdict(self.binning)}
+            files.write_json(spark, files.join(draft, MODEL_FILE), head | self._plain_fields())
             for number in range(1, len(self.rounds) + 1):
                 self.save_round(spark, draft, number)
             files.publish(spark, draft, folder)
@@ -165,9 +183,13 @@ class BoostedModel(Model):
         rounds = []
         for name in files.list_names(spark, files.join(folder, TREES_FOLDER)):
             saved = files.read_json(spark, files.join(folder, TREES_FOLDER, name))
-            rounds.append(Round(Node.from_dict(saved["tree"]), saved["learning_rate"], saved["metrics"]))
-        predictors, binning = Predictors(**head["predictors"]), Binning(**head["binning"])
-        return cls(predictors, binning, head["base_margin"], head["higher_is_better"], rounds)
+            rounds.append(Round(Node.from_dict(saved.pop("tree")), **saved))
+        predictors, binning = Predictors(**head.pop("predictors")), Binning(**head.pop("binning"))
+        return cls(predictors, binning, rounds=rounds, **head)
+
+
+def _values(measured: Round, metric: str | None) -> dict[str, float]:
+    return measured.metrics if metric is None else measured.further.get(metric, {})
 
 
 def _ranks(values: Mapping[str, float]) -> dict[str, int]:

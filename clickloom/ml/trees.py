@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,23 +53,25 @@ class Node:
 
 
 def grow_tree(
-    rows: DataFrame, predictors: Predictors, binning: Binning, settings: BoostingSettings, index: int
+    rows: DataFrame,
+    total_curvature: float | None,
+    predictors: Predictors,
+    binning: Binning,
+    settings: BoostingSettings,
+    index: int,
 ) -> Node:
     """Grow the tree at `index` on rows that have `codes` and the loss's `gradient` and `curvature`.
 
     A regression tree on gradient / curvature, weighted by curvature, takes a Newton step: with G and
     H the sums of the two, its leaves are G/H and its splits maximise the gain in G²/H (Friedman,
-    Hastie and Tibshirani, 2000).
+    Hastie and Tibshirani, 2000). `total_curvature` is needed only for a least leaf weight.
     """
     codes = F.array(*(binning.code_of(name, F.col("codes")).cast("double") for name in predictors.names))
     step = F.col("gradient") / F.col("curvature")
     examples = rows.select(predictors.pack(codes, binning.code_counts), step.alias("label"), "curvature")
-    leaf_share = 0.0
-    if settings.min_leaf_weight:
-        total = rows.agg(F.sum("curvature")).first()[0]
-        leaf_share = min(settings.min_leaf_weight / total, LARGEST_LEAF_SHARE)
+    leaf_share = min(settings.min_leaf_weight / (total_curvature or 1.0), LARGEST_LEAF_SHARE)
     # A forest of one tree, because MLlib's single tree cannot draw predictors for each split.
-    forest = RandomForestRegressor(
+    learner = RandomForestRegressor(
         numTrees=1,
         bootstrap=False,
         weightCol="curvature",
@@ -78,7 +81,14 @@ def grow_tree(
         minInstancesPerNode=settings.min_leaf_rows,
         minWeightFractionPerNode=leaf_share,
         seed=settings.seed + index,
-    ).fit(examples)
+    )
+    try:
+        forest = learner.fit(examples)
+    except IllegalArgumentException as error:
+        needed = max((binning.code_counts[name] for name in predictors.categorical), default=1)
+        if (drawn := rows.count()) < needed:
+            raise ValueError(f"too few rows: {drawn} were drawn for {needed} categories") from error
+        raise
     # PySpark has no accessors for a tree's nodes, so they are read from the JVM model.
     root = forest.trees[0]._java_obj.rootNode()
     return _best_splits(rows.sparkSession, root, predictors, settings, settings.rate(index))
@@ -116,6 +126,32 @@ def _best_splits(
     return root
 
 
+def add_tree(rows: DataFrame, tree: Node, binning: Binning) -> DataFrame:
+    """Add to each row's `margin` the leaf that its `codes` reach, without leaving the JVM.
+
+    The tree enters the plan as tables, with one step for each level. So all trees of one depth share
+    their generated code, which the JVM has to compile only once.
+    """
+    words = math.ceil(max(binning.code_counts.values()) / 64)
+    depth, slot, left_bits, left, right, value = _as_arrays(tree, binning.slots, 64 * words)
+    slots, children = _table(slot, "int"), _table(np.column_stack([right, left]), "int")
+    goes_left = _table(left_bits.view(">i8"), "bigint")
+    # The bits of a node run from the highest of its first word downward.
+    step = f"{children}[2 * _node + getbit({goes_left}[_node * {words} + (_code >> 6)], ~_code & 63)]"
+    walked = rows.withColumn("_node", F.lit(0))
+    for _ in range(depth):
+        walked = walked.withColumn("_slot", F.expr(f"{slots}[_node]"))
+        walked = walked.withColumn("_code", binning.code_at(F.col("_slot"), F.col("codes")))
+        walked = walked.withColumn("_node", F.expr(step))
+    margin = F.col("margin") + F.expr(f"{_table(value, 'double')}[_node]")
+    return walked.withColumn("margin", margin).select(rows.columns)
+
+
+def _table(values: np.ndarray, kind: str) -> str:
+    """SQL for a constant array, from a single literal."""
+    return f"from_json('{json.dumps(values.ravel().tolist())}', 'array<{kind}>')"
+
+
 def sum_of_trees(trees: Sequence[Node], binning: Binning, row_codes: Column) -> Column:
     """The sum of the leaves that a row with these codes reaches.
 

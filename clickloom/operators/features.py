@@ -9,24 +9,29 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 from typing import ClassVar, TypeVar
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickloom.functions.numbers import nan_as_null
+from clickloom.functions.numbers import nan_as_null, narrow
 from clickloom.functions.times import seconds_between, since_epoch, within_day
 
 
 @dataclass(frozen=True)
 class Feature(ABC):
-    """A feature over the rows that share `keys`, most kinds of it about one `value` column."""
+    """A feature over the rows that share `keys`, most kinds of it about one `value` column.
+
+    `out_type` is any type that `narrow` takes, such as 'uint16' or 'float32'. Without one, values keep
+    a type that is wide enough for all of them.
+    """
 
     keys: Sequence[str]
     value: str | None = None
     _: KW_ONLY
     alias: str | None = None
+    out_type: str | None = None
 
     kind: ClassVar[str]
     names_value: ClassVar[bool] = True
@@ -50,6 +55,15 @@ class Feature(ABC):
         """The input columns that the feature depends on."""
         return self.keys if self.value in (None, *self.keys) else (*self.keys, self.value)
 
+    def output(self, value: Column | None = None) -> Column:
+        """`value`, by default the column of the feature's name, in the feature's type and under its name."""
+        value = F.col(self.name) if value is None else value
+        return (narrow(value, self.out_type) if self.out_type else value).alias(self.name)
+
+    def typed(self: AnyFeature, out_type: str | None) -> AnyFeature:
+        """The same feature with another output type."""
+        return replace(self, out_type=out_type)
+
 
 class GroupFeature(Feature):
     """One value for the whole group, the same on each of its rows."""

@@ -65,7 +65,7 @@ def add_features(
             others = over_whole_groups(result.where(~hot.holds_row()), anchor, members, place)
             result = others.unionByName(_over_hot_groups(hot_rows, hot, members, place, skew))
     result = look_up(result, aggregate_tables(plain_rows, joined), skew)
-    return result.select(*rows.columns, *names(features))
+    return result.select(*rows.columns, *(feature.output() for feature in features))
 
 
 def _place(order_by: Sequence[str | Column]) -> Column:

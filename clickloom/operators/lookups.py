@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from clickloom.functions.keys import all_present, key_hash
 from clickloom.operators.features import GroupFeature
@@ -22,8 +23,13 @@ from clickloom.operators.skew import Skew
 from clickloom.runtime.session import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
+SPREAD = "_spread"
 PARTITION = "_partition"
 
+# The keys of up to this many rows are listed in a filter on a table's scan.
+MAX_LISTED_ROWS = 5000
+ROWS_PER_SORTED_PAGE = 1000
+
 # Sharing one partitioning pays from this many key sets on.
 MIN_KEY_SETS_TO_SHARE = 3
 
@@ -40,9 +46,24 @@ class KeyedTable(NamedTuple):
         return [column for column in self.rows.columns if column not in self.keys]
 
     def matching(self, rows: DataFrame) -> KeyedTable:
-        """Only the keys that occur in `rows`. If those are few, the table is never shuffled."""
-        keys = list(self.keys)
-        return KeyedTable(keys, self.rows.join(rows.select(keys).distinct(), keys, "semi"))
+        """Only the keys that occur in `rows`, which may have just some of the key columns.
+
+        If the rows are few, the table is never shuffled, and their integer keys reach its scan. Of a table
+        from `write_sorted`, only the pages that can hold them are then read.
+        """
+        wanted = rows.select([key for key in self.keys if key in rows.columns]).dropna()
+        table, first_rows = self.rows, wanted.limit(MAX_LISTED_ROWS + 1).collect()
+        if len(first_rows) <= MAX_LISTED_ROWS:
+            for key in wanted.schema:
+                if isinstance(key.dataType, IntegralType):
+                    listed = ", ".join(map(str, {row[key.name] for row in first_rows})) or "NULL"
+                    table = table.where(f"`{key.name}` IN ({listed})")
+        return KeyedTable(self.keys, table.join(wanted.distinct(), wanted.columns, "semi"))
+
+    def write_sorted(self, path: str) -> None:
+        """Write the table as new Parquet files, each in the order of the keys and with small pages."""
+        writer = self.rows.sortWithinPartitions(*self.keys).write
+        writer.option("parquet.page.row.count.limit", ROWS_PER_SORTED_PAGE).parquet(path)
 
     def typed_like(self, rows: DataFrame) -> KeyedTable:
         """The keys in the types that they have in `rows`, so that they hash alike."""
@@ -57,7 +78,7 @@ def aggregate_tables(rows: DataFrame, features: Iterable[GroupFeature]) -> list[
     """
     tables = []
     for keys, members in by_key_set(features).items():
-        values = [feature.aggregate().alias(feature.name) for feature in members]
+        values = [feature.output(feature.aggregate()) for feature in members]
         tables.append(KeyedTable(keys, rows.where(all_present(keys)).groupBy(*keys).agg(*values)))
     return tables
 
@@ -87,17 +108,21 @@ def look_up(rows: DataFrame, tables: Iterable[KeyedTable], skew: Skew) -> DataFr
     execution does not split a skewed join whose other side ends in an aggregation. The keys must
     have the same types on both sides.
     """
-    for keys, members in by_key_set(tables).items():
-        sides, on = [table.rows for table in members], list(keys)
-        if not all(map(fits_broadcast, sides)) and (hot := skew.hot(keys)):
-            # Unlike a row hash, the input partition spreads identical rows too. Retries keep it.
-            rows = rows.withColumn(SALT, F.pmod(F.spark_partition_id(), hot.salts()))
+    by_keys = {keys: [table.rows for table in members] for keys, members in by_key_set(tables).items()}
+    shuffled = {keys: skew.hot(keys) for keys in by_keys if not all(map(fits_broadcast, by_keys[keys]))}
+    if any(shuffled.values()):
+        # Unlike a row hash, the input partition spreads identical rows too, and retries keep it. It is
+        # noted before the first join, since every join brings some partitions together.
+        rows = rows.withColumn(SPREAD, F.spark_partition_id())
+    for keys, sides in by_keys.items():
+        on = list(keys)
+        if hot := shuffled.get(keys):
+            rows = rows.withColumn(SALT, F.pmod(SPREAD, hot.salts()))
             every_salt = F.explode(F.sequence(F.lit(0), hot.salts() - 1))
             sides, on = [side.withColumn(SALT, every_salt) for side in sides], [*keys, SALT]
         for side in sides:
             rows = rows.join(side, on, "left")
-        rows = rows.drop(SALT)
-    return rows
+    return rows.drop(SALT, SPREAD)
 
 
 def _look_up_family(

@@ -48,7 +48,7 @@ def add_past_features(
             terms[name] = term
             sums.append(RunningSum(feature.keys, name, alias=f"{name}_sum"))
             totals.append(F.col(f"{name}_sum"))
-        values.append(_from_sums(*totals).alias(f"{feature.name}_past"))
+        values.append(feature.output(_from_sums(*totals)).alias(f"{feature.name}_past"))
     return add_features(marked.withColumns(terms), sums, order_by).select(*rows.columns, *values)
 
 

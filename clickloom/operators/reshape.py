@@ -29,3 +29,8 @@ def every_feature(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     indexes = rows.sparkSession.range(len(columns), numPartitions=1)
     listed = indexes.select(F.col("id").cast("int").alias("feature_index"))
     return listed.join(rows, "feature_index", "left").select(feature_name(columns), "*")
+
+
+def computed_once(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """Add columns through a one-row generator, which keeps Spark from copying them into filters."""
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clickloom.functions.keys import key_hash
+from clickloom.functions.numbers import cuts_passed
 from clickloom.runtime.session import min_hot_rows, shuffle_partitions
 
 SAMPLED_ROWS_PER_HOT_GROUP = 200
@@ -72,23 +73,12 @@ class HotGroups:
         # As JSON, cuts of any type travel in a single literal.
         text = F.lit(sampled.agg(F.to_json(every_nth)).first()[0])
         cuts = F.sort_array(F.from_json(text, ArrayType(sampled.schema[0].dataType)))
-        return F.when(self.holds_row(), _cuts_passed(cuts, place, 2 * ranges)).otherwise(0)
+        return F.when(self.holds_row(), cuts_passed(cuts, place, 2 * ranges)).otherwise(0)
 
     def _pieces(self, size: float) -> float:
         return PIECES_PER_LIMIT * size / self.limit
 
 
-def _cuts_passed(cuts: Column, place: Column, at_most: int) -> Column:
-    """Binary search for the number of sorted `cuts` that are not above `place`."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.try_element_at(cuts, passed + step) <= place
-        return F.when(reached, passed + step).otherwise(passed)
-
-    steps = [2**bit for bit in reversed(range(at_most.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
 class Skew:
     """The hot groups of a table under several key sets, from one count and one sample.
 

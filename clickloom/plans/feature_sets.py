@@ -95,3 +95,11 @@ FEATURE_SETS = {
     "short_calendar": FeatureSet(MODEL_FEATURES, SHORT_CATEGORIES),
     "extended": FeatureSet(MODEL_FEATURES + OPTIONAL_FEATURES, CATEGORIES),
 }
+
+
+def feature_set_of(predictors: Predictors) -> FeatureSet:
+    """The standard feature set that a saved model with these predictors needs."""
+    for feature_set in FEATURE_SETS.values():
+        if feature_set.predictors == predictors:
+            return feature_set
+    raise ValueError(f"the model uses none of the feature sets {list(FEATURE_SETS)}")

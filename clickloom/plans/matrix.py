@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -33,19 +33,31 @@ def feature_matrix(log: DataFrame, feature_set: FeatureSet = ACTIVE) -> DataFram
     return with_features(log, feature_set.features).select(*CLICK_COLUMNS, *feature_set.predictors.names)
 
 
+class StoredMatrix(NamedTuple):
+    """A feature matrix, and the greatest value of each of its features."""
+
+    rows: DataFrame
+    maxima: dict[str, float | None]
+
+
 class LogSlice:
-    """A range of the labelled clicks, followed by all unlabelled clicks."""
+    """A range of the labelled clicks, followed by all unlabelled clicks.
+
+    `first_row` is the position at which `labelled` begins, if rows before the range were never read.
+    """
 
-    def __init__(self, labelled: DataFrame, unlabelled: DataFrame, row_range: RowRange = RowRange()):
+    def __init__(
+        self, labelled: DataFrame, unlabelled: DataFrame, row_range: RowRange = RowRange(), first_row: int = 0
+    ):
         order = RowOrder(labelled)
-        self.labelled = labelled.where(order.between(*row_range))
+        self.labelled = labelled.where(order.between(row_range.skip - first_row, row_range.take))
         self.log = combine(self.labelled, unlabelled)
-        self.scope = row_range.scope(order.size)
+        self.scope = row_range.scope(first_row + order.size)
         self._whole_log = combine(labelled, unlabelled)
 
     def stored_matrix(
         self, store_dir: str, aggregates: AggregateScope = "all", feature_set: FeatureSet = ACTIVE
-    ) -> DataFrame:
+    ) -> StoredMatrix:
         """The slice's feature matrix, by way of a feature store that later runs can reuse.
 
         Sequence features see only the slice and are stored under its own scope. With `aggregates`
@@ -67,4 +79,5 @@ class LogSlice:
         )
         logger.info("features reused: %s", names(by_row.reused + by_group.reused))
         matrix = attach(self.log, by_row.tables + by_group.tables)
-        return matrix.select(*CLICK_COLUMNS, *feature_set.predictors.names)
+        columns = [*CLICK_COLUMNS, *feature_set.predictors.names]
+        return StoredMatrix(matrix.select(columns), by_row.maxima | by_group.maxima)

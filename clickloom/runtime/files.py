@@ -46,6 +46,41 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The sorted paths of the files directly in a folder whose names match, or of a file itself."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    found = system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return sorted(status.getPath().toString() for status in found if status.isFile())
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path."""
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    delete_source = overwrite = False
+    settings = spark._jsc.hadoopConfiguration()
+    if not tools.copy(*_locate(spark, source), *_locate(spark, target), delete_source, overwrite, settings):
+        raise OSError(f"could not copy {source}")
+
+
+def first_line(spark: SparkSession, path: str, line_end: str | None) -> str:
+    """The first line of a text file, which may be compressed. With `line_end` None, LF or CR ends it."""
+    codecs, line_reader, text = (
+        getattr(spark._jvm, f"org.apache.hadoop.{name}")
+        for name in ("io.compress.CompressionCodecFactory", "util.LineReader", "io.Text")
+    )
+    system, location = _locate(spark, path)
+    codec, line = codecs(system.getConf()).getCodec(location), text()
+    stream = system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        (line_reader(stream, line_end.encode()) if line_end else line_reader(stream)).readLine(line)
+    finally:
+        stream.close()
+    return line.copyBytes().decode(errors="replace")
+
+
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished file or folder its final name. Whatever is there already is never replaced."""
     require_absent(spark, target)

@@ -8,18 +8,21 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions import fields
 from clickloom.functions.keys import all_present
-from clickloom.runtime import files
+from clickloom.operators.reshape import computed_once
+from clickloom.runtime.outputs import JobOutputs
 from clickloom.runtime.parallel import run_together
 from clickloom.runtime.scratch import Scratch, materialize
 from clickloom.schema import IDS, LABEL, LABELLED_COLUMNS
 from clickloom.sources import file_order
 from clickloom.sources.file_order import BLOCK, SERIAL
-from clickloom.sources.lines import first_lines, scan_lines
+from clickloom.sources.lines import first_lines
+from clickloom.sources.text_files import TextFiles, name_of
 
 # The unsigned type that each delivered id must fit.
 ID_TYPES = {column: "uint32" if column == "ip" else "uint16" for column in IDS}
@@ -40,45 +43,71 @@ def ingest(
 ) -> DataFrame:
     """Load a folder of files into a new typed table and a new quarantine, and return the table.
 
-    `row_id` numbers the good lines from 0, by file name and then by line.
+    `row_id` numbers the good lines from 0, by file name and then by line. Both outputs appear only when
+    both are complete, so a job that was stopped can simply be run again.
     """
-    files.require_absent(spark, table_path)
-    files.require_absent(spark, quarantine_path)
-    with Scratch(spark, "ingest") as scratch:
-        good, rejects, _ = sort_lines(scan_lines(spark, folder, line_end), scratch)
-        good = good.select("file_name", BLOCK, SERIAL, *LABELLED_COLUMNS)
-        offsets = file_order.block_offsets(good, scratch)
-        clicks = file_order.with_row_number(file_order.close_gaps(good), offsets, "row_id")
-        clicks = clicks.select("row_id", "file_name", *LABELLED_COLUMNS)
-        run_together(
-            spark,
-            [lambda: clicks.write.parquet(table_path), lambda: rejects.write.parquet(quarantine_path)],
-        )
-    return spark.read.schema(clicks.schema).parquet(table_path)
+    outputs = JobOutputs(spark, table_path, quarantine_path)
+    if not outputs.finish_stopped_run():
+        with outputs.drafts() as (table, quarantine), Scratch(spark, "ingest") as scratch:
+            parsed = _parse_files(TextFiles.at(spark, folder, line_end), scratch)
+
+            def write_clicks() -> None:
+                good = parsed.where(F.isnull("reason")).withColumn(SERIAL, F.col("good_serial"))
+                clicks = file_order.with_row_number(good, file_order.block_offsets(good, scratch), "row_id")
+                clicks.select("row_id", "file_name", *LABELLED_COLUMNS).write.parquet(table)
+
+            def write_rejects() -> None:
+                _rejects(_with_line_numbers(parsed, scratch)).write.parquet(quarantine)
 
+            run_together(spark, [write_clicks, write_rejects])
+    return spark.read.parquet(table_path)
 
-def sort_lines(scanned: DataFrame, scratch: Scratch) -> SortedLines:
-    """Parse the result of `scan_lines` once, and separate the good lines from the bad.
+
+def sort_lines(delivery: TextFiles, scratch: Scratch) -> SortedLines:
+    """Parse the files once, and separate the good lines from the bad.
 
     Both carry `file_name` and `line_no`, and last as long as `scratch`.
     """
-    lines = file_order.with_serial(scanned)
-    headers = first_lines(lines.where(F.col(BLOCK) == 0), SERIAL)
-    parsed = _parse(lines.join(scratch.keep(_layouts(headers)), "file_name"))
-    bad_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
-    stored = scratch.keep(
-        parsed.select("file_name", BLOCK, SERIAL, "reason", bad_text, *LABELLED_COLUMNS)
-    )
-    offsets = file_order.block_offsets(stored, scratch, per_file=True)
-    numbered = file_order.with_row_number(stored, offsets, "line_no", first=1)
-    below_header = numbered.where(F.col("line_no") > 1)
+    numbered = _with_line_numbers(_parse_files(delivery, scratch), scratch)
     return SortedLines(
-        below_header.where(F.isnull("reason")).drop("reason", "line_text"),
-        below_header.where(F.col("line_text") != "").select(*REJECT_COLUMNS),
-        offsets.select("file_name").distinct(),
+        numbered.where(F.isnull("reason")).select("file_name", "line_no", *LABELLED_COLUMNS),
+        _rejects(numbered),
+        _text_table(delivery.spark, file_name=[name_of(path) for path in delivery.paths]),
+    )
+
+
+def _parse_files(delivery: TextFiles, scratch: Scratch) -> DataFrame:
+    """Every line, typed or with its reason for rejection, from the only pass over the text.
+
+    A header never passes for a good line, since its fields are names.
+    """
+    headers = delivery.headers()
+    layouts = _layouts(_text_table(delivery.spark, file_name=list(headers), header=list(headers.values())))
+    lines = file_order.with_serial(delivery.lines(scratch))
+    parsed = _parse(lines.join(file_order.sized(layouts), "file_name"))
+    if len(headers) > file_order.MAX_BROADCAST_BLOCKS:
+        # So many layouts are joined by a shuffle, after which each block must be put together again.
+        parsed = parsed.repartition("file_name", BLOCK).sortWithinPartitions(SERIAL)
+    bad_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
+    good_serial = file_order.serial_where(F.isnull("reason")).alias("good_serial")
+    return scratch.keep(
+        parsed.select("file_name", BLOCK, SERIAL, good_serial, "reason", bad_text, *LABELLED_COLUMNS)
     )
 
 
+def _text_table(spark: SparkSession, **columns: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
+
+
+def _with_line_numbers(parsed: DataFrame, scratch: Scratch) -> DataFrame:
+    offsets = file_order.block_offsets(parsed, scratch, per_file=True)
+    return file_order.with_row_number(parsed, offsets, "line_no", first=1)
+
+
+def _rejects(numbered: DataFrame) -> DataFrame:
+    return numbered.where((F.col("line_no") > 1) & (F.col("line_text") != "")).select(*REJECT_COLUMNS)
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """From a table of (file_name, line_no, line_text), the lines that cannot be loaded, and why.
 
@@ -148,7 +177,7 @@ def _layouts(headers: DataFrame) -> DataFrame:
         F.nullifzero(F.array_position(names, column).cast("int")).alias(f"{column}_at")
         for column in LABELLED_COLUMNS
     )
-    return headers.select("file_name", "header_at", F.size(names).alias("width"), *places)
+    return headers.select("*", F.size(names).alias("width"), *places).drop("header")
 
 
 def _parse(lines: DataFrame) -> DataFrame:
@@ -164,10 +193,5 @@ def _parse(lines: DataFrame) -> DataFrame:
     for name in LABELLED_COLUMNS:
         reason = reason.when(F.isnull(name) & (text[name] != "") if name in IDS else F.isnull(name), name)
 
-    split = _computed_once(lines, [_split("line_text").alias("fields")])
-    return _computed_once(split.select("*", *texts), values).withColumn("reason", reason)
-
-
-def _computed_once(rows: DataFrame, columns: list[Column]) -> DataFrame:
-    """Add columns through a one-row generator, which keeps Spark from copying them into filters."""
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+    split = computed_once(lines, [_split("line_text").alias("fields")])
+    return computed_once(split.select("*", *texts), values).withColumn("reason", reason)

@@ -8,16 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.runtime.scratch import Scratch
 from clickloom.sources import file_order
 from clickloom.sources.file_order import BLOCK, SERIAL
-
-
-def scan_lines(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
-    """The `line_text` of all files in a folder, with each line's `file_name` and block."""
-    return as_lines(spark.read.text(folder, lineSep=line_end))
-
-
-def as_lines(text_scan: DataFrame) -> DataFrame:
-    """Bring a batch or streaming text scan into the form that `scan_lines` returns."""
-    return file_order.with_file_block(text_scan).withColumnRenamed("value", "line_text")
+from clickloom.sources.text_files import TextFiles
 
 
 def first_lines(lines: DataFrame, order: str) -> DataFrame:
@@ -35,7 +26,7 @@ class DataLines:
 
     def __init__(self, spark: SparkSession, folder: str, line_end: str = "\n"):
         scratch = Scratch(spark, "lines")
-        stored = scratch.keep(file_order.with_serial(scan_lines(spark, folder, line_end)))
+        stored = scratch.keep(file_order.with_serial(TextFiles.at(spark, folder, line_end).lines(scratch)))
         headers = stored.where(F.col(BLOCK) == 0).groupBy("file_name").agg(F.min(SERIAL).alias(SERIAL))
         self._lines = stored.where(F.col("line_text") != "").join(
             scratch.keep(headers.select(SERIAL)), SERIAL, "anti"
@@ -46,7 +37,7 @@ class DataLines:
     def between(self, skip: int = 0, take: int | None = None) -> DataFrame:
         """`take` lines after the first `skip`, or all the rest. Only their blocks are shuffled."""
         stop = self.size if take is None else skip + take
-        offsets = self._offsets.where((F.col("rows_before") < stop) & (F.col("rows_so_far") > skip))
+        offsets = file_order.overlapping(self._offsets, skip, stop)
         lines = file_order.close_gaps(self._lines.join(offsets, ["file_name", BLOCK], "semi"))
         return (
             file_order.with_row_number(lines, offsets, "row_pos")

@@ -7,41 +7,53 @@ and nothing is ever overwritten. One job writes to a root at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickloom.operators.lookups import KeyedTable
 from clickloom.runtime import files
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One record: the folder that holds the tables, their schemas, and the writer's own notes."""
+    """One record: its number, the folder that holds the tables, their schemas, and the writer's own notes."""
 
+    number: int
     folder: str
     schemas: dict[str, dict]
     notes: dict[str, Any]
 
 
 class CommitLog:
-    """The commits under one root folder."""
+    """The commits under one root folder. Tables named in `sorted_by` are written in that key order."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, sorted_by: Mapping[str, Sequence[str]] | None = None):
         self._spark = spark
         self._root = root
-        self._known: list[Commit] = []
-
-    def commits(self) -> list[Commit]:
-        """All commits, oldest first."""
-        known = list(self._known)
-        while files.exists(self._spark, record := self._record(len(known) + 1)):
-            known.append(Commit(**files.read_json(self._spark, record)))
-        self._known = known
-        return known
+        self._count = 0
+        self.sorted_by = dict(sorted_by or {})
+        self.numbered = lru_cache(maxsize=128)(self._read_record)
+
+    def last(self) -> Commit | None:
+        """The newest commit. Records are numbered without gaps, so a binary search finds it."""
+        count, step = self._count, 1
+        while files.exists(self._spark, self._record(count + step)):
+            count, step = count + step, step * 2
+        while step := step // 2:
+            count += step * files.exists(self._spark, self._record(count + step))
+        self._count = count
+        return self.numbered(count) if count else None
+
+    def newest_first(self) -> Iterator[Commit]:
+        """The commits, each read only when it is reached."""
+        last = self.last()
+        return map(self.numbered, range(last.number if last else 0, 0, -1))
 
     def read(self, table: str, commits: Sequence[Commit]) -> DataFrame:
         """The rows that the given commits wrote to a table."""
@@ -55,11 +67,14 @@ class CommitLog:
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Draft]:
         """Publish what the block writes, if it ends without an error."""
-        record = self._record(len(self.commits()) + 1)
+        number = last.number + 1 if (last := self.last()) else 1
         folder = files.OwnFolder(self._spark, files.join(self._root, "data"), "commit")
-        commit = Commit(folder.name, {}, notes)
+        commit = Commit(number, folder.name, {}, notes)
         yield Draft(self, commit, folder)
-        files.write_json(self._spark, record, asdict(commit))
+        files.write_json(self._spark, self._record(number), asdict(commit))
+
+    def _read_record(self, number: int) -> Commit:
+        return Commit(**files.read_json(self._spark, self._record(number)) | {"number": number})
 
     def _record(self, number: int) -> str:
         return files.join(self._root, "commits", f"{number:010d}.json")
@@ -75,6 +90,10 @@ class Draft:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write the commit's part of a table, and return it for use in further parts."""
-        rows.write.parquet(self.log.path(table, self.commit))
+        path = self.log.path(table, self.commit)
+        if table in self.log.sorted_by:
+            KeyedTable(self.log.sorted_by[table], rows).write_sorted(path)
+        else:
+            rows.write.parquet(path)
         self.commit.schemas[table] = rows.schema.jsonValue()
         return self.log.read(table, [self.commit])

@@ -38,7 +38,7 @@ class LiveAggregates(StreamJob):
         self._features = features
         self._derived = dict(derived or {})
         self._keys = features[0].keys
-        self._tables = IncrementalTables(spark, self.tables_dir, {"groups": self._keys}, repr(list(features)))
+        self.tables = IncrementalTables(spark, self.tables_dir, {"groups": self._keys}, repr(list(features)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         stream = stream.withColumns(self._derived)
@@ -46,16 +46,13 @@ class LiveAggregates(StreamJob):
             return self._distinct_counts(stream)
         return aggregate_tables(stream, self._features)[0].rows
 
-    def applied(self) -> list[str]:
-        return self._tables.labels()
-
     def apply(self, batch: DataFrame, label: str) -> None:
-        with self._tables.batch(label) as draft:
+        with self.tables.batch(label) as draft:
             draft.write("groups", batch)
 
     def read(self) -> DataFrame:
         """The current features, with a row for each group."""
-        return self._tables.read("groups")
+        return self.tables.read("groups")
 
     def _distinct_counts(self, stream: DataFrame) -> DataFrame:
         """Count first sightings. Each value seen is a state row of its own, so no state row grows."""

@@ -3,51 +3,81 @@
 from __future__ import annotations
 
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.runtime.parallel import run_together
 from clickloom.runtime.scratch import Scratch
-from clickloom.schema import LABEL, LABELLED_COLUMNS
+from clickloom.schema import LABEL
 from clickloom.sources.deliveries import sort_lines
-from clickloom.sources.lines import as_lines
+from clickloom.sources.text_files import TextFiles, is_hidden, name_of
 from clickloom.store.incremental import IncrementalTables
 from clickloom.streaming.job import StreamJob, file_stream
 
+FILES_PER_BATCH = 10_000
+SECONDS_BETWEEN_SWEEPS = 60
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def watch_files(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
-    """The lines of the files that land in `folder`. A file must be complete when it appears."""
-    return as_lines(file_stream(spark).text(folder, lineSep=line_end))
+    """The `path` of each file that lands in `folder`. A file must be complete when it appears.
+
+    The column's metadata tells the job the folder and how lines end.
+    """
+    reader = file_stream(spark).format("binaryFile").option("maxFilesPerTrigger", FILES_PER_BATCH)
+    path = F.col("path").alias("path", metadata={"folder": folder, "line_end": line_end})
+    return reader.schema(_FILE_SCHEMA).load(folder).select(path)
 
 
 class ClickIngest(StreamJob):
-    """Appends each file's good lines to a typed table and its bad lines to a quarantine, once."""
+    """Appends each file's good lines to a typed table and its bad lines to a quarantine, once.
+
+    Spark's file source never reports names that start with `_` or `.`. The job sweeps the folder for
+    them when it starts, after each batch, and while it follows, and loads each as a batch of its own.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._tables = IncrementalTables(spark, self.tables_dir)
+        self.tables = IncrementalTables(spark, self.tables_dir)
+        self._watched: dict[str, str] = {}
+        self._writing = Lock()
 
-    def applied(self) -> list[str]:
-        return self._tables.labels()
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        self._watched = stream.schema["path"].metadata
+        self._sweep()
+        return stream
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with Scratch(self.spark, "ingest") as scratch, self._tables.batch(label) as draft:
-            lines = sort_lines(batch, scratch)
-            parts = {
-                "clicks": lines.clicks.select("file_name", "line_no", *LABELLED_COLUMNS),
-                "quarantine": lines.rejects,
-                "files": lines.file_names,
-            }
-            run_together(self.spark, [partial(draft.write, *part) for part in parts.items()])
+        self._load([path for (path,) in batch.collect() if not is_hidden(path)], label)
+        self._sweep()
+
+    def follow(self, stream: DataFrame, every: str) -> None:
+        query = self.start(stream, processingTime=every)
+        while not query.awaitTermination(SECONDS_BETWEEN_SWEEPS):
+            self._sweep()
+
+    def _sweep(self) -> None:
+        for path in TextFiles.hidden_in(self.spark, self._watched["folder"]).paths:
+            self._load([path], f"file-{name_of(path)}")
+
+    def _load(self, paths: list[str], label: str) -> None:
+        with self._writing:
+            if self.tables.has(label):
+                return
+            with Scratch(self.spark, "ingest") as scratch, self.tables.batch(label) as draft:
+                lines = sort_lines(TextFiles(self.spark, paths, self._watched["line_end"]), scratch)
+                parts = zip(["clicks", "quarantine", "files"], lines)
+                run_together(self.spark, [partial(draft.write, *part) for part in parts])
 
     def clicks(self) -> DataFrame:
         """The good lines so far."""
-        return self._tables.read("clicks")
+        return self.tables.read("clicks")
 
     def quarantine(self) -> DataFrame:
         """The bad lines so far, with their reasons."""
-        return self._tables.read("quarantine")
+        return self.tables.read("quarantine")
 
     def file_report(self) -> DataFrame:
         """For each file loaded, even one with only a header, the counts of its stored lines."""
@@ -55,5 +85,5 @@ class ClickIngest(StreamJob):
             F.count("*").alias("good_lines"), F.sum(LABEL).alias("installs")
         )
         bad = self.quarantine().groupBy("file_name").agg(F.count("*").alias("bad_lines"))
-        report = self._tables.read("files").join(good, "file_name", "left").join(bad, "file_name", "left")
+        report = self.tables.read("files").join(good, "file_name", "left").join(bad, "file_name", "left")
         return report.select("file_name", "good_lines", "bad_lines", "installs").fillna(0)

@@ -9,16 +9,14 @@ from clickloom.ml.model import BoostedModel
 from clickloom.ml.predictors import Predictors
 from clickloom.ml.settings import NUMERIC_BASELINE, BoostingSettings
 from clickloom.operators.features import Count, DistinctCount, names
-from clickloom.operators.lookups import attach
+from clickloom.operators.lookups import KeyedTable, aggregate_tables, attach
 from clickloom.plans.click_log import with_calendar
 from clickloom.runtime import files
 from clickloom.runtime.scratch import Scratch
 from clickloom.schema import LABEL
-from clickloom.store.feature_store import FeatureStore
 from clickloom.store.incremental import IncrementalTables
 from clickloom.streaming.job import StreamJob
 
-HISTORY_SCOPE = "history"
 HISTORY_FEATURES = (Count(("ip", "app")), Count(("app", "channel")), DistinctCount(("ip",), "channel"))
 PREDICTORS = Predictors(("app", "device", "os", "channel", "hour", *names(HISTORY_FEATURES)))
 
@@ -27,11 +25,11 @@ class HistoryScorer:
     """A model and the history features that it needs, both read from one folder.
 
     New clicks change neither, so a click's score does not depend on when or with what it arrives.
+    The features are stored in key order, so a few clicks read only a few pages of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        store = FeatureStore(spark, files.join(folder, "features"))
-        self._tables = store.load(HISTORY_FEATURES, HISTORY_SCOPE).tables
+        self._tables = _history_tables(spark, folder)
         self.model = BoostedModel.load(spark, files.join(folder, "model"))
 
     @classmethod
@@ -40,9 +38,11 @@ class HistoryScorer:
     ) -> HistoryScorer:
         """Store the features of the labelled clicks, and a model fitted to them, in a new folder."""
         spark = labelled.sparkSession
-        store = FeatureStore(spark, files.join(folder, "features"))
-        stored = store.ensure(labelled, HISTORY_FEATURES, HISTORY_SCOPE)
-        examples = stored.attach_to(with_calendar(labelled)).select("row_id", LABEL, *PREDICTORS.names)
+        for feature in HISTORY_FEATURES:
+            keys, groups = aggregate_tables(labelled, [feature])[0]
+            KeyedTable(keys, groups.repartitionByRange(*keys)).write_sorted(files.join(folder, feature.name))
+        featured = attach(with_calendar(labelled), _history_tables(spark, folder))
+        examples = featured.select("row_id", LABEL, *PREDICTORS.names)
         with Scratch(spark, "examples") as scratch:
             model = BoostedTrees(PREDICTORS, settings, LABEL).fit(scratch.keep(examples))
         model.save(spark, files.join(folder, "model"))
@@ -54,21 +54,23 @@ class HistoryScorer:
         return self.model.transform(featured).select("click_id", *names(HISTORY_FEATURES), "score")
 
 
+def _history_tables(spark: SparkSession, folder: str) -> list[KeyedTable]:
+    paths = {feature.keys: files.join(folder, feature.name) for feature in HISTORY_FEATURES}
+    return [KeyedTable(keys, spark.read.parquet(path)) for keys, path in paths.items()]
+
+
 class StreamScoring(StreamJob):
     """Appends the scores of each batch of unlabelled clicks to a table."""
 
     def __init__(self, spark: SparkSession, root: str, scorer: HistoryScorer):
         super().__init__(spark, root)
         self._scorer = scorer
-        self._tables = IncrementalTables(spark, self.tables_dir)
-
-    def applied(self) -> list[str]:
-        return self._tables.labels()
+        self.tables = IncrementalTables(spark, self.tables_dir)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with Scratch(self.spark, "batch") as scratch, self._tables.batch(label) as draft:
+        with Scratch(self.spark, "batch") as scratch, self.tables.batch(label) as draft:
             draft.write("scores", self._scorer.score(scratch.keep(batch)))
 
     def read(self) -> DataFrame:
         """The scores of all clicks so far."""
-        return self._tables.read("scores")
+        return self.tables.read("scores")

@@ -1,7 +1,8 @@
 """Sequence features of a stream whose batches follow `row_id`; within a batch any order will do.
 
 The state of each group is a row in a stored table, not in a per-group callback. A batch is then an
-ordinary DataFrame, and a hot group in it is cut into pieces like anywhere else.
+ordinary DataFrame, and a hot group in it is cut into pieces like anywhere else. A batch that comes
+out of order stops the job, and nothing of it is committed.
 """
 
 from __future__ import annotations
@@ -28,16 +29,15 @@ class RunningFeatures(StreamJob):
         super().__init__(spark, root)
         self._columns = sorted({"row_id", *(column for each in features for column in each.columns)})
         self._store = SequenceStore(spark, self.tables_dir, features)
+        self.tables = self._store.tables
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(self._columns)
 
-    def applied(self) -> list[str]:
-        return self._store.sources()
-
     def apply(self, batch: DataFrame, label: str) -> None:
         with Scratch(self.spark, "batch") as scratch:
-            self._store.append(scratch.keep(batch), label)
+            rows = scratch.keep(batch)
+            self._store.append(rows, label, **self.require_in_order(rows))
 
     def read(self) -> DataFrame:
         """The features of all rows so far, by `row_id`."""
@@ -53,20 +53,18 @@ class ClosedGaps(StreamJob):
     def __init__(self, spark: SparkSession, root: str, gap: NextGap):
         super().__init__(spark, root)
         self._gap = gap
-        self._tables = IncrementalTables(spark, self.tables_dir, {"waiting": gap.keys}, repr(gap))
+        self.tables = IncrementalTables(spark, self.tables_dir, {"waiting": gap.keys}, repr(gap))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(all_present(self._gap.keys)).select("row_id", *self._gap.columns)
 
-    def applied(self) -> list[str]:
-        return self._tables.labels()
-
     def apply(self, batch: DataFrame, label: str) -> None:
         successor = NextValue(self._gap.keys, "row_id", alias="next_row_id")
-        with Scratch(self.spark, "batch") as scratch, self._tables.batch(label) as draft:
+        with Scratch(self.spark, "batch") as scratch, self.tables.batch(label) as draft:
             rows = scratch.keep(batch)
-            if self.applied():
-                rows = rows.unionByName(scratch.keep(self._tables.read("waiting", matching=rows)))
+            draft.commit.notes.update(self.require_in_order(rows))
+            if not self.tables.is_new():
+                rows = rows.unionByName(scratch.keep(self.tables.read("waiting", matching=rows)))
             linked = scratch.keep(add_features(rows, [successor, self._gap]))
             is_closed = F.isnotnull(successor.name)
             gaps = linked.where(is_closed).select("row_id", successor.name, self._gap.name)
@@ -77,4 +75,4 @@ class ClosedGaps(StreamJob):
 
     def read(self) -> DataFrame:
         """The gaps closed so far: `row_id`, `next_row_id` and the gap."""
-        return self._tables.read("gaps")
+        return self.tables.read("gaps")

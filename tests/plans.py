@@ -21,3 +21,13 @@ def largest_task_share(rows: DataFrame) -> float:
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts()
     counts = tasks.field("counts").to_pylist()
     return max(counts) / sum(counts)
+
+
+def rows_read(rows: DataFrame) -> int:
+    """Compute the rows, and count those that its file scans had to read. Needs adaptive execution off."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    leaves = (scans.apply(place) for place in range(scans.size()))
+    return sum(
+        leaf.metrics().apply("numOutputRows").value() for leaf in leaves if "parquet" in leaf.nodeName()
+    )

@@ -64,6 +64,14 @@ DELIVERED_FILES = {
     "é_capitals.csv": [HEADER.replace(",os", ",OS"), GOOD_LINE],
 }
 
+# Names that Spark's readers skip or take for patterns, and a byte-order mark, which they strip.
+ELUSIVE_FILES = {
+    "_late.csv": [HEADER, GOOD_LINE, "7,3"],
+    ".x.csv": [HEADER, "x", GOOD_LINE, GOOD_LINE],
+    "[a]{b,c}*.csv": [HEADER, GOOD_LINE],
+    "marked.csv": [f"\ufeff{HEADER}", GOOD_LINE],
+}
+
 
 def frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A DataFrame of the rows, built without Python workers."""
@@ -126,7 +134,7 @@ def all_tables(labelled_clicks: int = 600) -> dict[str, list[dict]]:
     test_clicks = clicks(150, seed=2)
     lines = [
         {"file_name": name, "line_no": number, "line_text": text}
-        for name, texts in DELIVERED_FILES.items()
+        for name, texts in (DELIVERED_FILES | ELUSIVE_FILES).items()
         for number, text in enumerate(texts, start=1)
     ]
     return {

@@ -12,8 +12,11 @@ from clickloom.ml.binning import Binning, Vocabularies
 from clickloom.ml.metrics import AUC, Metric
 from clickloom.ml.progress import ForeignProgress
 from clickloom.ml.settings import DecayingRate
+from clickloom.ml.trees import add_tree, sum_of_trees
 from clickloom.ml.weights import ClassWeights
+from clickloom.runtime.scratch import materialize
 from tests import brute_force
+from tests.plans import plan_of
 from tests.samples import frame
 
 SCHEMA = "row_id bigint, size double, kind int, noise double, constant int, y int"
@@ -107,6 +110,59 @@ def test_it_stops_when_patience_runs_out_and_keeps_the_first_best(examples):
     assert (len(model.rounds), model.best_round(), len(model.best().rounds)) == (4, 2, 2)
 
 
+@pytest.mark.parametrize(("gains", "best_round"), [([1, 2, 3, 4], 2), ([1, 2, 2, 2], 2), ([2, 1, 1], 1)])
+def test_it_stops_when_any_metric_stalls(spark, examples, tmp_path, gains, best_round):
+    main, further = iter(gains), iter([5.0, 3.0, 4.0, 3.0])
+    model = fit(
+        examples,
+        replace(SETTINGS, rounds=50, patience=2, max_depth=1),
+        is_valid=holdout(),
+        metric=Metric("gain", lambda rows: next(main), higher_is_better=True),
+        further_metrics=[Metric("loss", lambda rows: next(further), higher_is_better=False)],
+    )
+    model.save(spark, str(tmp_path / "model"))
+    loaded = BoostedModel.load(spark, str(tmp_path / "model"))
+    assert (len(loaded.rounds), loaded.best_round()) == (len(gains), best_round)
+    assert [each.value for each in loaded.history("loss")] == [5.0, 3.0, 4.0, 3.0][: len(gains)]
+
+
+def test_the_model_ignores_the_partitioning_and_the_number_of_cores(spark, configure):
+    """There are more rows than MLlib samples for its splits, and codes that a sample can miss."""
+    rows = spark.range(0, 40_000, 1, 3).selectExpr(
+        "id AS row_id",
+        "CASE WHEN id % 9000 > 0 THEN pow(abs(hash(id)) / 2e9, 9) END AS size",
+        "int(id % 8) AS kind",
+        "double(hash(id, 1)) AS noise",
+        "1 AS constant",
+        "int(id % 9000 = 0 OR pmod(hash(id, 2), 100) < id % 8) AS y",
+    )
+    settings = replace(SETTINGS, rounds=2, max_depth=5, min_leaf_rows=1)
+    first = fit(rows, settings)
+    configure({"spark.sql.files.minPartitionNum": 1, "spark.sql.leafNodeDefaultParallelism": 1})
+    assert fit(rows.repartition(11), settings).rounds == first.rounds
+
+
+def test_few_rows_keep_all_their_bins_or_fail_clearly(examples):
+    few = examples.where("row_id < 120")
+    assert len(fit(few, SETTINGS.with_rounds(1)).binning.edges["noise"]) == SETTINGS.bins - 2
+    with pytest.raises(ValueError, match="too few rows"):
+        fit(few.where("row_id < 40").withColumn("kind", F.col("row_id")), SETTINGS.with_rounds(1))
+
+
+def test_a_tree_is_added_to_the_margins_without_python(model, examples):
+    coded = materialize(
+        examples.select("row_id", model.binning.codes().alias("codes"), F.lit(1.0).alias("margin"))
+    )
+    for tree in (
+        model.rounds[-1].tree, next(node for node in model.rounds[0].tree.nodes() if not node.children)
+    ):
+        added = add_tree(coded, tree, model.binning)
+        assert "Python" not in plan_of(added)
+        assert added.where(
+            F.col("margin") != 1 + sum_of_trees([tree], model.binning, F.col("codes"))
+        ).isEmpty()
+
+
 def test_validation_rows_do_not_shape_the_trees(model, examples):
     assert scores(fit(examples.where(~holdout())), examples) == pytest.approx(scores(model, examples))
 
@@ -133,7 +189,7 @@ def test_losing_all_cached_rows_changes_nothing(spark, model, examples, monkeypa
         return AUC.measure(rows)
 
     monkeypatch.setattr(margins, "TREES_PER_CHECKPOINT", 3)
-    shaken = fit(examples, is_valid=holdout(), metric=replace(AUC, measure=measure_after_loss))
+    shaken = fit(examples, is_valid=holdout(), metric=Metric("auc", measure_after_loss, True))
     assert scores(shaken, examples) == pytest.approx(scores(model, examples))
 
 

@@ -53,6 +53,8 @@ def test_columns_are_found_by_name(spark, tmp_path):
         "7,3,1,13,100,2024-03-31 02:30:00,,2",
         "7,3,1,13,100,2024-03-31 02:30:00,,",
         "7,3,1,13,100,2024-03-31 02:30:00,,0,9",
+        "7,3,1",
+        HEADER,
     ],
 )
 def test_a_malformed_line_fails_the_read(spark, tmp_path, line):
@@ -61,6 +63,35 @@ def test_a_malformed_line_fails_the_read(spark, tmp_path, line):
         read_typed(spark, folder, LABELLED_COLUMNS)
 
 
+@pytest.mark.parametrize(
+    ("column", "text"),
+    [
+        ("click_time", "2024"),
+        ("click_time", "2024-03-3"),
+        ("click_time", "2024-03-31 02"),
+        ("ip", "-7"),
+        ("ip", "99999999999"),
+        ("app", "٣"),
+        ("os", " 13"),
+        ("is_attributed", "+1"),
+    ],
+)
+def test_a_value_that_a_cast_would_accept_fails_with_its_file_and_column(spark, tmp_path, column, text):
+    line = ",".join((dict(zip(HEADER.split(","), GOOD_LINE.split(","))) | {column: text}).values())
+    folder = write_files(tmp_path, {"a.csv": [HEADER, GOOD_LINE], "_b.csv": [HEADER, line]})
+    with pytest.raises(Exception, match=f"malformed {column} in _b.csv"):
+        read_typed(spark, folder, LABELLED_COLUMNS)
+
+
+def test_a_range_parses_only_its_own_blocks(spark, tmp_path, as_if_large):
+    lines = [f"\ufeff{HEADER}", "damaged on purpose", *numbered(1, 3000), "damaged on purpose"]
+    folder = write_files(tmp_path, {"f.csv": lines}, line_end="\r\n")
+    rows = read_typed(spark, folder, ["ip"], skip=1000, take=900).collect()
+    assert sorted(map(tuple, rows)) == [(number, number) for number in range(1000, 1900)]
+    with pytest.raises(Exception, match="malformed line in f.csv"):
+        read_typed(spark, folder, ["ip"], skip=1000)
+
+
 def test_missing_columns_and_differing_headers_fail_the_read(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": ["ip,app", "1,2"], "b.csv": ["app,ip", "2,1"]})
     with pytest.raises(ValueError, match="lacks"):

@@ -1,8 +1,13 @@
 from datetime import datetime
 
-from clickloom.queries.file_checks import csv_schema_inference
+import pytest
+
+from clickloom.queries.file_checks import csv_reject_report, csv_schema_inference
+from clickloom.runtime import files
 from clickloom.sources.deliveries import ingest
-from tests.samples import DAMAGED_LINES, DELIVERED_FILES, GOOD_LINE, HEADER, write_files
+from clickloom.sources.lines import DataLines
+from clickloom.streaming.ingest import ClickIngest, watch_files
+from tests.samples import DAMAGED_LINES, DELIVERED_FILES, ELUSIVE_FILES, GOOD_LINE, HEADER, write_files
 
 
 def test_good_lines_are_typed_in_order_and_bad_ones_set_aside(spark, tmp_path, either_size):
@@ -22,6 +27,47 @@ def test_good_lines_are_typed_in_order_and_bad_ones_set_aside(spark, tmp_path, e
     assert others == [("empty_header.csv", "header")] * 3 + [("é_capitals.csv", "header")]
 
 
+def test_all_loaders_and_the_report_agree_on_elusive_files(spark, tmp_path, awkward_dir):
+    folder = write_files(tmp_path / "in", ELUSIVE_FILES | {"_SUCCESS": ["a", "b"], "c._COPYING_": ["a", "b"]})
+    reported = sorted(
+        row for row in csv_reject_report(spark, awkward_dir).collect() if row[0] in ELUSIVE_FILES
+    )
+    assert [row.reason for row in reported] == ["field_count", "field_count", "header"]
+
+    loaded = ingest(spark, folder, str(tmp_path / "clicks"), str(tmp_path / "bad"))
+    job = ClickIngest(spark, str(tmp_path / "stream"))
+    for _ in range(2):
+        job.catch_up(watch_files(spark, folder))
+    for clicks, rejects in [
+        (loaded, spark.read.parquet(str(tmp_path / "bad"))), (job.clicks(), job.quarantine())
+    ]:
+        assert sorted(row.file_name for row in clicks.collect()) == [
+            ".x.csv", ".x.csv", "[a]{b,c}*.csv", "_late.csv"
+        ]
+        assert sorted(rejects.collect()) == reported
+    every_line = [(name, line) for name in sorted(ELUSIVE_FILES) for line in ELUSIVE_FILES[name][1:]]
+    assert [row[1:] for row in sorted(DataLines(spark, folder).between().collect())] == every_line
+
+
+@pytest.mark.parametrize("stop_at", ["clicks", "bad", "_published.json"])
+def test_a_load_that_stops_while_publishing_is_finished_by_the_next(spark, tmp_path, monkeypatch, stop_at):
+    folder = write_files(tmp_path / "in", {"f.csv": [HEADER, GOOD_LINE, "7,3"]})
+    outputs, publish = [str(tmp_path / "clicks"), str(tmp_path / "bad")], files.publish
+
+    def stopping(spark, draft, target):
+        if target.endswith(f"/{stop_at}"):
+            raise KeyboardInterrupt
+        publish(spark, draft, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "publish", stopping)
+        ingest(spark, folder, *outputs)
+    ingest(spark, folder, *outputs)
+    assert [spark.read.parquet(path).count() for path in outputs] == [1, 1]
+    with pytest.raises(FileExistsError):
+        ingest(spark, folder, *outputs)
+
+
 def test_other_line_ends_can_be_declared(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"f.csv": [HEADER, GOOD_LINE]}, line_end="\r\n")
     assert ingest(spark, folder, str(tmp_path / "clicks"), str(tmp_path / "bad"), "\r\n").count() == 1

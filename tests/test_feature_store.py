@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom import Count, DistinctCount, FeatureStore, NextGap, RunningCount
+from clickloom import Count, DistinctCount, FeatureStore, NextGap, RunningCount, add_features
 from clickloom.plans.feature_sets import FeatureSet
 from clickloom.plans.matrix import LogSlice
 from clickloom.plans.splits import RowRange
@@ -60,6 +60,16 @@ def test_another_definition_or_scope_is_not_served(store, clicks):
         store.load([GAP], "all")
 
 
+def test_output_types_wrap_around_and_the_build_reports_the_true_maximum(spark, store):
+    rows = spark.range(300).selectExpr("id AS row_id", "1 AS ip", "1 AS app", "1 AS os")
+    narrow = [COUNT.typed("uint8"), RUNNING.typed("uint8")]
+    expected = [(number, 1, 1, 1, 300 - 256, number % 256) for number in range(300)]
+    assert sorted(add_features(rows, narrow).collect()) == expected
+    assert sorted(store.ensure(rows, narrow, "all").attach_to(rows).collect()) == expected
+    assert store.load(narrow, "all").maxima == {COUNT.name: 300, RUNNING.name: 299}
+    assert store.ensure(rows, [COUNT.typed("uint16")], "all").tables[0].rows.collect() == [(1, 1, 300)]
+
+
 def test_a_broken_write_neither_counts_nor_replaces(store, clicks):
     def stop_while_writing():
         with pytest.raises(KeyboardInterrupt), store.history(COUNT, "all").commit() as draft:

@@ -9,9 +9,10 @@ import pytest
 
 from clickloom import BoostedModel
 from clickloom.cli import main
+from clickloom.runtime import files
 from clickloom.schema import UNLABELLED_COLUMNS
 from clickloom.sources.score_files import TemplateMismatch
-from tests import samples
+from tests import brute_force, samples
 from tests.sql_check import assert_higher_on_converting_apps
 
 TABLES = samples.all_tables()
@@ -20,9 +21,9 @@ TEST = sorted(TABLES["test_clicks"], key=lambda row: row["row_id"])
 TEMPLATE = TABLES["score_template"]
 
 
-def write_csv(path, columns, rows):
+def write_csv(path, columns, rows, line_end="\r\n"):
     with open(path, "w", newline="") as file:
-        writer = csv.DictWriter(file, columns, extrasaction="ignore")
+        writer = csv.DictWriter(file, columns, extrasaction="ignore", lineterminator=line_end)
         writer.writeheader()
         writer.writerows(rows)
     return str(path)
@@ -48,6 +49,7 @@ def test_the_main_job_writes_everything_and_redoes_nothing(spark, inputs, tmp_pa
 
     report = json.loads((tmp_path / "out/report.json").read_text())
     assert report["sizes"] == {"train": 536, "valid": 64, "test": 150}
+    assert len(report["feature_maxima"]) == 24 and report["feature_maxima"]["ip_day_by_hour_countuniq"] == 24
     assert [set(each) for each in report["auc_by_round"]] == [{"train", "valid"}] * 4
     assert report["valid_auc"] == report["auc_by_round"][report["best_round"] - 1]["valid"]
     assert [each["gain_rank"] for each in report["importances"]] == list(range(1, 34))
@@ -71,11 +73,40 @@ def test_the_main_job_writes_everything_and_redoes_nothing(spark, inputs, tmp_pa
     main(["predict", *inputs[:-2], *folders, "--output", str(tmp_path / "later.csv.gz")])
     assert (tmp_path / "later.csv.gz").read_bytes() == (tmp_path / "out/sub_all.csv.gz").read_bytes()
 
-
-def test_a_trial_run_uses_a_range_of_the_rows(inputs, tmp_path):
+    delivered = samples.write_files(
+        tmp_path / "delivered", {"b.csv": [samples.HEADER, samples.GOOD_LINE, "7,3"]}
+    )
+    write_csv(tmp_path / "delivered/_a.csv", samples.HEADER.split(","), TEST, line_end="\n")
+    history = ["--history", f"{awkward_dir}/train_clicks.parquet"]
+    main(["evaluate", delivered, *folders[2:], *history, "--output", str(tmp_path / "checked")])
+    found = spark.read.parquet(str(tmp_path / "checked/scores")).toPandas().sort_values("row_id")
+    assert list(found.is_attributed) == [row["is_attributed"] for row in TEST] + [0]
+    for rows, auc in [(found, "delivery_auc"), (found[:-1], "file_auc")]:
+        assert rows[auc].to_numpy() == pytest.approx(
+            brute_force.auc(list(rows.score), list(rows.is_attributed))
+        )
+    assert found.file_auc.isna().sum() == spark.read.parquet(
+        str(tmp_path / "checked/quarantine")
+    ).count() == 1
+
+
+def test_a_trial_run_uses_a_range_of_the_rows_and_survives_a_late_stop(inputs, tmp_path, monkeypatch):
     trial = ["--skip", "100", "--take", "400", "--valid-rows", "90", "--test-rows", "20", "--rounds", "1"]
     folders = ["--features", str(tmp_path / "store"), "--output", str(tmp_path / "out")]
-    main(["score", *inputs, *trial, *folders, "--aggregates", "range", "--feature-set", "short_calendar"])
+    command = ["score", *inputs, *trial, *folders, "--aggregates", "range", "--feature-set", "short_calendar"]
+    publish = files.publish
+
+    def stop_after_the_first_output(spark, draft, target):
+        publish(spark, draft, target)
+        if target.endswith("out/model"):
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "publish", stop_after_the_first_output)
+        main(command)
+    main(command)
+    scores = read_scores(gzip.decompress((tmp_path / "out/sub_all.csv.gz").read_bytes()).decode())
+    assert list(scores) == [row["click_id"] for row in TEST[:20]]
     report = json.loads((tmp_path / "out/report.json").read_text())
     assert report["sizes"] == {"train": 310, "valid": 90, "test": 20}
     assert len(report["importances"]) == 30
@@ -111,3 +142,10 @@ def test_deliveries_and_analyses_run_from_the_command_line(spark, tmp_path, awkw
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in outputs] == [1, 1, 1, 600, 26]
     with pytest.raises(SystemExit):
         main(["analyse", "clicks.nothing", awkward_dir])
+
+
+def test_an_analysis_takes_a_number_of_rounds(spark, tmp_path, awkward_dir):
+    main(["analyse", "models.eval_history", awkward_dir, "--rounds", "1", "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).select(
+        "round_no", "round_limit"
+    ).collect() == [(1, 1)] * 2

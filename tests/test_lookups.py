@@ -3,11 +3,11 @@ from pyspark.sql import functions as F
 from clickloom import Count, DistinctCount, Variance
 from clickloom.operators.feature_tables import feature_tables
 from clickloom.operators.key_sets import finest_first, shared_columns
-from clickloom.operators.lookups import KeyedTable, aggregate_tables, attach
+from clickloom.operators.lookups import KeyedTable, aggregate_tables, attach, look_up
 from clickloom.operators.skew import Skew
 from clickloom.runtime.scratch import materialize
 from tests import brute_force, samples
-from tests.plans import plan_of
+from tests.plans import largest_task_share, plan_of
 
 FEATURES = [Count(("ip", "app")), Count(("os", "ip")), DistinctCount("ip", "os"), Variance("app", "os")]
 
@@ -37,6 +37,17 @@ def test_a_hot_key_matches_a_table_of_another_integer_type(spark, as_if_large):
     assert [tuple(row) for row in attach(rows, [table]).groupBy("v").count().collect()] == [(14, 400)]
 
 
+def test_a_hot_key_is_spread_as_widely_after_seven_joins_as_after_one(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(3200, numPartitions=32).select(*((F.col("id") * 0).alias(f"k{n}") for n in range(7)))
+    tables = [
+        KeyedTable([key], spark.range(3).selectExpr(f"id AS {key}", f"id AS v{key}")) for key in rows.columns
+    ]
+    skew = Skew(rows, [table.keys for table in tables])
+    after_one, after_seven = (largest_task_share(look_up(rows, some, skew)) for some in (tables[-1:], tables))
+    assert after_seven == after_one < 0.3
+
+
 def test_tables_with_a_common_key_share_one_shuffle_of_the_rows(spark, as_if_large):
     rows = spark.range(2000).selectExpr("id % 500 AS ip", "id % 3 AS app", "id % 7 AS os")
     tables = [KeyedTable(keys, materialize(table)) for keys, table in aggregate_tables(rows, FEATURES[:3])]

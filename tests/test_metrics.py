@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from clickloom.ml.metrics import AUC, Metric, approx_roc_auc, log_loss, quality_by, roc_auc
 from clickloom.ml.weights import ClassCounts, ClassWeights
 from tests import brute_force
+from tests.plans import plan_of
 from tests.samples import frame
 
 
@@ -50,6 +51,13 @@ def test_auc_equals_that_of_an_mllib_evaluator(spark, noisy, many_ranges):
     assert AUC.measure(scored(spark, *noisy)) == pytest.approx(theirs.measure(scored(spark, *noisy)))
 
 
+def test_distinct_scores_are_shuffled_once_more_and_the_rows_are_read_once(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    plan = plan_of(roc_auc(spark.range(100).selectExpr("id / 100 AS score", "id % 2 AS label")))
+    assert plan.count("Exchange shufflepartitionidpassthrough") == 1 and "ReusedExchange" in plan
+    assert "rangepartitioning" not in plan and "hashpartitioning(range" not in plan
+
+
 def test_no_rows_have_no_auc(spark):
     assert tuple(roc_auc(scored(spark, [], [])).first()) == (0, 0, None)
 
@@ -60,6 +68,17 @@ def test_approximate_bounds_hold_the_true_auc(spark, noisy, spread):
     found = approx_roc_auc(scored(spark, scores, labels)).first()
     assert found.auc_low <= brute_force.auc(scores, labels) <= found.auc_high
     assert found.auc_low <= found.auc <= found.auc_high <= found.auc_low + 0.005
+    assert found.auc_low < found.auc_high
+
+
+def test_only_the_crowded_buckets_of_any_group_are_subdivided(spark, noisy):
+    scores, labels = noisy
+    crowded = [0.5 + score * (1e-4 if at % 9 == 0 else 1e-11) for at, score in enumerate(scores)]
+    rows = scored(spark, scores + crowded, labels * 2, [1] * len(scores) + [None] * len(scores))
+    found = {row.g: row for row in approx_roc_auc(rows, ["g"]).collect()}
+    assert found[1][1:] == approx_roc_auc(rows.where("g = 1")).first()
+    assert found[None].auc_low <= brute_force.auc(crowded, labels) <= found[None].auc_high
+    assert 0 < found[None].auc_high - found[None].auc_low <= 0.005
 
 
 def test_log_loss_is_a_weighted_mean_without_clipping(spark):

@@ -1,12 +1,14 @@
 """The model studies, on made-up awkward clicks: their held-out accuracy, and the figures they report."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
 from clickloom.plans.feature_sets import ACTIVE
-from clickloom.queries import models
+from clickloom.queries import models, previews
 from clickloom.queries.clicks import HOLDOUT_SQL
-from tests import brute_force
+from tests import brute_force, samples
 from tests.sql_check import assert_higher_on_converting_apps, run_sql
 
 LEAST_AUC = 0.75
@@ -23,13 +25,18 @@ def holdout_auc(found, data_dir, score="score"):
 
 
 def test_early_stopping_reports_the_auc_of_its_scores(spark, learnable_dir):
-    found = models.fit_early_stopping(spark, learnable_dir).toPandas()
+    found = previews.fit_early_stopping(spark, learnable_dir).toPandas()
     assert found.valid_auc[0] == pytest.approx(holdout_auc(found, learnable_dir), abs=1e-9)
     assert found.rounds_run[0] == min(found.best_round[0] + 50, found.round_limit[0])
 
 
+def test_with_the_default_limit_patience_ends_the_fit(spark, awkward_dir):
+    outcome = models.fit_early_stopping(spark, awkward_dir).first()
+    assert outcome.rounds_run == outcome.best_round + 50 < outcome.round_limit == 5000
+
+
 def test_the_features_beat_the_raw_ids_on_the_sample_tables(spark, medium_dir):
-    baselines = models.baseline_holdout_scores(spark, medium_dir).toPandas().valid_auc
+    baselines = previews.baseline_holdout_scores(spark, medium_dir).toPandas().valid_auc
     assert LEAST_AUC <= baselines.min()
     assert baselines.max() < models.fit_early_stopping(spark, medium_dir, round_limit=20).first().valid_auc
 
@@ -63,6 +70,40 @@ def test_the_history_has_both_sets_and_one_best_round(spark, learnable_dir):
     assert list(found.learning_rate) == pytest.approx(list(0.1 * 0.998 ** (found.round_no - 1)))
 
 
+def test_a_further_metric_is_measured_beside_the_auc(spark, learnable_dir):
+    found = models.multi_metric_history(spark, learnable_dir, round_limit=3).toPandas()
+    by_round = found.pivot(index="round_no", columns="split_name")
+    assert by_round.auc.valid.max() >= LEAST_AUC
+    assert by_round.weighted_log_loss.train.is_monotonic_decreasing and found.weighted_log_loss.min() > 0
+    assert list(found[found.is_best].round_no) == [by_round.auc.valid.idxmax()] * 2
+
+
+def test_a_backtest_scores_each_day_without_its_labels_or_later_days(spark, tmp_path):
+    def backtest(name, rows):
+        samples.write_tables(spark, tmp_path / name, {"train_clicks": rows})
+        return models.daily_backtest(spark, str(tmp_path / name), rounds=3).toPandas().set_index("row_id")
+
+    rows, second_day = samples.clicks(6000, seed=1), date(2024, 3, 31)
+    found = backtest("all", rows).sort_index()
+    assert list(found.index) == sorted(
+        row["row_id"] for row in rows if row["click_time"].date() >= second_day
+    )
+    for day, own in found.groupby("click_date"):
+        assert set(own.train_rows) == {sum(row["click_time"].date() < day for row in rows)}
+        assert own.day_auc.iloc[0] == pytest.approx(brute_force.auc(list(own.score), list(own.is_attributed)))
+        assert own.day_auc.iloc[0] >= LEAST_AUC
+
+    known = [row for row in rows if row["click_time"].date() <= second_day]
+    blind = [row | {"is_attributed": 0} if row["click_time"].date() == second_day else row for row in known]
+    again, columns = backtest("blind", blind).sort_index(), [
+        "ip_app_count", "ip_os_device_nextClick", "score"
+    ]
+    assert again[columns].equals(
+        found[found.click_date == second_day][columns]
+    ) and again.day_auc.isna().all()
+    assert backtest("none", []).empty
+
+
 def test_importances_rank_every_predictor(spark, learnable_dir):
     found = models.feature_importance(spark, learnable_dir, round_limit=3).toPandas()
     assert tuple(found.sort_values("feature_index").feature) == ACTIVE.predictors.names
@@ -96,7 +137,7 @@ def test_feature_sets_are_compared_on_one_holdout(spark, learnable_dir):
 
 
 def test_both_baselines_are_measured_on_the_holdout(spark, learnable_dir):
-    found = models.baseline_holdout_scores(spark, learnable_dir).toPandas()
+    found = previews.baseline_holdout_scores(spark, learnable_dir).toPandas()
     assert set(found.model_name) == {"categorical", "numeric"}
     for _, own in found.groupby("model_name"):
         assert own.valid_auc.iloc[0] == pytest.approx(holdout_auc(own, learnable_dir), abs=1e-9)

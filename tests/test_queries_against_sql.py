@@ -31,6 +31,7 @@ STATEMENTS = {
     stored.group_distinct_tables: stored.DISTINCT_TABLES_SQL,
     stored.group_variance_tables: stored.VARIANCE_TABLES_SQL,
     stored.stale_feature_refresh: stored.REFRESH_RUNS_SQL,
+    stored.typed_feature_build: stored.TYPED_BUILDS_SQL,
     stored.apply_stored_aggregates: stored.HISTORY_AGGREGATES_SQL,
     stored.slice_matrix_global_aggregates: stored.SLICE_WITH_GLOBAL_AGGREGATES_SQL,
     stored.slice_matrix_local_aggregates: stored.SLICE_WITH_LOCAL_AGGREGATES_SQL,

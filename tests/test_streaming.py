@@ -129,6 +129,20 @@ def test_each_gap_is_emitted_once_when_it_closes(spark, deliver, root, as_if_lar
         assert len({row.next_row_id for row in found if row.next_row_id > row.row_id}) == len(found)
 
 
+@pytest.mark.parametrize("kind", [RunningFeatures, ClosedGaps])
+def test_a_batch_out_of_order_is_refused_and_commits_nothing(spark, root, tmp_path, kind):
+    def land(name, rows):
+        samples.labelled(spark, rows).write.parquet(str(tmp_path / "landing" / name))
+        job = kind(spark, root, NextGap("app") if kind is ClosedGaps else [RunningCount("app", "os")])
+        job.catch_up(watch_table(spark, str(tmp_path / "landing"), "train_clicks"))
+        return job
+
+    job = land("later", BATCHES[2])
+    with pytest.raises(StreamingQueryException, match="must follow row_id"):
+        land("earlier", BATCHES[0])
+    assert job.tables.labels() == ["batch-0"]
+
+
 def test_each_file_is_loaded_once(spark, tmp_path, root):
     files = list(samples.DELIVERED_FILES.items())
     folder = samples.write_files(tmp_path / "landing", dict(files[2:]))
@@ -166,7 +180,7 @@ def test_live_scores_always_equal_a_batch_run_over_the_clicks_so_far(spark, deli
     model = fit_to_history(history, FULL_MODEL.with_rounds(2))
     columns = ["click_id", *names(MODEL_FEATURES), "score"]
     seen = []
-    for batch in (BATCHES[2], BATCHES[1], BATCHES[0]):
+    for batch in BATCHES:
         seen += batch
         live = deliver(LiveScoring(spark, root, history, model), batch, "test_clicks")
         matrix = feature_matrix(combine(history, samples.unlabelled(spark, seen))).where(~is_labelled())
