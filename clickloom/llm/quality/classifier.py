@@ -26,7 +26,7 @@ class QualitySettings:
     """
 
     bits: int = 18
-    l2: float = 0.02
+    l2: float = 0.5
     iterations: int = 80
     max_rows: int = 10_000
     max_features: int = 4_000_000
