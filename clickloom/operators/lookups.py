@@ -53,12 +53,13 @@ class KeyedTable(NamedTuple):
         """
         wanted = rows.select([key for key in self.keys if key in rows.columns]).dropna()
         table, first_rows = self.rows, wanted.limit(MAX_LISTED_ROWS + 1).collect()
-        if len(first_rows) <= MAX_LISTED_ROWS:
-            for key in wanted.schema:
-                if isinstance(key.dataType, IntegralType):
-                    listed = ", ".join(map(str, {row[key.name] for row in first_rows})) or "NULL"
-                    table = table.where(f"`{key.name}` IN ({listed})")
-        return KeyedTable(self.keys, table.join(wanted.distinct(), wanted.columns, "semi"))
+        if len(first_rows) > MAX_LISTED_ROWS:
+            return KeyedTable(self.keys, table.join(wanted.distinct(), wanted.columns, "semi"))
+        for key in wanted.schema:
+            if isinstance(key.dataType, IntegralType):
+                listed = ", ".join(map(str, {row[key.name] for row in first_rows})) or "NULL"
+                table = table.where(f"`{key.name}` IN ({listed})")
+        return KeyedTable(self.keys, table.join(F.broadcast(wanted), wanted.columns, "semi"))
 
     def write_sorted(self, path: str) -> None:
         """Write the table as new Parquet files, each in the order of the keys and with small pages."""

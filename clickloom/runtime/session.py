@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 MIN_HOT_ROWS = "spark.clickloom.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
 
-# The feature matrix alone generates about as many classes as Spark keeps by default. A class that is
-# dropped has to be compiled and warmed up again.
 SESSION_DEFAULTS = {
+    # The feature matrix alone generates about as many classes as Spark keeps by default. A class that
+    # is dropped has to be compiled and warmed up again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python line behind each expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
