@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from clickloom.llm.common.batches import places, text_ranges
+from clickloom.llm.common.batches import lists, offsets_of, places, text_ranges
 from clickloom.llm.common.words import Words
 
 MEMO_BYTES = 96 << 20
-# The tokenizer needs several hundred bytes of memory for each token that it is working on.
-_CALL_BYTES = 1 << 16
+_WORD_BYTES_PER_CALL = 2000
 _PROBE = " It's  a\tProbe: 12 3,\n\nor café .\r\n! ! Σ x\v\fy "
 
 
@@ -24,19 +26,21 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        # A task has one core. Threads of the tokenizer's own would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
         probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._from_words(probe)[0], self._encode(probe).values)
+        self.by_word = np.array_equal(self._from_words(probe)[0], self._encode_texts(probe).values)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and the offsets between the texts."""
         if self.by_word:
             return self._from_words(texts)
-        ids = self._encode(texts)
+        ids = self._encode_texts(texts)
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _from_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,15 +56,24 @@ class TextEncoder:
         entries[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
         new_words = distinct.filter(entries < 0)
         entries[entries < 0] = len(self._known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._known_ids, self._encode(new_words)])
+        ids = pa.concat_arrays([self._known_ids, *self._encode_words(new_words)])
         if ids.nbytes + self._known_words.nbytes + new_words.nbytes <= MEMO_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
         return ids.take(entries)
 
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
-        parts = [self._known_ids[:0]]
-        for start, stop in text_ranges(texts, _CALL_BYTES):
-            some = [text.decode(errors="replace") for text in texts[start:stop].cast(pa.binary()).to_pylist()]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._known_ids.type))
-        return pa.concat_arrays(parts)
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """Many words go to the tokenizer as one text, and each token's place tells whose it is."""
+        for start, stop in text_ranges(words, _WORD_BYTES_PER_CALL):
+            some = _decoded(words[start:stop])
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            spaces = offsets_of(np.array([len(word) + 1 for word in some])) - 1
+            bounds = np.searchsorted([first for first, _ in encoding.offsets], spaces)
+            yield lists(bounds, pa.array(encoding.ids, pa.uint32()))
+
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in _decoded(texts)]
+        return pa.array(ids, self._known_ids.type)
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
