@@ -130,11 +130,6 @@ class Binning:
         word, byte = divmod(self.slots[name], CODES_PER_WORD)
         return F.shiftright(codes[word], 8 * byte).bitwiseAND(0xFF)
 
-    def code_at(self, slot: Column, codes: Column) -> Column:
-        """Like `code_of`, for a predictor that each row names by its slot."""
-        word, byte = F.call_function("div", slot, F.lit(CODES_PER_WORD)), slot % CODES_PER_WORD
-        return F.call_function("shiftright", codes[word], 8 * byte).bitwiseAND(0xFF).cast("int")
-
     def bin_of(self, name: str) -> Column:
         """The code of one numeric predictor, from built-in expressions."""
         number = nan_as_null(F.col(name))

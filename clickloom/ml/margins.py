@@ -32,7 +32,7 @@ class Margins:
         self._tasks = math.ceil(max(math.sqrt(row_count / ROWS_OF_ONE_TASK), row_count / MOST_ROWS_PER_TASK))
         self._scratch = Scratch(rows.sparkSession, "margins")
         self._trees = 0
-        self.rows = self._laid_out(rows).persist()
+        self.rows = _cached(self._laid_out(rows))
 
     def add(self, tree: Node, binning: Binning, total: Column | None) -> float | None:
         """Add one tree's leaves to the margins, and free the state before.
@@ -46,7 +46,7 @@ class Margins:
             superseded, self._scratch = self._scratch, Scratch(before.sparkSession, "margins")
             after = self._laid_out(after)
             superseded.remove()
-        self.rows = after.persist()
+        self.rows = _cached(after)
         value = self.compute(total)
         before.unpersist()
         return value
@@ -65,3 +65,14 @@ class Margins:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return self._scratch.keep(rows).repartition(self._tasks, "draw").sortWithinPartitions("draw")
+
+
+def _cached(rows: DataFrame) -> DataFrame:
+    """Cache the rows behind a plan of a single node.
+
+    The lineage stays in the JVM's RDD, so lost partitions are still recomputed. But the planner no longer
+    walks through all earlier states for each query, which would soon take longer than the query.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    leaf = spark._jsparkSession.internalCreateDataFrame(frame.queryExecution().toRdd(), frame.schema(), False)
+    return DataFrame(leaf, spark).persist()

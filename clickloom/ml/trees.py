@@ -14,7 +14,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.ml.binning import Binning
+from clickloom.ml.binning import CODES_PER_WORD, Binning
 from clickloom.ml.predictors import Predictors
 from clickloom.ml.settings import BoostingSettings
 
@@ -134,17 +134,15 @@ def add_tree(rows: DataFrame, tree: Node, binning: Binning) -> DataFrame:
     """
     words = math.ceil(max(binning.code_counts.values()) / 64)
     depth, slot, left_bits, left, right, value = _as_arrays(tree, binning.slots, 64 * words)
-    slots, children = _table(slot, "int"), _table(np.column_stack([right, left]), "int")
-    goes_left = _table(left_bits.view(">i8"), "bigint")
+    word, byte = (_table(part, "int") for part in np.divmod(slot, CODES_PER_WORD))
+    code = f"int(shiftright(codes[{word}[_node]], 8 * {byte}[_node]) & 255)"
     # The bits of a node run from the highest of its first word downward.
-    step = f"{children}[2 * _node + getbit({goes_left}[_node * {words} + (_code >> 6)], ~_code & 63)]"
+    bits = f"{_table(left_bits.view('>i8'), 'bigint')}[_node * {words} + ({code} >> 6)]"
+    child = f"{_table(np.column_stack([right, left]), 'int')}[2 * _node + getbit({bits}, ~{code} & 63)]"
     walked = rows.withColumn("_node", F.lit(0))
     for _ in range(depth):
-        walked = walked.withColumn("_slot", F.expr(f"{slots}[_node]"))
-        walked = walked.withColumn("_code", binning.code_at(F.col("_slot"), F.col("codes")))
-        walked = walked.withColumn("_node", F.expr(step))
-    margin = F.col("margin") + F.expr(f"{_table(value, 'double')}[_node]")
-    return walked.withColumn("margin", margin).select(rows.columns)
+        walked = walked.withColumn("_node", F.expr(child))
+    return walked.withColumn("margin", F.expr(f"margin + {_table(value, 'double')}[_node]")).drop("_node")
 
 
 def _table(values: np.ndarray, kind: str) -> str:
