@@ -7,13 +7,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from clickloom.llm.common.batches import lists, offsets_of, places, text_ranges
+from clickloom.llm.common.batches import lists, places, text_ranges
 from clickloom.llm.common.words import Words
 
 MEMO_BYTES = 96 << 20
 _WORD_BYTES_PER_CALL = 2000
+_DIVIDER = "^"
 _PROBE = " It's  a\tProbe: 12 3,\n\nor café .\r\n! ! Σ x\v\fy "
 
 
@@ -33,6 +35,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._divider_ids = self._ids_of(_DIVIDER)
         probe = pa.array([_PROBE])
         self.by_word = np.array_equal(self._from_words(probe)[0], self._encode_texts(probe).values)
 
@@ -62,17 +65,25 @@ class TextEncoder:
         return ids.take(entries)
 
     def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        """Many words go to the tokenizer as one text, and each token's place tells whose it is."""
+        """Many words go to the tokenizer as one text, with dividers between them.
+
+        If the dividers cannot be told from the words' own tokens, those words go one by one.
+        """
         for start, stop in text_ranges(words, _WORD_BYTES_PER_CALL):
-            some = _decoded(words[start:stop])
-            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            spaces = offsets_of(np.array([len(word) + 1 for word in some])) - 1
-            bounds = np.searchsorted([first for first, _ in encoding.offsets], spaces)
-            yield lists(bounds, pa.array(encoding.ids, pa.uint32()))
+            (joined,) = _decoded(pc.binary_join(lists([start, stop], words), f" {_DIVIDER} "))
+            ids = np.array(self._ids_of(joined), np.uint32)
+            dividers = np.flatnonzero(np.isin(ids, self._divider_ids))
+            if len(self._divider_ids) == 1 and len(dividers) == stop - start - 1:
+                ends = np.append(dividers, len(ids)) - np.arange(stop - start)
+                yield lists(np.append(0, ends), np.delete(ids, dividers))
+            else:
+                yield self._encode_texts(words[start:stop])
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in _decoded(texts)]
-        return pa.array(ids, self._known_ids.type)
+        return pa.array(list(map(self._ids_of, _decoded(texts))), self._known_ids.type)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _decoded(texts: pa.Array) -> list[str]:

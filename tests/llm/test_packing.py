@@ -16,7 +16,7 @@ from clickloom.llm.packing.sequences import Packing, pack_documents, pieces_of
 from tests.llm.samples import ODD_DOCUMENTS, in_any_order, prose
 from tests.plans import plan_of
 
-TRICKY_TEXTS = ["", " ", "It'S  ΟΔΟΣ é ́x y\x1cz", "a<|endoftext|>b <|ENDOFTEXT|>", prose(300, 1)]
+TRICKY_TEXTS = ["", " ", "It'S  ΟΔΟΣ é ́x y\x1cz", "a<|endoftext|>b <|ENDOFTEXT|>", prose(900, 1), "x^ ^"]
 
 
 def documents(lengths):
