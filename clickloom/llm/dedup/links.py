@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -10,13 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.llm.common.batches import lists, text_slices
 from clickloom.llm.common.joins import attach
 from clickloom.llm.dedup.signatures import MinMaxHash, ShingleSets
 from clickloom.runtime.scratch import Scratch
 
+# A block has at most about this many shingles, and this many texts.
 BLOCK_SHINGLES = 400_000
-# A short text counts as this many shingles, which bounds the texts of a block as well.
-LEAST_WEIGHT = 400
+BLOCK_TEXTS = 1000
+# A group with more blocks of probes is first cleared of the texts that cannot have a link.
+CROWDED_BLOCKS = 4
 
 
 def confirm_links(
@@ -24,25 +27,24 @@ def confirm_links(
 ) -> DataFrame:
     """Links (node, other) that connect every probe with all near copies of it in its group.
 
-    `candidates` has the columns group, node, n_shingles, component and is_probe, and every group has
-    a member that is no probe. Such members are not compared with each other, nor are two that are
-    already connected. So a tile returns fewer links than it has texts, and never a list of pairs.
+    `candidates` has the columns group, node, n_shingles, component and is_probe. Two members are not
+    compared if neither is a probe, or if they are already connected. So a tile returns fewer links than
+    it has texts, and never a list of pairs.
 
     A large group is cut into blocks. A tile is a block of probes with one other block.
     """
     candidates = scratch.keep(candidates.distinct())
-    weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT)) / BLOCK_SHINGLES
+    sizes = scratch.keep(_block_counts(candidates))
+    if (sizes.agg(F.max("probe_blocks")).first()[0] or 0) > CROWDED_BLOCKS:
+        candidates = scratch.keep(_without_loners(candidates, sizes, texts, hashing, scratch))
+        sizes = scratch.keep(_block_counts(candidates))
+
     is_probe = F.col("is_probe")
-    sizes = candidates.groupBy("group").agg(
-        F.count("*").alias("members"),
-        F.ceil(F.sum(F.when(is_probe, weight))).alias("probe_blocks"),
-        F.ceil(F.sum(F.when(~is_probe, weight))).alias("other_blocks"),
-    )
     draw, probe_blocks, other_blocks = F.xxhash64("node"), F.col("probe_blocks"), F.col("other_blocks")
     block = F.when(is_probe, F.pmod(draw, probe_blocks)).otherwise(probe_blocks + F.pmod(draw, other_blocks))
     partners = F.sequence(F.lit(0), probe_blocks + F.when(is_probe, other_blocks).otherwise(0) - 1)
     tiles = (
-        attach(candidates, scratch.keep(sizes), "group")
+        attach(candidates, sizes, "group")
         .join(texts, "node")
         .select("group", "component", "text", block.alias("block"), F.explode(partners).alias("partner"))
         .where(F.col("block") != F.col("partner"))
@@ -59,6 +61,53 @@ def confirm_links(
     return scratch.keep(tiles.applyInArrow(link_tile, "node long, other long"))
 
 
+def _block_counts(candidates: DataFrame) -> DataFrame:
+    """For each group with a probe, its members and its numbers of blocks of either kind."""
+    weight = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS))
+    is_probe = F.col("is_probe")
+    counts = candidates.groupBy("group").agg(
+        F.count("*").alias("members"),
+        F.ceil(F.sum(F.when(is_probe, weight))).alias("probe_blocks"),
+        F.greatest(F.ceil(F.sum(F.when(~is_probe, weight))), F.lit(1)).alias("other_blocks"),
+    )
+    return counts.where(F.isnotnull("probe_blocks"))
+
+
+def _without_loners(
+    candidates: DataFrame, sizes: DataFrame, texts: DataFrame, hashing: MinMaxHash, scratch: Scratch
+) -> DataFrame:
+    """Drop the members of crowded groups that have too many shingles of their own to reach the threshold.
+
+    Texts that share only boilerplate crowd a bucket without being near copies. A shingle that no other
+    crowded text has is in every union and in no intersection, which refutes them all in linear work.
+    """
+
+    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = ShingleSets(batch["text"], hashing.shingle_words)
+            hashes = lists(sets.bounds, sets.values.view(np.int64))
+            yield pa.record_batch({"node": batch["node"], "set": hashes})
+
+    is_crowded = (F.col("probe_blocks") > CROWDED_BLOCKS).alias("is_crowded")
+    members = scratch.keep(attach(candidates, sizes, "group").select(*candidates.columns, is_crowded))
+    own_shingles = (
+        texts.join(members.where("is_crowded").select("node").distinct(), "node", "left_semi")
+        .mapInArrow(shingles, "node long, set array<long>")
+        .select("node", F.explode("set").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .count()
+    )
+    own = F.zeroifnull(F.when(F.col("is_crowded"), F.col("count")))
+    members = scratch.keep(members.join(own_shingles, "node", "left").withColumn("own", own))
+    groups = members.groupBy("group").agg(F.count("*").alias("members"), F.min("own").alias("fewest_own"))
+    at_best = (F.col("n_shingles") - F.col("own")) / (F.col("n_shingles") + F.col("fewest_own"))
+    hopeful = attach(members, scratch.keep(groups), "group").where(at_best >= hashing.threshold - 1e-9)
+    return hopeful.select(candidates.columns)
+
+
 def spanning_links(
     sets: ShingleSets, components: np.ndarray, is_probe: np.ndarray, threshold: float
 ) -> Iterator[tuple[int, int]]:
