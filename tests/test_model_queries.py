@@ -30,8 +30,11 @@ def test_early_stopping_reports_the_auc_of_its_scores(spark, learnable_dir):
     assert found.rounds_run[0] == min(found.best_round[0] + 50, found.round_limit[0])
 
 
-def test_with_the_default_limit_patience_ends_the_fit(spark, awkward_dir):
-    outcome = models.fit_early_stopping(spark, awkward_dir).first()
+def test_with_the_default_limit_patience_ends_the_fit(spark, tmp_path):
+    """The app decides these labels, so the AUC is soon perfect and cannot improve."""
+    rows = [row | {"is_attributed": int(row["app"] == 1)} for row in samples.clicks(600, seed=1)]
+    samples.write_tables(spark, tmp_path, {"train_clicks": rows, "test_clicks": []})
+    outcome = models.fit_early_stopping(spark, str(tmp_path)).first()
     assert outcome.rounds_run == outcome.best_round + 50 < outcome.round_limit == 5000
 
 
@@ -83,7 +86,8 @@ def test_a_backtest_scores_each_day_without_its_labels_or_later_days(spark, tmp_
         samples.write_tables(spark, tmp_path / name, {"train_clicks": rows})
         return models.daily_backtest(spark, str(tmp_path / name), rounds=3).toPandas().set_index("row_id")
 
-    rows, second_day = samples.clicks(6000, seed=1), date(2024, 3, 31)
+    rows = [row for row in samples.clicks(6000, seed=1) if row["click_time"].date() >= samples.START.date()]
+    second_day = date(2024, 3, 31)
     found = backtest("all", rows).sort_index()
     assert list(found.index) == sorted(
         row["row_id"] for row in rows if row["click_time"].date() >= second_day

@@ -53,7 +53,7 @@ STATEMENTS = {
 }
 
 # These list all 24 features even without clicks, which their statements do not.
-ROW_PER_FEATURE = (reports.feature_max, reports.feature_auc_ranking)
+ROWS_PER_FEATURE = {reports.feature_max: 1, reports.feature_auc_ranking: 1, stored.typed_feature_build: 2}
 
 every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
@@ -70,8 +70,8 @@ def test_on_awkward_tables_as_if_large(spark, awkward_dir, as_if_large, query):
 
 @every_query
 def test_on_empty_tables(spark, empty_dir, query):
-    if query in ROW_PER_FEATURE:
-        assert query(spark, empty_dir).count() == 24
+    if query in ROWS_PER_FEATURE:
+        assert query(spark, empty_dir).count() == 24 * ROWS_PER_FEATURE[query]
     else:
         assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
 
