@@ -84,7 +84,7 @@ def test_a_further_metric_is_measured_beside_the_auc(spark, learnable_dir):
 def test_a_backtest_scores_each_day_without_its_labels_or_later_days(spark, tmp_path):
     def backtest(name, rows):
         samples.write_tables(spark, tmp_path / name, {"train_clicks": rows})
-        return models.daily_backtest(spark, str(tmp_path / name), rounds=3).toPandas().set_index("row_id")
+        return previews.daily_backtest(spark, str(tmp_path / name)).toPandas().set_index("row_id")
 
     rows = [row for row in samples.clicks(6000, seed=1) if row["click_time"].date() >= samples.START.date()]
     second_day = date(2024, 3, 31)
