@@ -28,10 +28,15 @@ def text_ranges(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with at most `limit` bytes in the column `text`, or a single row."""
+    """The same rows in batches with at most `limit` bytes in the column `text`, or a single row.
+
+    A Python worker outlives its task, so at the end the memory that the task freed is given back.
+    """
     for batch in batches:
         for start, stop in text_ranges(batch["text"], limit):
             yield batch[start:stop]
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -19,8 +19,8 @@ from clickloom.llm.packing.tokens import TextEncoder
 
 ID_BYTES = 4
 POOL_PIECES = 100_000
-_ENCODE_BYTES = 4 << 20
-_WINDOWS_PER_BATCH = 256
+_ENCODE_BYTES = 2 << 20
+_WINDOWS_PER_BATCH = 64
 _PIECE_FIELDS = ("doc_id", "doc_tokens", "start", "length", "offset")
 _SEQUENCES = f"ids binary, pieces array<struct<{', '.join(f'{name}: long' for name in _PIECE_FIELDS)}>>"
 

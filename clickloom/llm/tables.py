@@ -15,7 +15,19 @@ COLUMNS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# Spark's default batches suit narrow rows. Of documents they take tens of megabytes each, which a task
+# holds several times over: in the reader, on the way to Python, and there.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in `COLUMNS`, with all the columns that it has."""
+    """Read one of the tables in `COLUMNS`, with all the columns that it has.
+
+    The session is given the `SMALL_BATCHES`, except where it has settings of its own.
+    """
+    for setting, value in SMALL_BATCHES.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
