@@ -8,12 +8,14 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickloom.llm.chat.formats import INSTRUCT, ChatFormat, Escaping
 from clickloom.llm.common.documents import whole_text
+from clickloom.llm.common.joins import attach
+from clickloom.runtime.scratch import materialize
 
 TURNS_PER_PART = 4096
 _ROWS_AT_ONCE = 256
@@ -36,14 +38,14 @@ def format_conversations(
     add_generation_prompt: bool = False,
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Render `turns` (conv_id, turn, role, text) as (conv_id, part, text, loss_spans).
+    """Render `turns` (conv_id, turn, role, text) as (conv_id, part, text, loss_spans, is_whole).
 
     `loss_spans` are the ranges of `text` that the template marks for training, in code points. A
-    conversation is one row, with part 0, unless its turn numbers reach `turns_per_part`. Each such range
-    of turns is then a row of its own, so that a runaway conversation is spread over many tasks.
+    conversation of up to `turns_per_part` turns is one row, with part 0, and `is_whole`. A longer one is
+    cut after every so many turns, however they are numbered, which spreads it over many tasks.
 
     A null role or text is empty. Rows with the same turn number all appear, ordered by role and text,
-    and null turns come last in part 0. Rows with a null `conv_id` are one conversation.
+    and null turns come last. Rows with a null `conv_id` are one conversation. No rows give no rows.
     """
     render = chat_format.renderer(add_generation_prompt)
     span_type = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
@@ -57,11 +59,40 @@ def format_conversations(
                 ["conv_id", "part", "text", "loss_spans"],
             )
 
+    def formatted(rows: DataFrame, is_whole: bool) -> DataFrame:
+        parts = rows.groupBy(F.col("conversation.conv_id").alias("conv_id"), "part")
+        listed = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        return listed.mapInArrow(write, _FORMATTED).withColumn("is_whole", F.lit(is_whole))
+
     turn = F.col("turn").cast("long")
-    part = F.zeroifnull(F.call_function("div", turn, F.lit(turns_per_part)))
     in_order = F.struct(turn.isNull().alias("last"), turn.alias("turn"), whole_text("role"), whole_text())
-    parts = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"), part.alias("part"))
-    return parts.agg(F.sort_array(F.collect_list(in_order)).alias("turns")).mapInArrow(write, _FORMATTED)
+    # As a struct, a null id joins like any other.
+    conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id"))
+    rows = turns.select(conversation.alias("conversation"), in_order.alias("turn"))
+    sizes = rows.groupBy("conversation").agg(F.count("*").alias("members"))
+    sized = attach(rows, materialize(sizes.where(F.col("members") > turns_per_part)), "conversation", "left")
+    short = sized.where(F.isnull("members")).withColumn("part", F.lit(0).cast("long"))
+    long = _in_parts(sized.where(F.isnotnull("members")), turns_per_part)
+    return formatted(short, is_whole=True).union(formatted(long, is_whole=False))
+
+
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """(conversation, turn, part), from each turn's rank in its conversation.
+
+    The turns are sorted in many ranges at once, and a range's ranks start after the turns of the ranges
+    before it. Equal rows keep apart by the task that read them, so they too fill several ranges.
+    """
+    order = ["conversation", "turn", "reader"]
+    ordered = rows.withColumn("reader", F.spark_partition_id()).repartitionByRange(*order)
+    range_id, place = F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("place")
+    placed = materialize(ordered.sortWithinPartitions(*order).select("conversation", "turn", range_id, place))
+
+    extent = [F.count("*").alias("size"), F.min("place").alias("low")]
+    ranges = placed.groupBy("conversation", "range").agg(*extent)
+    before = F.sum("size").over(Window.partitionBy("conversation").orderBy("range")) - F.col("size")
+    shifts = ranges.select("conversation", "range", (before - F.col("low")).alias("shift"))
+    part = F.call_function("div", F.col("place") + F.col("shift"), F.lit(turns_per_part))
+    return placed.join(shifts, ["conversation", "range"]).select("conversation", "turn", part.alias("part"))
 
 
 def audit_conversations(formatted: DataFrame, chat_format: ChatFormat = INSTRUCT) -> DataFrame:
@@ -69,8 +100,8 @@ def audit_conversations(formatted: DataFrame, chat_format: ChatFormat = INSTRUCT
 
     `turns_sha256` digests role, line break, text and line break for each of the `n_turns` turns found.
     `loss_sha256` digests the `loss_chars` code points under the loss spans, unescaped. Comparing these
-    with the source proves that no text forged or lost a turn. A digest takes its input in order, so
-    the parts of a conversation stream through one task, one part at a time.
+    with the source proves that no text forged or lost a turn. Whole conversations are read where they
+    lie. A digest takes its input in order, so the parts of a cut one stream through one task.
     """
     read, unescape = chat_format.reader(), Escaping(chat_format.controls).unescape
 
@@ -93,8 +124,9 @@ def audit_conversations(formatted: DataFrame, chat_format: ChatFormat = INSTRUCT
         while some := list(islice(summaries, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_AUDIT)))
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(audit, from_arrow_schema(_AUDIT))
+    schema = from_arrow_schema(_AUDIT)
+    cut = formatted.where(~F.col("is_whole")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return formatted.where("is_whole").mapInArrow(audit, schema).union(cut.mapInArrow(audit, schema))
 
 
 def _few_at_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -113,7 +113,7 @@ def test_odd_rows_are_read_back_in_order(spark, turns_per_part):
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
     turns = with_clashing_columns(table(spark, rows[::-1], COLUMNS["conversations"]))
     formatted = format_conversations(turns, turns_per_part=turns_per_part)
-    assert formatted.count() == (5 if turns_per_part == 2 else 3)
+    assert formatted.count() == (6 if turns_per_part == 2 else 3)
 
     expected = []
     for conv_id, own in conversations.items():
@@ -126,6 +126,25 @@ def test_odd_rows_are_read_back_in_order(spark, turns_per_part):
     ) == in_any_order(expected)
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    rows = [(1, -9000, "user", "q"), (1, 5, "assistant", "a"), (1, 1_700_000_000, "user", "thanks")]
+    (found,) = format_conversations(table(spark, rows, COLUMNS["conversations"])).collect()
+    assert (found.part, found.is_whole) == (0, True)
+    assert INSTRUCT.reader()(found.text) == [(role, text) for _, _, role, text in rows]
+
+
+def test_tied_null_and_repeated_turns_are_cut_into_full_parts(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    turns = [(0, "user", "again")] * 45 + [(1, "user", f"{number:02}") for number in range(30)]
+    turns += [(None, "assistant", "late")] * 28
+    rows = table(spark, [(None, *turn) for turn in reversed(turns)], COLUMNS["conversations"])
+    found = format_conversations(rows, turns_per_part=10).collect()
+    said = [(role, text) for _, role, text in turns]
+    assert sorted((row.part, row.is_whole, INSTRUCT.reader()(row.text)) for row in found) == [
+        (part, False, said[10 * part : 10 * part + 10]) for part in range(11)
+    ]
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audit_conversations(
         format_conversations(table(spark, [], COLUMNS["conversations"]))
