@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from clickloom.llm.common.batches import lists, places, text_ranges
 from clickloom.llm.common.words import Words
 
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 16 << 20
 _WORD_BYTES_PER_CALL = 2000
 _DIVIDER = "^"
 _PROBE = " It's  a\tProbe: 12 3,\n\nor café .\r\n! ! Σ x\v\fy "
@@ -23,16 +23,18 @@ class TextEncoder:
     """Encodes texts without special tokens, truncation or padding.
 
     Many tokenizers treat the words between white space independently. For those, each distinct word
-    is encoded once and remembered, up to `MEMO_BYTES`, which is several times faster. Other tokenizers
-    get whole texts.
+    is encoded once and remembered, which is several times faster. Whenever that takes over `memo_bytes`,
+    the words that have not come up again are forgotten. Other tokenizers get whole texts.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, memo_bytes: int = MEMO_BYTES):
         # A task has one core. Threads of the tokenizer's own would only compete with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._memo_bytes = memo_bytes
+        self._met_again = np.zeros(0, bool)
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
         self._divider_ids = self._ids_of(_DIVIDER)
@@ -60,10 +62,16 @@ class TextEncoder:
         new_words = distinct.filter(entries < 0)
         entries[entries < 0] = len(self._known_words) + np.arange(len(new_words))
         ids = pa.concat_arrays([self._known_ids, *self._encode_words(new_words)])
-        if ids.nbytes + self._known_words.nbytes + new_words.nbytes <= MEMO_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        met_again = np.append(self._met_again | (wanted_at >= 0), np.zeros(len(new_words), bool))
+        self._remember(pa.concat_arrays([self._known_words, new_words]), ids, met_again)
         return ids.take(entries)
 
+    def _remember(self, words: pa.Array, ids: pa.ListArray, met_again: np.ndarray) -> None:
+        if words.nbytes + ids.nbytes > self._memo_bytes:
+            words, ids = words.filter(met_again), ids.filter(met_again)
+            met_again = np.zeros(len(words), bool)
+        self._known_words, self._known_ids, self._met_again = words, ids, met_again
+
     def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
         """Many words go to the tokenizer as one text, with dividers between them.
 

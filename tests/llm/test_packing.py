@@ -51,12 +51,28 @@ def test_only_the_last_window_has_more_than_the_allowed_slack(lengths):
     assert rebuilt == {number: [*ids, 2] for number, ids in documents(lengths)}
 
 
+def test_a_full_memo_still_learns_the_words_that_recur(tokenizer_file, monkeypatch):
+    encoder = tokens.TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"), memo_bytes=2000)
+    encoded, encode_words = [], encoder._encode_words
+
+    def record(words):
+        encoded.extend(words.to_pylist())
+        return encode_words(words)
+
+    monkeypatch.setattr(encoder, "_encode_words", record)
+    for step in range(60):
+        rare = " ".join(f"w{step}x{number}" for number in range(10))
+        encoder.encode(pa.array([rare, "latecomer" if step >= 30 else ""]))
+    encoder.encode(pa.array(["w0x0"]))
+    assert encoded.count("latecomer") <= 2
+    assert encoded.count("w0x0") == 2
+
+
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 @pytest.mark.parametrize("memo_bytes", [500, tokens.MEMO_BYTES])
-def test_ids_are_those_of_the_tokenizer(tokenizer_file, monkeypatch, name, by_word, memo_bytes):
-    monkeypatch.setattr(tokens, "MEMO_BYTES", memo_bytes)
+def test_ids_are_those_of_the_tokenizer(tokenizer_file, name, by_word, memo_bytes):
     source = Path(tokenizer_file).with_name(name).read_text(encoding="utf-8")
-    encoder, plain = tokens.TextEncoder(source), Tokenizer.from_str(source)
+    encoder, plain = tokens.TextEncoder(source, memo_bytes), Tokenizer.from_str(source)
     assert encoder.by_word == by_word
     for texts in (TRICKY_TEXTS, TRICKY_TEXTS[::-1]):
         ids, offsets = encoder.encode(pa.array(texts))
