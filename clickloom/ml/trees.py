@@ -83,12 +83,15 @@ def grow_tree(
         seed=settings.seed + index,
     )
     try:
-        forest = learner.fit(examples)
+        # MLlib reads its input three times, and would draw the rows and build their vectors each time.
+        forest = learner.fit(examples.persist())
     except IllegalArgumentException as error:
         needed = max((binning.code_counts[name] for name in predictors.categorical), default=1)
         if (drawn := rows.count()) < needed:
             raise ValueError(f"too few rows: {drawn} were drawn for {needed} categories") from error
         raise
+    finally:
+        examples.unpersist()
     # PySpark has no accessors for a tree's nodes, so they are read from the JVM model.
     root = forest.trees[0]._java_obj.rootNode()
     return _best_splits(rows.sparkSession, root, predictors, settings, settings.rate(index))

@@ -4,6 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from clickloom import BoostedModel, BoostedTrees, BoostingSettings, Predictors
@@ -163,6 +164,18 @@ def test_a_tree_is_added_to_the_margins_without_python(model, examples):
         ).isEmpty()
 
 
+def test_examples_are_cached_only_while_their_tree_grows(examples, monkeypatch):
+    given, grow = [], RandomForestRegressor.fit
+
+    def record(learner, rows):
+        given.append((rows, rows.storageLevel.useMemory))
+        return grow(learner, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", record)
+    fit(examples, replace(SETTINGS, rounds=2))
+    assert [(during, rows.storageLevel.useMemory) for rows, during in given] == [(True, False)] * 2
+
+
 def test_validation_rows_do_not_shape_the_trees(model, examples):
     assert scores(fit(examples.where(~holdout())), examples) == pytest.approx(scores(model, examples))
 
