@@ -56,6 +56,16 @@ def test_tables_with_a_common_key_share_one_shuffle_of_the_rows(spark, as_if_lar
     assert plan.count("Exchange") == 4
 
 
+def test_broadcasts_share_one_threshold_by_their_unpacked_size(spark, configure):
+    """Each table takes 24,000 bytes in memory, and far fewer in its file."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": 50_000})
+    rows = spark.range(1000, numPartitions=1).selectExpr("id AS k")
+    tables = [KeyedTable(["k"], materialize(rows.selectExpr("k", f"k + {n} AS v{n}"))) for n in range(6)]
+    attached = attach(rows, tables)
+    assert sorted(attached.collect()) == [(k, *range(k, k + 6)) for k in range(1000)]
+    assert plan_of(attached).partition("Initial Plan")[0].count("BroadcastExchange") == 2
+
+
 def test_separate_tables_equal_brute_force(spark, either_size):
     rows = samples.clicks(200, seed=3)
     clicks = samples.labelled(spark, rows)
