@@ -145,6 +145,15 @@ def test_copies_of_one_row_are_spread_too(one_hot_key):
     assert tuple(counted.where("ip = -1").agg(F.count_distinct("n"), F.max("n")).first()) == (20_000, 19_999)
 
 
+@pytest.mark.parametrize("row_count", [10_000, 40_000])
+def test_a_larger_table_gets_more_tasks_and_not_larger_ones(spark, configure, row_count):
+    configure({"spark.clickloom.rowsPerTask": 1000})
+    rows = spark.range(row_count).selectExpr("id AS row_id", "id DIV 4 AS ip", "id % 2 AS app")
+    result = add_features(rows, [Count(("ip", "app")), DistinctCount("ip", "app")])
+    assert largest_task_share(result) * row_count < 1500
+    assert result.groupBy(result.columns[3:]).count().collect() == [(2, 2, row_count)]
+
+
 def test_the_matrix_shuffles_its_rows_twice_and_stays_in_the_jvm(spark, small_dir):
     plan = plan_of(feature_matrix(read_log(spark, small_dir)))
     assert plan.count("REPARTITION_BY_COL") == 2
