@@ -154,6 +154,13 @@ def test_a_larger_table_gets_more_tasks_and_not_larger_ones(spark, configure, ro
     assert result.groupBy(result.columns[3:]).count().collect() == [(2, 2, row_count)]
 
 
+def test_the_many_features_by_ip_are_added_after_the_last_shuffle(spark):
+    rows = with_calendar(samples.labelled(spark, samples.clicks(20, seed=5)))
+    plan = plan_of(add_features(rows, MODEL_FEATURES)).splitlines()
+    last, first = (line for line in plan if "REPARTITION_BY_COL" in line)
+    assert "hashpartitioning(ip#" in last and "hashpartitioning(device#" in first
+
+
 def test_the_matrix_shuffles_its_rows_twice_and_stays_in_the_jvm(spark, small_dir):
     plan = plan_of(feature_matrix(read_log(spark, small_dir)))
     assert plan.count("REPARTITION_BY_COL") == 2
