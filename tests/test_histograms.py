@@ -63,6 +63,15 @@ def test_histograms_give_the_trees_of_mllib(model, examples):
             assert (node.value, node.gain) == pytest.approx((twin.value, twin.gain), abs=1e-5)
 
 
+@pytest.mark.parametrize("categorical", [[], ["kind"]], ids=["numbers", "categories"])
+def test_predictors_may_be_all_of_one_kind(examples, monkeypatch, categorical):
+    learner = BoostedTrees(Predictors(["kind"], categorical), replace(SETTINGS, rounds=1, bins=256), "y")
+    expected = learner.fit(examples)
+    monkeypatch.setattr(boosting, "MOST_ROWS_FOR_MLLIB", 0)
+    difference = F.abs(learner.fit(examples).score() - expected.score())
+    assert max(row[0] for row in examples.select(difference).collect()) < 1e-8
+
+
 def test_the_history_is_that_of_the_first_trees_on_both_sets(model, examples):
     scores = [model.first(trees).score() for trees in (1, 2, 3)]
     rows = examples.select("row_id", *scores, "y").collect()
