@@ -25,7 +25,7 @@ from clickloom.operators.lookups import aggregate_tables, attach
 from clickloom.operators.past_only import add_past_features
 from clickloom.operators.reshape import feature_name, melt
 from clickloom.plans import feature_sets
-from clickloom.plans.click_log import ROW_KEY, combine, log_order, read_log, with_features
+from clickloom.plans.click_log import ROW_KEY, combine, log_order, only_features, read_log
 from clickloom.plans.matrix import feature_matrix
 from clickloom.plans.requests import check_requests
 from clickloom.plans.splits import split_name
@@ -39,7 +39,7 @@ HANDSET = ("ip", "os", "device")
 
 
 def _per_click(spark: SparkSession, data_dir: str, features: Sequence[Feature]) -> DataFrame:
-    return with_features(read_log(spark, data_dir), features).select(*ROW_KEY, *names(features))
+    return only_features(read_log(spark, data_dir), features)
 
 
 def _per_click_sql(features: Sequence[Feature]) -> str:
@@ -157,7 +157,7 @@ def narrow_feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
     bits = {"device": 8, running: 16, count: 32}
     compact = {name: narrow(F.col(name), f"uint{bits[name]}") for name in bits}
     wrapped = F.greatest(*(~value.eqNullSafe(F.col(name)) for name, value in compact.items()))
-    return with_features(read_log(spark, data_dir), NARROWED).select(
+    return only_features(read_log(spark, data_dir), NARROWED, "device").select(
         *ROW_KEY,
         *(value.alias(f"{name}_u{bits[name]}") for name, value in compact.items()),
         narrow(F.col(variance), "float").alias(f"{variance}_f32"),
@@ -242,5 +242,5 @@ def requested_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features, skipped = check_requests(read_table(spark, data_dir, "feature_requests"))
     for request_id, reason in sorted(skipped.collect()):
         logger.warning("skipped feature request %d: %s", request_id, reason)
-    values = melt(with_features(read_log(spark, data_dir), features), names(features), ROW_KEY)
+    values = melt(only_features(read_log(spark, data_dir), features), names(features), ROW_KEY)
     return values.select(*ROW_KEY, feature_name(names(features)), F.col("value").alias("feature_value"))

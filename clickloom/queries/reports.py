@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators.features import names
 from clickloom.operators.key_sets import by_key_set
-from clickloom.plans.click_log import combine, is_labelled, read_log, with_features
+from clickloom.plans.click_log import combine, is_labelled, only_features, read_log
 from clickloom.plans.feature_sets import (
     ACTIVE,
     GROUP_FEATURES,
@@ -103,7 +103,7 @@ FROM ({long_form(ACTIVE.predictors.names, "split_name", "split_matrix")}) GROUP
 
 def feature_install_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the install rate changes with the size of each gap and count feature."""
-    labelled = with_features(read_log(spark, data_dir), WHOLE_NUMBER_FEATURES).where(is_labelled())
+    labelled = only_features(read_log(spark, data_dir), WHOLE_NUMBER_FEATURES, LABEL).where(is_labelled())
     return feature_quality.install_rates(labelled, names(WHOLE_NUMBER_FEATURES))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,14 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that enter a shuffle."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text.getvalue())
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage yields."""
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts()
