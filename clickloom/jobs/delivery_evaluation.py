@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from clickloom.ml.metrics import roc_auc
 from clickloom.ml.model import BoostedModel
 from clickloom.operators.lookups import KeyedTable, attach
-from clickloom.plans.click_log import combine, is_labelled, with_features
+from clickloom.plans.click_log import combine, is_labelled, only_features, with_calendar
 from clickloom.plans.feature_sets import feature_set_of
 from clickloom.runtime import files
 from clickloom.runtime.outputs import JobOutputs
 from clickloom.runtime.scratch import Scratch
-from clickloom.schema import LABEL
+from clickloom.schema import LABEL, LABELLED_COLUMNS
 from clickloom.sources.deliveries import ingest
 
 
@@ -32,7 +32,9 @@ def evaluate_delivery(model_dir: str, history: DataFrame, folder: str, output_di
         model = BoostedModel.load(spark, model_dir)
         with outputs.drafts() as (scores, quarantine), Scratch(spark, "delivery") as scratch:
             log = combine(history, ingest(spark, folder, scratch.child("clicks"), quarantine))
-            delivered = with_features(log, feature_set_of(model.predictors).features).where(~is_labelled())
+            features = feature_set_of(model.predictors).features
+            featured = only_features(log, features, "file_name", *LABELLED_COLUMNS)
+            delivered = with_calendar(featured.where(~is_labelled()))
             columns = ["row_id", "file_name", LABEL, *model.predictors.names, "score"]
             scored = scratch.keep(model.transform(delivered).select(columns))
             _with_areas(scored, scratch).write.parquet(scores)
