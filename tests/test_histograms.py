@@ -106,3 +106,9 @@ def test_blocks_draw_by_the_same_hash_as_spark(spark, salt):
     hashes = spark.range(50).select(F.xxhash64("id"), F.xxhash64("id", F.lit(salt))).collect()
     seeds, expected = np.array(hashes).astype(np.uint64).T
     assert xxh64(salt.encode(), seeds).tolist() == expected.tolist()
+
+
+def test_auc_is_measured_without_unpacking_the_blocks(model, examples, monkeypatch):
+    monkeypatch.setattr(blocks.Blocks, "margins", None)
+    fitted = fit_as_if_large(examples, replace(SETTINGS, rounds=1), measure_training=True)
+    assert fitted.rounds == model.rounds[:1]
