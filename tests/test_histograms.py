@@ -112,3 +112,18 @@ def test_auc_is_measured_without_unpacking_the_blocks(model, examples, monkeypat
     monkeypatch.setattr(blocks.Blocks, "margins", None)
     fitted = fit_as_if_large(examples, replace(SETTINGS, rounds=1), measure_training=True)
     assert fitted.rounds == model.rounds[:1]
+
+
+def test_each_stored_row_is_decoded_once_for_all_trees(model, examples, spark, monkeypatch):
+    decoded, from_bytes = spark.sparkContext.accumulator(0), blocks.from_bytes
+
+    def counting(stored):
+        block = from_bytes(stored)
+        decoded.add(len(block.label))
+        return block
+
+    monkeypatch.setattr(blocks, "from_bytes", counting)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert fit_as_if_large(examples, measure_training=True).rounds == model.rounds
+    assert decoded.value == 6000
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
