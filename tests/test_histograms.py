@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickloom import BoostedTrees, BoostingSettings, Predictors
 from clickloom.ml import blocks, boosting
 from clickloom.ml.block_math import xxh64
+from clickloom.ml.metrics import Metric, log_loss
 from clickloom.ml.weights import ClassWeights
 from tests import brute_force
 
@@ -127,3 +128,16 @@ def test_each_stored_row_is_decoded_once_for_all_trees(model, examples, spark, m
     assert fit_as_if_large(examples, measure_training=True).rounds == model.rounds
     assert decoded.value == 6000
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_further_metric_sees_every_row_without_reading_the_table_again(examples):
+    def loss(scored):
+        assert not scored.inputFiles()
+        return scored.agg(log_loss() * F.count("*")).first()[0]
+
+    further = [Metric("loss", loss, higher_is_better=False)]
+    settings = replace(SETTINGS, rounds=1)
+    fitted = fit_as_if_large(examples, settings, further_metrics=further, measure_training=True)
+    sets = fitted.transform(examples).groupBy(F.expr("if(row_id < 5000, 'train', 'valid')"))
+    expected = dict(sets.agg(log_loss(label="y") * F.count("*")).collect())
+    assert fitted.rounds[0].further["loss"] == pytest.approx(expected, rel=1e-12)
