@@ -1,3 +1,4 @@
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -141,3 +142,18 @@ def test_a_further_metric_sees_every_row_without_reading_the_table_again(example
     sets = fitted.transform(examples).groupBy(F.expr("if(row_id < 5000, 'train', 'valid')"))
     expected = dict(sets.agg(log_loss(label="y") * F.count("*")).collect())
     assert fitted.rounds[0].further["loss"] == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.fixture(scope="module")
+def stored(model, examples):
+    rows = examples.selectExpr(*PREDICTORS.names, "y AS label", "row_id AS draw", "false AS is_valid")
+    with closing(blocks.Blocks(rows, model)) as opened:
+        yield opened
+
+
+def bytes_per_row(batches):
+    return sum(part.nbytes for batch in batches.collect() for part in batch) // 6000
+
+
+def test_a_drawn_row_takes_only_its_codes_label_and_score(stored):
+    assert bytes_per_row(stored.examples(["size", "kind"], ClassWeights(), 1e-6, 1.0, "0/0")) == 2 + 1 + 8
