@@ -157,3 +157,7 @@ def bytes_per_row(batches):
 
 def test_a_drawn_row_takes_only_its_codes_label_and_score(stored):
     assert bytes_per_row(stored.examples(["size", "kind"], ClassWeights(), 1e-6, 1.0, "0/0")) == 2 + 1 + 8
+
+
+def test_a_margin_that_all_rows_share_is_cached_once(stored):
+    assert bytes_per_row(stored._batches.train) == 3 + 1 + 8
