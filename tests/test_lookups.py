@@ -6,6 +6,7 @@ from clickloom.operators.key_sets import finest_first, shared_columns
 from clickloom.operators.lookups import KeyedTable, aggregate_tables, attach, look_up
 from clickloom.operators.skew import Skew
 from clickloom.runtime.scratch import materialize
+from clickloom.runtime.session import ROWS_PER_TASK
 from tests import brute_force, samples
 from tests.plans import largest_task_share, plan_of
 
@@ -91,3 +92,12 @@ def test_key_sets_are_ordered_to_share_sorts():
     assert shared_columns(key_sets) == ("ip",)
     assert shared_columns([("ip",), ("app",)]) == ()
     assert finest_first(["ip"], key_sets) == [("ip", "app", "os"), ("ip", "app"), ("ip", "day"), ("ip",)]
+
+
+def test_the_tasks_of_a_join_grow_in_number_and_not_in_size(spark, as_if_large, configure):
+    configure({ROWS_PER_TASK: 100})
+    rows = spark.range(3000, numPartitions=2).selectExpr("id AS k")
+    tables = [KeyedTable(["k"], rows.selectExpr("k", f"k + {n} AS v{n}")) for n in (1, 2)]
+    attached = attach(rows, tables)
+    assert largest_task_share(attached) < 150 / 3000
+    assert sorted(attached.collect()) == [(k, k + 1, k + 2) for k in range(3000)]
