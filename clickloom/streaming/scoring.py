@@ -41,7 +41,8 @@ class HistoryScorer:
         for feature in HISTORY_FEATURES:
             keys, groups = aggregate_tables(labelled, [feature])[0]
             KeyedTable(keys, groups.repartitionByRange(*keys)).write_sorted(files.join(folder, feature.name))
-        featured = attach(with_calendar(labelled), _history_tables(spark, folder))
+        # The history is much larger than its tables, so sharing a shuffle pays for as few as two.
+        featured = attach(with_calendar(labelled), _history_tables(spark, folder), share_from=2)
         examples = featured.select("row_id", LABEL, *PREDICTORS.names)
         with Scratch(spark, "examples") as scratch:
             model = BoostedTrees(PREDICTORS, settings, LABEL).fit(scratch.keep(examples))
